@@ -93,5 +93,19 @@ def reference_sql(name: str) -> str | None:
     return f.read_text() if f.is_file() else None
 
 
+STREAM_JOBS = [
+    "stream_current_stations",
+    "stream_current_availability",
+    "stream_stations_by_name",
+    "stream_low_capacity_alerts",
+    "stream_alert_metrics",
+    "stream_turnover",
+    "stream_feed_ingest",
+    "stream_log_decode",
+    "stream_fanout_app",
+]
+
+
 def reference_sqls() -> dict[str, str]:
-    return {n: s for n in JOBS if (s := reference_sql(n)) is not None}
+    names = list(JOBS) + STREAM_JOBS
+    return {n: s for n in names if (s := reference_sql(n)) is not None}

@@ -67,7 +67,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
 def write_version(df: DataFrame, table_dir: str, version: int) -> str:
     """Write one complete version of a view, then mark it committed."""
     spark = df.sparkSession
-    path = f"{table_dir}/v={version:012d}"
+    path = version_path(table_dir, version)
     df.write.mode("overwrite").parquet(path)
     _touch(spark, f"{path}/{_MARKER}")
     return path
@@ -97,3 +97,45 @@ def write_log_records(df: DataFrame, path: str, key_col: str = "key", value_col:
     out = df.select(key.alias("key"), df[value_col].alias("value"), *extra)
     out.write.mode(mode).parquet(path)
     return path
+
+
+def version_path(table_dir: str, version: int) -> str:
+    return f"{table_dir}/v={version:012d}"
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    fs, p = _hadoop_fs(spark, table_dir)
+    if not fs.exists(p):
+        return []
+    out = []
+    for s in fs.listStatus(p):
+        name = s.getPath().getName()
+        if name.startswith("v=") and _exists(spark, f"{table_dir}/{name}/{_MARKER}"):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def is_committed(spark: SparkSession, table_dir: str, version: int) -> bool:
+    return _exists(spark, f"{version_path(table_dir, version)}/{_MARKER}")
+
+
+def latest_before(spark: SparkSession, table_dir: str, version: int) -> str | None:
+    """Path of the newest committed version older than `version`, or None."""
+    older = [v for v in committed_versions(spark, table_dir) if v < version]
+    return version_path(table_dir, older[-1]) if older else None
+
+
+def commit_version(spark: SparkSession, table_dir: str, version: int, parts: dict) -> str:
+    """Write several tables as one version (sub-folders), then mark it committed."""
+    path = version_path(table_dir, version)
+    for name, df in parts.items():
+        df.write.mode("overwrite").parquet(f"{path}/{name}")
+    _touch(spark, f"{path}/{_MARKER}")
+    return path
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote earlier in the same run."""
+    fs, p = _hadoop_fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
