@@ -146,17 +146,19 @@ def log_redeliveries(log: DataFrame) -> DataFrame:
 
 
 def log_current_stations(acc: DataFrame) -> DataFrame:
-    """Latest accepted record per key, by (timestamp, partition, offset) across
-    partitions; within one partition that is simply the greatest offset."""
+    """Latest accepted record per key: the greatest offset when all of the
+    key's records sit in one partition (offsets are arrival order there),
+    otherwise the greatest (timestamp, partition, offset).
+
+    Both candidates come out of one partially-aggregated group-by.
+    """
     rows = acc.where(F.col("key").isNotNull())
-    # Per (key, partition) the newest record is the greatest offset; across the
-    # partitions of one key, the newest is decided on (timestamp, partition, offset).
-    per_part = rows.groupBy("key", "partition").agg(
-        F.max_by(F.struct(*[F.col(c) for c in rows.columns if c not in ("key", "partition")]),
-                 "offset").alias("_r"))
-    per_part = per_part.select("key", "partition", "_r.*")
-    cols = [c for c in per_part.columns if c != "key"]
-    best = per_part.groupBy("key").agg(
-        F.max_by(F.struct(*cols), F.struct("event_time", "partition", "offset")).alias("_r"))
-    return best.select("key", "_r.partition", "_r.offset", "_r.event_time", *[
-        F.col("_r." + c) for c in STATION_COLUMNS])
+    cols = ["partition", "offset", "event_time"] + STATION_COLUMNS
+    packed = F.struct(*[F.col(c) for c in cols])
+    g = rows.groupBy("key").agg(
+        F.max_by(packed, "offset").alias("_by_offset"),
+        F.max_by(packed, F.struct("event_time", "partition", "offset")).alias("_by_time"),
+        (F.min("partition") == F.max("partition")).alias("_one"),
+    )
+    best = F.when(F.col("_one"), F.col("_by_offset")).otherwise(F.col("_by_time"))
+    return g.select("key", *[best[c].alias(c) for c in cols])
