@@ -44,12 +44,11 @@ def json_status(text: Column, pv: Column) -> dict[str, Column]:
                  | ~trimmed.startswith("{") | ~trimmed.endswith("}"))
     unknown = F.exists(keys, lambda k: ~F.array_contains(allowed, k))
     missing = F.lit(False)
+    bad = F.lit(False)
     for c in TEXT_FIELDS:
         t = _ftype(pv, c)
         missing = missing | t.isNull() | (t == "VOID")
-    bad = F.lit(False)
-    for c in TEXT_FIELDS:
-        bad = bad | (_ftype(pv, c) != "STRING")
+        bad = bad | (t != "STRING")
     for c in INT_FIELDS:
         t = _ftype(pv, c)
         v = F.call_function("try_variant_get", pv, F.lit(f"$.{c}"), F.lit("bigint"))
@@ -72,15 +71,40 @@ def station_fields(pv: Column) -> list[Column]:
     return out
 
 
+def materialize(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
+    """Add columns computed exactly once per row.
+
+    Projections referencing a parsed value many times (or a filter pushed
+    below them) would otherwise get the parse expression inlined at every
+    reference. Passing the row through a one-element ``inline`` generator
+    makes the new columns plain attributes for everything above it.
+    """
+    packed = F.struct(*[F.col(c) for c in df.columns], *[e.alias(n) for n, e in cols.items()])
+    return df.select(F.inline(F.array(packed)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over all cores before CPU-heavy per-row work.
+
+    A large log arrives in many file splits and is left as it is; a small
+    one (fewer splits than cores) is redistributed round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode_log(log: DataFrame) -> DataFrame:
     """Add key_int, status ('ok' or the first reason) and the typed fields.
 
     Every column is computed per record, so decoding is a narrow stage with
-    no shuffle; the raw columns are kept for quarantine.
+    no shuffle; the raw columns are kept for quarantine. Each value is parsed
+    once, and the status is computed once, however it is used afterwards.
     """
     text = F.col("value").cast("string")
-    pv = F.call_function("try_parse_json", text)
-    d = log.withColumn("_text", text).withColumn("_pv", pv)
+    d = materialize(spread(log), {"_text": text,
+                                  "_pv": F.call_function("try_parse_json", text)})
     checks = json_status(F.col("_text"), F.col("_pv"))
     kl = F.octet_length("key")
     status = (F.when(F.col("key").isNotNull() & (kl != 4), "bad_key")
@@ -91,8 +115,9 @@ def decode_log(log: DataFrame) -> DataFrame:
               .when(checks["missing_field"], "missing_field")
               .when(checks["bad_type"], "bad_type")
               .otherwise("ok"))
-    d = d.withColumn("status", status).withColumn("key_int", be4_to_int("key"))
-    return d.select("*", *station_fields(F.col("_pv"))).drop("_text", "_pv")
+    d = materialize(d, {"status": status, "key_int": be4_to_int("key")})
+    return d.select(*[c for c in d.columns if c not in ("_text", "_pv")],
+                    *station_fields(F.col("_pv")))
 
 
 def log_key_decode(log: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ def low_stock_forecast(spark: SparkSession, data_dir: str, train_share: float =
     bounds = h.agg(F.min("_h").alias("lo"), F.max("_h").alias("hi")).first()
     cut = bounds["lo"] + int((bounds["hi"] - bounds["lo"]) * train_share)
     h = h.withColumn("held_out", F.col("_h") > F.lit(cut))
-    enc = OneHotEncoder(inputCols=["hour", "dow"], outputCols=["hour_vec", "dow_vec"])
+    enc = OneHotEncoder(inputCols=["hour", "dow"], outputCols=["hour_vec", "dow_vec"],
+                        handleInvalid="keep")
     assemble = VectorAssembler(inputCols=FEATURES + ["hour_vec", "dow_vec"], outputCol="raw")
     scale = StandardScaler(inputCol="raw", outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
