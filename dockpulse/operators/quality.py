@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.operators.readings import readings
-from dockpulse.operators.sequence import with_running
+from dockpulse.operators.sequence import chunk_width, with_running
 from dockpulse.schemas import STATION_COLUMNS, VIEW_COLUMNS
 
 RESUBMIT_SECONDS = 10
@@ -75,13 +75,16 @@ def edit_append(edits: DataFrame, snap: DataFrame, width: int | None = None) ->
     Valid edits (station and all 13 fields present) are numbered 1, 2, ... by
     (submitted_at, edit_id) and get seq = M + rank, M being the greatest seq
     already in the history, so each lands after everything there. The rank
-    is a chunked running count over submission time, not a single-task
-    window; M is a one-row aggregate.
+    is a running count over submission time, cut into time ranges sized
+    from the data (width, default: measured), not a single-task window; M
+    is a one-row aggregate.
     """
     e = _distinct_edits(edits)
     valid_cond = F.col("station").isNotNull() & ~_fields_null()
     valid = e.where(valid_cond).select("edit_id", "submitted_at", "station",
                                        F.unix_micros("submitted_at").alias("_t"))
+    if width is None:
+        width = chunk_width(valid, "_t")
     ranked = with_running(valid, [], ["_t", "edit_id"], {"_rank": ("sum", F.lit(1))},
                           width=width, chunk_col="_t")
     # M is one number; a one-row aggregate job fetches it.
