@@ -92,3 +92,14 @@ def availability_quantiles(snap: DataFrame, accuracy: int = 10_000) -> DataFrame
     q = F.percentile_approx("pct", [0.5, 0.9], accuracy)
     g = r.groupBy("key").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return g.select("key", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def approx_daily_active_stations(snap: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Distinct station keys per UTC day, rolled up from the hourly sketches.
+
+    The hourly sketches are merged with hll_union_agg, the way stored
+    hourly sketches roll up to days or weeks without rereading readings.
+    """
+    hourly = hourly_active_sketches(snap, lg_config_k)
+    return hourly.groupBy(utc_day("window_start").alias("day")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("stations"))

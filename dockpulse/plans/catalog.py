@@ -54,6 +54,7 @@ JOBS = {
     "daily_availability_stats": snapshots.daily_availability_stats,
     "hourly_availability_profile": snapshots.hourly_availability_profile,
     "approx_hourly_active_stations": snapshots.approx_hourly_active_stations,
+    "approx_daily_active_stations": snapshots.approx_daily_active_stations,
     "availability_quantiles": snapshots.availability_quantiles,
     "level_anomalies": snapshots.level_anomalies,
     "json_encode": snapshots.json_encode,
@@ -75,6 +76,7 @@ JOBS = {
     "feed_error_polls": feed.feed_error_polls,
     "feed_poll_gaps": feed.feed_poll_gaps,
     "feed_schema_drift": feed.feed_schema_drift,
+    "feed_missing_stations": feed.feed_missing_stations,
     # edits and lookups
     "edit_validation": requests.edit_validation,
     "edit_append": requests.edit_append,

@@ -64,3 +64,8 @@ def feed_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.feed_schema_drift(_polls(spark, data_dir))
+
+
+def feed_missing_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations that drop out of the feed from one usable poll to the next."""
+    return fd.feed_missing_stations(_polls(spark, data_dir))

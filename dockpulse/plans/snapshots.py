@@ -274,6 +274,10 @@ def approx_hourly_active_stations(spark: SparkSession, data_dir: str) -> DataFra
     return st.approx_hourly_active_stations(_snap(spark, data_dir))
 
 
+def approx_daily_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return st.approx_daily_active_stations(_snap(spark, data_dir))
+
+
 def availability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.availability_quantiles(_snap(spark, data_dir))
 
