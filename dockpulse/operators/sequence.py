@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 # Rows per chunk over all groups; one group's share of a chunk is what one
 # window task holds.
-DEFAULT_ROWS_PER_CHUNK = 16_000_000
+DEFAULT_ROWS_PER_CHUNK = 4_000_000
 
 _LAG_ORDER = "_dp_lag_order"
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockpulse.operators import feed as fd
 from dockpulse.operators import turnover as tu
 from dockpulse.operators import views as vw
 from dockpulse.plans.common import publish, write_side
-from dockpulse.sources.storage import work_dir
+from dockpulse.sources.storage import work_dir, write_log_records
 from dockpulse.sources.tables import read_feed
 
 
@@ -25,11 +26,19 @@ def feed_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[str, str]:
-    """Write the snapshot-log records and the rejected polls; return their paths."""
+    """Write the snapshot-log records and the rejected polls; return their paths.
+
+    The records are written twice: typed (seq, key, event_time, value) for
+    the jobs downstream, and in message-log form (4-byte big-endian key,
+    UTF-8 value, timestamp) as a log topic carries them.
+    """
     base = out_dir or work_dir(spark, "feed_ingest")
     records, rejected = fd.feed_ingest(_polls(spark, data_dir))
     write_side(spark, "snapshot_log", records, base + "/snapshot_log")
     write_side(spark, "rejected_polls", rejected, base + "/rejected_polls")
+    typed = spark.read.parquet(base + "/snapshot_log")
+    write_log_records(typed.withColumn("value", F.encode("value", "UTF-8")), base + "/log_records",
+                      extra=[F.col("event_time").alias("timestamp")], mode="overwrite")
     return base + "/snapshot_log", base + "/rejected_polls"
 
 

@@ -86,9 +86,15 @@ class VersionedState:
 
 # --- views --------------------------------------------------------------------
 
-def upsert_view(batch: DataFrame, batch_id: int, state: VersionedState, kind: str) -> None:
+def upsert_view(batch: DataFrame, batch_id: int, state: VersionedState, kind: str,
+                changelog_dir: str | None = None) -> None:
     """Merge a batch of readings into the current-station ("current"),
-    current-availability ("availability") or by-name ("by_name") view."""
+    current-availability ("availability") or by-name ("by_name") view.
+
+    With changelog_dir, the current-station rows this batch changed (the
+    batch's latest reading per key, where it replaces the old row) are also
+    written there, one partition per batch: the view's changelog.
+    """
     spark = batch.sparkSession
     if state.done(spark, batch_id):
         return
@@ -96,6 +102,13 @@ def upsert_view(batch: DataFrame, batch_id: int, state: VersionedState, kind: st
     if kind == "current":
         new = vw.current_stations(batch)
         merged = vw.merge_view(spark.read.parquet(prev), new) if prev else new
+        if changelog_dir:
+            changed = new
+            if prev:
+                old = spark.read.parquet(prev).select("key", F.col("seq").alias("_old_seq"))
+                changed = new.join(old, "key", "left").where(
+                    F.col("_old_seq").isNull() | (F.col("seq") > F.col("_old_seq"))).drop("_old_seq")
+            changed.write.mode("overwrite").parquet(_partition(changelog_dir, batch_id))
     elif kind == "availability":
         new = vw.latest_by(batch.where(F.col("key").isNotNull()).select(
             "key", "seq", availability_pct().alias("availability_pct")), "key")

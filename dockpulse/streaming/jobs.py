@@ -63,9 +63,10 @@ def _read_partitions(spark, path, schema_cols):
 def _view_job(spark, data_dir, out_dir, trigger, max_files, kind, name):
     base, ck = _dirs(spark, name, out_dir)
     state = VersionedState(f"{base}/view")
+    changelog = f"{base}/changelog" if kind == "current" else None
 
     def step(batch, batch_id):
-        upsert_view(batch, batch_id, state, kind)
+        upsert_view(batch, batch_id, state, kind, changelog)
 
     _run(_snapshot_stream(spark, data_dir, max_files), step, ck, trigger)
     return spark.read.parquet(latest_version(spark, f"{base}/view"))
@@ -73,7 +74,8 @@ def _view_job(spark, data_dir, out_dir, trigger, max_files, kind, name):
 
 def stream_current_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             trigger=None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the current-station view up to date from the snapshot stream."""
+    """Keep the current-station view up to date from the snapshot stream; the
+    rows each micro-batch changed are kept as the view's changelog."""
     v = _view_job(spark, data_dir, out_dir, trigger, max_files_per_trigger, "current",
                   "stream_current_stations")
     return v.select(*schemas.VIEW_COLUMNS)

@@ -97,6 +97,9 @@ def test_views_equal_batch_across_restart(spark, data_root, table, tmp_path):
     full = read_snapshots(spark, f"{data_root}/sf0.001")
     got = jobs.stream_current_stations(spark, folder, out["cur"], max_files_per_trigger=1)
     assert rows(got) == rows(vw.current_stations(full))
+    changes = spark.read.parquet(out["cur"] + "/changelog")
+    assert changes.select("batch_id").distinct().count() == len(cuts) + 1
+    assert rows(vw.current_stations(changes.drop("batch_id"))) == rows(vw.current_stations(full))
     got = jobs.stream_current_availability(spark, folder, out["avail"], max_files_per_trigger=2)
     assert rows(got) == rows(vw.current_availability(full))
     got = jobs.stream_stations_by_name(spark, folder, out["name"], max_files_per_trigger=1)
