@@ -120,6 +120,41 @@ def decode_log(log: DataFrame) -> DataFrame:
                     *station_fields(F.col("_pv")))
 
 
+def split_columns(decoded: DataFrame) -> DataFrame:
+    """Accepted readings and quarantined records as one frame with a `kind`
+    column ('readings' or 'quarantine'), for writing both tables in one pass
+    (partitioned by kind) instead of decoding, or caching, the log twice.
+    Columns a kind does not use are NULL there."""
+    ok = F.col("status") == "ok"
+    return decoded.select(
+        F.when(ok, "readings").otherwise("quarantine").alias("kind"),
+        "partition", "offset",
+        F.when(ok, F.col("key_int")).alias("key"),
+        F.when(ok, F.col("timestamp")).alias("event_time"),
+        *[F.when(ok, F.col(c)).alias(c) for c in STATION_COLUMNS],
+        F.when(~ok, F.col("timestamp")).alias("timestamp"),
+        F.when(~ok, F.col("key")).alias("raw_key"),
+        F.when(~ok, F.col("value")).alias("value"),
+        F.when(~ok, F.col("status")).alias("reason"),
+    )
+
+
+def write_split(decoded: DataFrame, path: str) -> tuple[str, str]:
+    """Write accepted readings and quarantine in one pass; return both folders."""
+    split_columns(decoded).write.mode("overwrite").partitionBy("kind").parquet(path)
+    return f"{path}/kind=readings", f"{path}/kind=quarantine"
+
+
+def read_accepted(spark, folder: str) -> DataFrame:
+    return spark.read.parquet(folder).select(
+        "partition", "offset", "key", "event_time", *STATION_COLUMNS)
+
+
+def read_quarantine(spark, folder: str) -> DataFrame:
+    return spark.read.parquet(folder).select(
+        "partition", "offset", "timestamp", F.col("raw_key").alias("key"), "value", "reason")
+
+
 def log_key_decode(log: DataFrame) -> DataFrame:
     kl = F.octet_length("key")
     return log.select("partition", "offset", be4_to_int("key").alias("key_int"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.operators import logdecode as ld
 from dockpulse.operators import turnover as tu
-from dockpulse.plans.common import publish, write_side
+from dockpulse.plans.common import publish
 from dockpulse.sources.storage import work_dir
 from dockpulse.sources.tables import read_log
 
@@ -29,21 +29,16 @@ def log_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def _decode_and_split(spark, data_dir, out_dir):
-    """Decode once, write accepted rows and quarantine, return both paths."""
+    """Decode once and write the accepted readings and the quarantine in one
+    pass; returns the two table folders."""
     base = out_dir or work_dir(spark, "log_decode")
-    dec = _decoded(spark, data_dir).cache()
-    try:
-        write_side(spark, "accepted", ld.accepted(dec), base + "/readings")
-        write_side(spark, "quarantine", ld.rejects(dec), base + "/quarantine")
-    finally:
-        dec.unpersist()
-    return base + "/readings", base + "/quarantine"
+    return ld.write_split(_decoded(spark, data_dir), base + "/decoded")
 
 
 def log_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed readings of the accepted records; rejects go to a quarantine table."""
     acc, _ = _decode_and_split(spark, data_dir, out_dir)
-    return spark.read.parquet(acc)
+    return ld.read_accepted(spark, acc)
 
 
 def log_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +51,7 @@ def log_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_current_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     acc, _ = _decode_and_split(spark, data_dir, out_dir)
-    view = ld.log_current_stations(spark.read.parquet(acc))
+    view = ld.log_current_stations(ld.read_accepted(spark, acc))
     return publish(spark, "log_current_stations", view,
                    (out_dir + "/view") if out_dir else None)
 
@@ -65,5 +60,5 @@ def log_hourly_turnover(spark: SparkSession, data_dir: str, out_dir: str | None
     """Hourly turnover straight from the raw log; records are ordered within a
     key by (partition, offset) and retried copies count as readings."""
     acc, _ = _decode_and_split(spark, data_dir, out_dir)
-    rows = spark.read.parquet(acc)
+    rows = ld.read_accepted(spark, acc)
     return tu.hourly_turnover(rows, width=None, order=["partition", "offset"], dedup=False)

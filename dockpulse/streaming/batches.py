@@ -264,15 +264,11 @@ def ingest_feed_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 
 
 def decode_log_batch(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
-    """Decode a batch of log records: accepted readings and quarantine.
-    Returns the accepted readings as written."""
-    dec = ld.decode_log(batch).persist()
-    try:
-        ld.accepted(dec).write.mode("overwrite").parquet(_partition(f"{out_dir}/readings", batch_id))
-        ld.rejects(dec).write.mode("overwrite").parquet(_partition(f"{out_dir}/quarantine", batch_id))
-    finally:
-        dec.unpersist()
-    return batch.sparkSession.read.parquet(_partition(f"{out_dir}/readings", batch_id))
+    """Decode a batch of log records into accepted readings and quarantine,
+    written in one pass under batch_id=N. Returns the accepted readings."""
+    folder = _partition(f"{out_dir}/decoded", batch_id)
+    acc, _ = ld.write_split(ld.decode_log(batch), folder)
+    return ld.read_accepted(batch.sparkSession, acc)
 
 
 def log_readings(accepted: DataFrame) -> DataFrame:

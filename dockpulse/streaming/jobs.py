@@ -195,7 +195,10 @@ LOG_READING_COLUMNS = ["partition", "offset", "key", "event_time"] + schemas.STA
 def stream_log_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       trigger=None, max_files_per_trigger: int | None = None,
                       source: DataFrame | None = None) -> DataFrame:
-    """Decode the snapshot log continuously; rejects go to quarantine."""
+    """Decode the snapshot log continuously; rejects go to quarantine.
+
+    Each micro-batch writes decoded/batch_id=N/kind=readings and
+    .../kind=quarantine in one pass."""
     base, ck = _dirs(spark, "stream_log_decode", out_dir)
     src = source if source is not None else read_table_stream(
         spark, table_path(data_dir, "station_log"), schemas.LOG, max_files_per_trigger)
@@ -204,7 +207,8 @@ def stream_log_decode(spark: SparkSession, data_dir: str, out_dir: str | None =
         decode_log_batch(batch, batch_id, base)
 
     _run(src, step, ck, trigger)
-    return _read_partitions(spark, f"{base}/readings", LOG_READING_COLUMNS)
+    return spark.read.option("basePath", f"{base}/decoded").parquet(
+        f"{base}/decoded/*/kind=readings").select(*LOG_READING_COLUMNS)
 
 
 def stream_fanout_app(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -222,7 +226,7 @@ def stream_fanout_app(spark: SparkSession, data_dir: str, out_dir: str | None =
     turnover_state = VersionedState(f"{base}/turnover_state")
 
     def step(batch, batch_id):
-        acc = decode_log_batch(batch, batch_id, f"{base}/decoded")
+        acc = decode_log_batch(batch, batch_id, base)
         readings = log_readings(acc).persist()
         try:
             for kind, st in views.items():

@@ -15,6 +15,7 @@ import pytest
 
 from dockpulse import schemas
 from dockpulse.operators import history as hi
+from dockpulse.operators import logdecode as ld
 from dockpulse.operators import turnover as tu
 from dockpulse.operators import views as vw
 from dockpulse.plans import feed as feed_jobs
@@ -190,9 +191,10 @@ def test_log_decode_stream_equals_batch(spark, data_root, tmp_path):
     got = jobs.stream_log_decode(spark, folder, out, max_files_per_trigger=1)
     want = log_jobs.log_decode(spark, f"{data_root}/sf0.001", str(tmp_path / "batch"))
     assert rows(got) == rows(want.select(*got.columns))
-    q_stream = spark.read.parquet(out + "/quarantine").drop("batch_id")
-    q_batch = spark.read.parquet(str(tmp_path / "batch") + "/quarantine")
-    assert rows(q_stream.select(*q_batch.columns)) == rows(q_batch)
+    q_stream = ld.read_quarantine(spark, out + "/decoded/*/kind=quarantine")
+    q_batch = ld.read_quarantine(spark, str(tmp_path / "batch") + "/decoded/kind=quarantine")
+    assert q_batch.count() > 0
+    assert rows(q_stream) == rows(q_batch)
 
 
 def test_fanout_keeps_all_results(spark, data_root, tmp_path):
@@ -202,5 +204,5 @@ def test_fanout_keeps_all_results(spark, data_root, tmp_path):
     out = str(tmp_path / "out")
     view = jobs.stream_fanout_app(spark, folder, out, max_files_per_trigger=1)
     assert view.count() == view.select("key").distinct().count() > 0
-    for part in ("alerts", "alert_log", "turnover", "turnover_log", "decoded/readings"):
+    for part in ("alerts", "alert_log", "turnover", "turnover_log", "decoded"):
         assert spark.read.parquet(f"{out}/{part}").count() > 0
