@@ -9,7 +9,7 @@ alerts, -Infinity always does, and each low reading alerts again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.functions.codecs import int_to_be4
@@ -113,13 +113,12 @@ def alert_heavy_hitters(alerts: DataFrame, report_share: float = 0.0075) -> Data
     alerts, with its count.
 
     One pass over the alerts: a partially-aggregated count per key (the
-    map-side combine ships one row per key and task), then a share test
-    against the total. The total is a window over that per-key result, one
-    row per station key, never over the alerts themselves. The default share
-    sits between the 0.5 % floor and the 1 % must-report line, and the
-    counts are exact.
+    map-side combine ships one row per key and task). That per-key table is
+    small (one row per station key) and cached, and the total is summed from
+    it, so the alerts are not recomputed. The default share sits between the
+    0.5 % floor and the 1 % must-report line, and the counts are exact.
     """
-    per_key = alerts.groupBy("key").agg(F.count(F.lit(1)).alias("alerts_est"))
-    total = F.sum("alerts_est").over(Window.partitionBy())
-    return per_key.withColumn("_total", total).where(
-        F.col("alerts_est") >= F.col("_total") * F.lit(report_share)).select("key", "alerts_est")
+    per_key = alerts.groupBy("key").agg(F.count(F.lit(1)).alias("alerts_est")).cache()
+    total = per_key.agg(F.sum("alerts_est")).first()[0] or 0
+    return per_key.where(F.col("alerts_est") >= F.lit(total * report_share)).select(
+        "key", "alerts_est")

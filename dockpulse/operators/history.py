@@ -8,7 +8,7 @@ range per chunk (None: one chunk).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.operators.readings import readings
@@ -124,13 +124,16 @@ def late_readings(snap: DataFrame, lateness_hours: int = 24,
 
 def stale_stations(snap: DataFrame, gap_seconds: int = 3600) -> DataFrame:
     """Keys whose newest reading is more than gap_seconds older than the newest
-    reading of all."""
+    reading of all. The per-key maxima (one row per key) are cached and the
+    overall newest time is taken from them."""
     per_key = snap.where(F.col("key").isNotNull()).groupBy("key").agg(
-        F.max("event_time").alias("last_event_time"))
-    newest = F.max("last_event_time").over(Window.partitionBy())
-    d = per_key.withColumn("_m", newest)
-    lag_us = F.unix_micros("_m") - F.unix_micros("last_event_time")
-    d = d.where(lag_us > F.lit(int(gap_seconds) * 1_000_000))
+        F.max("event_time").alias("last_event_time")).cache()
+    newest = per_key.agg(F.max("last_event_time")).first()[0]
+    if newest is None:
+        return per_key.select("key", "last_event_time",
+                              F.lit(None).cast("bigint").alias("lag_seconds")).where(F.lit(False))
+    lag_us = F.unix_micros(F.lit(newest)) - F.unix_micros("last_event_time")
+    d = per_key.where(lag_us > F.lit(int(gap_seconds) * 1_000_000))
     return d.select("key", "last_event_time",
                     F.floor(lag_us / F.lit(1_000_000)).cast("bigint").alias("lag_seconds"))
 

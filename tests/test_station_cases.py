@@ -208,3 +208,21 @@ def test_alert_record_encoding(spark):
     assert '"availabilityPercentage":"-Infinity"' in bytes(recs[2]["value"]).decode()
     neg = spark.createDataFrame([(-1,), (1,)], "k int").select(int_to_be4("k").alias("b")).collect()
     assert [bytes(r["b"]) for r in neg] == [b"\xff\xff\xff\xff", b"\x00\x00\x00\x01"]
+
+
+def test_stale_station_is_reported_with_whole_seconds(spark):
+    from dockpulse.operators import history as hi
+    s = snapshots(spark, [dict(key=1, id=1, event_time=at(0)), dict(key=2, id=2, event_time=at(30)),
+                          dict(key=3, id=3, event_time=at(120.5)), dict(key=1, id=1, event_time=at(59.5))])
+    got = {r["key"]: r["lag_seconds"] for r in hi.stale_stations(s).collect()}
+    assert got == {2: 5430}
+
+
+def test_identity_groups_follow_chains_of_names(spark):
+    from dockpulse.operators.graph import identity_groups
+    s = snapshots(spark, [dict(key=5, id=5, name="A"), dict(key=7, id=7, name="A"),
+                          dict(key=7, id=7, name="B"), dict(key=9, id=9, name="B"),
+                          dict(key=3, id=3, name="C"), dict(key=None, id=4, name="A")])
+    got = {r["key"]: (r["group_key"], r["group_size"], r["names"])
+           for r in identity_groups(s).collect()}
+    assert got == {5: (5, 3, 2), 7: (5, 3, 2), 9: (5, 3, 2), 3: (3, 1, 1)}
