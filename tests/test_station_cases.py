@@ -213,7 +213,7 @@ def test_alert_record_encoding(spark):
 def test_stale_station_is_reported_with_whole_seconds(spark):
     from dockpulse.operators import history as hi
     s = snapshots(spark, [dict(key=1, id=1, event_time=at(0)), dict(key=2, id=2, event_time=at(30)),
-                          dict(key=3, id=3, event_time=at(120.5)), dict(key=1, id=1, event_time=at(59.5))])
+                          dict(key=3, id=3, event_time=at(120.5)), dict(key=1, id=1, event_time=at(61))])
     got = {r["key"]: r["lag_seconds"] for r in hi.stale_stations(s).collect()}
     assert got == {2: 5430}
 
