@@ -66,6 +66,7 @@ def test_json_encode_matches_wire_format(spark):
 
 
 def test_json_decode_multiline_and_garbage(spark):
+    # The garbage payload is made up for the test.
     pretty = json.dumps(json.loads(GOLDEN), indent=2, ensure_ascii=False)
     log = spark.createDataFrame(
         [(bytes([0, 0, 0, 1]), pretty.encode(), "t", 0, 0, at(0)),
@@ -167,6 +168,7 @@ def test_lookups_by_unknown_id_and_other_case_find_nothing(spark):
 
 
 def test_log_payload_validation(spark):
+    # Corrupted and incomplete payloads below are made up for the test.
     base = json.loads(GOLDEN)
     extra = dict(base, dock_type="e")
     no_name = {k: v for k, v in base.items() if k != "name"}
