@@ -43,3 +43,11 @@ def test_hourly_turnover_shuffles_readings_once(snap):
     # One exchange to de-duplicate and order the readings per (key, hour),
     # one for the partially aggregated hourly result.
     assert p.count("Exchange hashpartitioning") <= 3
+
+
+def test_log_values_are_parsed_once_even_when_filtered(spark, data_root):
+    from dockpulse.operators import logdecode as ld
+    from dockpulse.sources.tables import read_log
+    rej = ld.rejects(ld.decode_log(read_log(spark, f"{data_root}/sf0.001")))
+    p = rej._jdf.queryExecution().optimizedPlan().toString()
+    assert p.count("VariantExpressionEvalUtils.parseJson") == 1
