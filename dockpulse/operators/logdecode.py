@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.functions.codecs import be4_to_int
+from dockpulse.operators.rowwise import materialize, spread
 from dockpulse.schemas import INT_FIELDS, STATION_COLUMNS, TEXT_FIELDS
 
 REASONS = ["bad_key", "null_value", "empty", "malformed", "unknown_field", "missing_field",
@@ -71,30 +72,6 @@ def station_fields(pv: Column) -> list[Column]:
     return out
 
 
-def materialize(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
-    """Add columns computed exactly once per row.
-
-    Projections referencing a parsed value many times (or a filter pushed
-    below them) would otherwise get the parse expression inlined at every
-    reference. Passing the row through a one-element ``inline`` generator
-    makes the new columns plain attributes for everything above it.
-    """
-    packed = F.struct(*[F.col(c) for c in df.columns], *[e.alias(n) for n, e in cols.items()])
-    return df.select(F.inline(F.array(packed)))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over all cores before CPU-heavy per-row work.
-
-    A large log arrives in many file splits and is left as it is; a small
-    one (fewer splits than cores) is redistributed round-robin.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def decode_log(log: DataFrame) -> DataFrame:
     """Add key_int, status ('ok' or the first reason) and the typed fields.
 
