@@ -117,3 +117,40 @@ def test_results_do_not_depend_on_row_order(spark, width):
     a = sorted(tu.hourly_turnover(snapshots(spark, specs), width).collect())
     b = sorted(tu.hourly_turnover(snapshots(spark, list(reversed(specs))), width).collect())
     assert [tuple(r) for r in a] == [tuple(r) for r in b]
+
+
+try:
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+except ImportError:  # hypothesis is optional
+    given = None
+
+if given is not None:
+    _reading = st.fixed_dictionaries({
+        "key": st.sampled_from([1, 1, 2, None]),
+        "minute": st.integers(0, 180),
+        "dock_bikes": st.sampled_from([-1, 0, 3, 7, 12, 24]),
+        "total_bases": st.sampled_from([0, 12, 24]),
+        "gap": st.integers(1, 4),
+        "copy": st.booleans(),
+    })
+
+    @settings(max_examples=8, deadline=None,
+              suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(_reading, min_size=1, max_size=40), st.sampled_from([None, 1, 3, 50]))
+    def test_running_turnover_property(spark, readings, width):
+        specs, seq = [], 0
+        for r in readings:
+            seq += r["gap"]
+            spec = dict(seq=seq, key=r["key"], id=r["key"] or 9,
+                        event_time=T0 + dt.timedelta(minutes=r["minute"]),
+                        dock_bikes=r["dock_bikes"], total_bases=r["total_bases"])
+            specs.append(spec)
+            if r["copy"]:
+                specs.append(dict(spec))
+        got = {row["seq"]: (row["net_change"], row["turnover_pct"])
+               for row in tu.running_turnover(snapshots(spark, specs), width).collect()}
+        want = model_running(specs)
+        assert got.keys() == want.keys()
+        for s in want:
+            assert got[s][0] == want[s][0] and same(got[s][1], want[s][1])
