@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
+from dockpulse import schemas
 from dockpulse.functions.codecs import double_to_be8, int_to_be4, station_json
+from dockpulse.functions.metrics import utc_day
 from dockpulse.operators import alerts as al
 from dockpulse.operators import history as hi
 from dockpulse.operators import quality as qu
@@ -84,9 +87,15 @@ def view_upsert(spark: SparkSession, data_dir: str, cut: int | None = None,
 
 
 def snapshot_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per reading, written as a history table partitioned by UTC day
+    of event time, so later jobs over a date range read only those days."""
     snap = _snap(spark, data_dir)
     cols = ["seq"] + [c for c in VIEW_COLUMNS if c != "seq"]
-    return publish(spark, "snapshot_dedup", readings(snap, cols).select(*cols), out_dir)
+    path = out_dir or work_dir(spark, "snapshot_history")
+    table = readings(snap, cols).select(*cols).withColumn("day", utc_day())
+    table.write.mode("overwrite").partitionBy("day").parquet(path)
+    by_day = StructType(schemas.SNAPSHOTS.fields + [StructField("day", DateType())])
+    return spark.read.schema(by_day).parquet(path).select(*cols)
 
 
 # --- availability and alerts ------------------------------------------------------
