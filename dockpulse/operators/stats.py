@@ -103,3 +103,32 @@ def approx_daily_active_stations(snap: DataFrame, lg_config_k: int = 14) -> Data
     hourly = hourly_active_sketches(snap, lg_config_k)
     return hourly.groupBy(utc_day("window_start").alias("day")).agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("stations"))
+
+
+def station_daily_report(snap: DataFrame, hourly: DataFrame,
+                         threshold: float = LOW_THRESHOLD) -> DataFrame:
+    """Per station key and UTC day: readings, low readings, availability
+    spread (finite values), hours with a reading, the day's gross movement
+    and its busiest hour's turnover.
+
+    Both inputs are aggregated to (key, day) and joined on it; the two
+    aggregates are hash-partitioned the same way, so the join needs no
+    further exchange of its own.
+    """
+    r = _keyed_readings(snap, ["dock_bikes", "total_bases"]).withColumn("pct", availability_pct())
+    fin = F.when(is_finite("pct"), F.col("pct"))
+    daily = r.groupBy("key", utc_day().alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("pct") < F.lit(float(threshold)), 1)).alias("low_readings"),
+        F.min(fin).alias("min_pct"),
+        F.avg(fin).alias("avg_pct"),
+    )
+    h = hourly.withColumn("day", utc_day("window_start"))
+    moves = h.groupBy("key", "day").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.sum("net_change").cast("bigint").alias("movement"),
+        F.max(F.when(is_finite("turnover_pct"), F.col("turnover_pct"))).alias("peak_turnover_pct"),
+    )
+    return daily.join(moves, ["key", "day"]).select(
+        "key", "day", "readings", "low_readings", "min_pct", "avg_pct", "hours", "movement",
+        "peak_turnover_pct")

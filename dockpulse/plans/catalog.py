@@ -56,6 +56,7 @@ JOBS = {
     "approx_hourly_active_stations": snapshots.approx_hourly_active_stations,
     "approx_daily_active_stations": snapshots.approx_daily_active_stations,
     "availability_quantiles": snapshots.availability_quantiles,
+    "station_daily_report": snapshots.station_daily_report,
     "level_anomalies": snapshots.level_anomalies,
     "json_encode": snapshots.json_encode,
     # raw log

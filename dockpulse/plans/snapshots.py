@@ -287,6 +287,12 @@ def approx_daily_active_stations(spark: SparkSession, data_dir: str) -> DataFram
     return st.approx_daily_active_stations(_snap(spark, data_dir))
 
 
+def station_daily_report(spark: SparkSession, data_dir: str, rows_per_chunk=None) -> DataFrame:
+    """Per station and day: readings, shortages, availability and movement."""
+    snap = _snap(spark, data_dir)
+    return st.station_daily_report(snap, tu.hourly_turnover(snap, _width(snap, rows_per_chunk)))
+
+
 def availability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.availability_quantiles(_snap(spark, data_dir))
 
