@@ -37,3 +37,13 @@ def read_kafka_log(spark: SparkSession, bootstrap_servers: str, topic: str,
     if max_offsets_per_trigger:
         r = r.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
     return r.load().select("key", "value", "topic", "partition", "offset", "timestamp")
+
+
+def write_kafka_records(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish (key, value) log records (binary key and value, as the alert,
+    turnover and snapshot-log sinks produce them) to a Kafka topic
+    (the Kafka connector must be on the classpath)."""
+    (records.select("key", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers)
+     .option("topic", topic)
+     .save())
