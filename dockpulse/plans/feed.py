@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockpulse.operators import feed as fd
 from dockpulse.operators import turnover as tu
 from dockpulse.operators import views as vw
-from dockpulse.plans.common import publish, write_side
+from dockpulse.plans.common import publish, scan_width, write_side
 from dockpulse.sources.storage import work_dir, write_log_records
 from dockpulse.sources.tables import read_feed
 
@@ -49,10 +49,14 @@ def feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return spark.read.parquet(log_path)
 
 
-def feed_to_turnover(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def feed_to_turnover(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     rows_per_chunk: int | None = None) -> DataFrame:
+    """Landed feed responses -> snapshot log (written) -> hourly turnover."""
     log_path, _ = ingest(spark, data_dir, out_dir)
     rows = fd.decode_records(spark.read.parquet(log_path))
-    return tu.hourly_turnover(rows)
+    width = (scan_width(rows) if rows_per_chunk is None
+             else scan_width(rows, "seq", rows_per_chunk))
+    return tu.hourly_turnover(rows, width)
 
 
 def feed_current_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.operators import logdecode as ld
 from dockpulse.operators import turnover as tu
-from dockpulse.plans.common import publish
+from dockpulse.plans.common import publish, scan_width
 from dockpulse.sources.storage import work_dir
 from dockpulse.sources.tables import read_log
 
@@ -56,9 +56,13 @@ def log_current_stations(spark: SparkSession, data_dir: str, out_dir: str | None
                    (out_dir + "/view") if out_dir else None)
 
 
-def log_hourly_turnover(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def log_hourly_turnover(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        rows_per_chunk: int | None = None) -> DataFrame:
     """Hourly turnover straight from the raw log; records are ordered within a
-    key by (partition, offset) and retried copies count as readings."""
+    key by (partition, offset) and retried copies count as readings. The
+    per-(key, hour) scans are cut into offset ranges within each partition."""
     acc, _ = _decode_and_split(spark, data_dir, out_dir)
     rows = ld.read_accepted(spark, acc)
-    return tu.hourly_turnover(rows, width=None, order=["partition", "offset"], dedup=False)
+    width = (scan_width(rows, "offset") if rows_per_chunk is None
+             else scan_width(rows, "offset", rows_per_chunk))
+    return tu.hourly_turnover(rows, width=width, order=["partition", "offset"], dedup=False)

@@ -30,3 +30,18 @@ def test_matches_reference_sql(spark, data_root, folder, name, sql):
     dcols, drows = duck_rows(path, sql, TABLES)
     problem = diff(rows, cols, dcols, drows)
     assert problem is None, problem
+
+
+SQL = dict(CASES)
+CHUNKED = sorted(n for n, f in JOBS.items()
+                 if "rows_per_chunk" in f.__code__.co_varnames and n in SQL)
+
+
+@pytest.mark.parametrize("name", CHUNKED)
+def test_chunked_scans_match_reference_sql(spark, data_root, name):
+    """The same jobs with every key cut into many small seq ranges."""
+    path = f"{data_root}/sf0.001"
+    df = JOBS[name](spark, path, rows_per_chunk=100)
+    dcols, drows = duck_rows(path, SQL[name], TABLES)
+    problem = diff(df.collect(), df.columns, dcols, drows)
+    assert problem is None, problem
