@@ -132,3 +132,37 @@ def station_daily_report(snap: DataFrame, hourly: DataFrame,
     return daily.join(moves, ["key", "day"]).select(
         "key", "day", "readings", "low_readings", "min_pct", "avg_pct", "hours", "movement",
         "peak_turnover_pct")
+
+
+def rebalancing_plan(view: DataFrame, snap: DataFrame, next_hour: int,
+                     low: float = 10.0, high: float = 90.0, share: float = 0.15,
+                     target: float = 0.5) -> DataFrame:
+    """Stations to rebalance for the coming hour of day.
+
+    From each station's history at next_hour (UTC hour of day), the share of
+    its readings below `low` % and above `high` % availability. A station
+    that runs low at least `share` of the time there and now holds fewer
+    bikes than `target` of capacity gets bikes delivered; one that runs full
+    as often and now holds more gets bikes collected (the larger share wins
+    when both apply). The move brings it to `target` of capacity, in whole
+    bikes. Stations without capacity now are left out.
+    """
+    r = _keyed_readings(snap, ["dock_bikes", "total_bases"]).where(
+        (hour_of_day() == F.lit(int(next_hour))) & (F.col("total_bases") > 0)).withColumn(
+        "pct", availability_pct())
+    prof = r.groupBy("key").agg(
+        F.avg(F.when(F.col("pct") < F.lit(low), 1.0).otherwise(0.0)).alias("low_share"),
+        F.avg(F.when(F.col("pct") > F.lit(high), 1.0).otherwise(0.0)).alias("high_share"))
+    v = view.where(F.col("total_bases") > 0).select("key", "name", "dock_bikes", "total_bases")
+    goal = F.round(F.col("total_bases") * F.lit(float(target))).cast("int")
+    j = v.join(prof, "key").withColumn("_goal", goal)
+    want_in = (F.col("low_share") >= F.lit(share)) & (F.col("dock_bikes") < F.col("_goal"))
+    want_out = (F.col("high_share") >= F.lit(share)) & (F.col("dock_bikes") > F.col("_goal"))
+    action = (F.when(want_in & (~want_out | (F.col("low_share") >= F.col("high_share"))), "deliver")
+              .when(want_out, "collect"))
+    j = j.withColumn("action", action)
+    move = F.when(F.col("action") == "deliver", F.col("_goal") - F.greatest(F.col("dock_bikes"), F.lit(0))) \
+        .otherwise(F.col("dock_bikes") - F.col("_goal"))
+    return j.where(F.col("action").isNotNull()).select(
+        "key", "name", "dock_bikes", "total_bases", "low_share", "high_share", "action",
+        move.cast("int").alias("bikes_to_move"))

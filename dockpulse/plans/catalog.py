@@ -57,6 +57,7 @@ JOBS = {
     "approx_daily_active_stations": snapshots.approx_daily_active_stations,
     "availability_quantiles": snapshots.availability_quantiles,
     "station_daily_report": snapshots.station_daily_report,
+    "rebalancing_plan": snapshots.rebalancing_plan,
     "level_anomalies": snapshots.level_anomalies,
     "json_encode": snapshots.json_encode,
     # raw log

@@ -293,6 +293,18 @@ def station_daily_report(spark: SparkSession, data_dir: str, rows_per_chunk=None
     return st.station_daily_report(snap, tu.hourly_turnover(snap, _width(snap, rows_per_chunk)))
 
 
+def rebalancing_plan(spark: SparkSession, data_dir: str, next_hour: int | None = None) -> DataFrame:
+    """Bikes to deliver or collect per station for the coming hour, from how
+    often each station ran low or full at that hour of day. next_hour
+    defaults to the UTC hour after the newest reading (one small aggregate
+    job)."""
+    snap = _snap(spark, data_dir)
+    if next_hour is None:
+        newest = snap.agg(F.max("event_time")).first()[0]
+        next_hour = (int(newest.timestamp()) // 3600 + 1) % 24 if newest is not None else 0
+    return st.rebalancing_plan(vw.current_stations(snap), snap, next_hour)
+
+
 def availability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.availability_quantiles(_snap(spark, data_dir))
 

@@ -228,3 +228,19 @@ def test_identity_groups_follow_chains_of_names(spark):
     got = {r["key"]: (r["group_key"], r["group_size"], r["names"])
            for r in identity_groups(s).collect()}
     assert got == {5: (5, 3, 2), 7: (5, 3, 2), 9: (5, 3, 2), 3: (3, 1, 1)}
+
+
+def test_rebalancing_plan_delivers_to_low_and_collects_from_full(spark):
+    from dockpulse.operators import stats as st
+    specs = []
+    for day in range(4):
+        base = day * 24 * 60 + 8 * 60
+        specs.append(dict(key=1, id=1, dock_bikes=1, total_bases=20, event_time=at(base)))
+        specs.append(dict(key=2, id=2, dock_bikes=19, total_bases=20, event_time=at(base + 1)))
+        specs.append(dict(key=3, id=3, dock_bikes=10, total_bases=20, event_time=at(base + 2)))
+    specs.append(dict(key=1, id=1, dock_bikes=4, total_bases=20, event_time=at(5 * 24 * 60)))
+    specs.append(dict(key=2, id=2, dock_bikes=15, total_bases=20, event_time=at(5 * 24 * 60)))
+    s = snapshots(spark, [dict(sp, seq=i) for i, sp in enumerate(specs, start=1)])
+    got = {r["key"]: (r["action"], r["bikes_to_move"])
+           for r in st.rebalancing_plan(vw.current_stations(s), s, next_hour=8).collect()}
+    assert got == {1: ("deliver", 6), 2: ("collect", 5)}
