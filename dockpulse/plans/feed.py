@@ -18,10 +18,12 @@ def _polls(spark, data_dir):
 
 
 def feed_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Envelope fields and number of listed stations of every landed feed response."""
     return fd.feed_unwrap(_polls(spark, data_dir))
 
 
 def feed_explode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per station entry of every parseable feed response, in array order."""
     return fd.feed_explode(_polls(spark, data_dir))
 
 
@@ -60,6 +62,8 @@ def feed_to_turnover(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def feed_current_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Feed responses -> snapshot log (written) -> current-station view, with the by-name view
+    written alongside."""
     base = out_dir or work_dir(spark, "feed_views")
     log_path, _ = ingest(spark, data_dir, base + "/ingest")
     rows = fd.decode_records(spark.read.parquet(log_path))
@@ -68,14 +72,18 @@ def feed_current_stations(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def feed_error_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed responses that report an error or cannot be used, with the first reason."""
     return fd.feed_error_polls(_polls(spark, data_dir))
 
 
 def feed_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps of more than two minutes between consecutive usable feed responses."""
     return fd.feed_poll_gaps(_polls(spark, data_dir))
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-entry fields in the feed that are unknown or missing compared with the station
+    record, with how often."""
     return fd.feed_schema_drift(_polls(spark, data_dir))
 
 

@@ -16,6 +16,8 @@ def _decoded(spark, data_dir):
 
 
 def log_key_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 4-byte big-endian record keys of the snapshot log as station keys (NULL unless
+    exactly 4 bytes)."""
     return ld.log_key_decode(read_log(spark, data_dir))
 
 
@@ -25,6 +27,8 @@ def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Log records that fail validation, with raw bytes and reason, published as the quarantine
+    table."""
     return publish(spark, "log_quarantine", ld.rejects(_decoded(spark, data_dir)), out_dir)
 
 
@@ -42,14 +46,20 @@ def log_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def log_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log partition: record counts, offset and time ranges, NULL keys and rejects, for
+    monitoring consumption."""
     return ld.log_partition_summary(_decoded(spark, data_dir))
 
 
 def log_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records written more than once by producer retries: equal key, value and timestamp at
+    several offsets."""
     return ld.log_redeliveries(read_log(spark, data_dir))
 
 
 def log_current_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Latest accepted record per key straight from the raw log, published as a view (rejects
+    quarantined)."""
     acc, _ = _decode_and_split(spark, data_dir, out_dir)
     view = ld.log_current_stations(ld.read_accepted(spark, acc))
     return publish(spark, "log_current_stations", view,

@@ -12,6 +12,8 @@ from dockpulse.sources.tables import read_edits, read_lookups, read_snapshots
 
 
 def edit_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operator edits that would be rejected or look suspicious, with every reason, before they
+    are appended."""
     return qu.edit_validation(read_edits(spark, data_dir), read_snapshots(spark, data_dir))
 
 
@@ -27,6 +29,7 @@ def edit_append(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def edits_current_view(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current-station view after appending the valid operator edits to the history."""
     snap = read_snapshots(spark, data_dir)
     appended = edit_append(spark, data_dir, out_dir)
     union = snap.unionByName(appended.select(*snap.columns))
@@ -39,16 +42,21 @@ def _views(spark, data_dir):
 
 
 def lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to station lookups by id from the current-station view (found or not)."""
     view, _ = _views(spark, data_dir)
     return vw.lookup_by_id(read_lookups(spark, data_dir), view)
 
 
 def lookup_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to name-only station lookups from the by-name view, by exact name (found or
+    not)."""
     _, names = _views(spark, data_dir)
     return vw.lookup_by_name(read_lookups(spark, data_dir), names)
 
 
 def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookups that find nothing, with the reason, including names that miss only through case,
+    spacing or Unicode form."""
     view, names = _views(spark, data_dir)
     return vw.lookup_misses(read_lookups(spark, data_dir), view, names)
 

@@ -39,11 +39,14 @@ def current_stations(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def current_availability(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Availability of each station key's latest reading, published as the view lookups read."""
     return publish(spark, "current_availability",
                    vw.current_availability(_snap(spark, data_dir)), out_dir)
 
 
 def stations_by_name(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Latest reading per exact station name over the whole history (names never retracted),
+    published as a view."""
     return publish(spark, "stations_by_name", vw.stations_by_name(_snap(spark, data_dir)), out_dir)
 
 
@@ -56,12 +59,15 @@ def default_as_of(snap: DataFrame):
 
 
 def stations_as_of(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The current-station view as it stood at event time `as_of` (default: the midpoint of the
+    history), for replaying past states."""
     snap = _snap(spark, data_dir)
     t = as_of if as_of is not None else default_as_of(snap)
     return vw.stations_as_of(snap, t)
 
 
 def current_low_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose current reading is below 10 % availability: where bikes are needed now."""
     return al.current_low_stations(vw.current_stations(_snap(spark, data_dir)))
 
 
@@ -101,10 +107,13 @@ def snapshot_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 # --- availability and alerts ------------------------------------------------------
 
 def availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Availability percentage of every reading (NULL keys included)."""
     return al.availability(_snap(spark, data_dir))
 
 
 def low_capacity_filter(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
+    """Readings with availability strictly below `threshold` (default 10 %), NULL keys
+    included."""
     return al.low_capacity_filter(_snap(spark, data_dir), threshold)
 
 
@@ -119,6 +128,8 @@ def low_capacity_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def alert_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Low-capacity alerts encoded as log records (4-byte key, compact JSON
+    value with mixed-case wire names), appended to the alert folder."""
     recs = al.alert_records(al.low_capacity_alerts(_snap(spark, data_dir)))
     path = out_dir or work_dir(spark, "alert_log")
     recs.write.mode("append").parquet(path)
@@ -126,18 +137,25 @@ def alert_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def alert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event-time hour: alerts raised, distinct stations alerted and the lowest
+    availability."""
     return al.alert_metrics(al.low_capacity_alerts(_snap(spark, data_dir), with_time=True))
 
 
 def daily_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station key and UTC day: alerts raised and the lowest availability."""
     return al.daily_alert_counts(al.low_capacity_alerts(_snap(spark, data_dir), with_time=True))
 
 
 def approx_alert_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station keys raising the most alerts (every key with at least 1 % of them), with their
+    counts."""
     return al.alert_heavy_hitters(al.low_capacity_alerts(_snap(spark, data_dir)))
 
 
 def low_stock_episodes(spark: SparkSession, data_dir: str, rows_per_chunk=None) -> DataFrame:
+    """Runs of consecutive low readings per station key: when each shortage began and ended,
+    how long and how deep."""
     snap = _snap(spark, data_dir)
     return al.low_stock_episodes(snap, width=_width(snap, rows_per_chunk))
 
@@ -145,15 +163,20 @@ def low_stock_episodes(spark: SparkSession, data_dir: str, rows_per_chunk=None)
 # --- turnover -------------------------------------------------------------------
 
 def tumbling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with its epoch-aligned UTC hour [window_start, window_end)."""
     return tu.tumbling_windows(_snap(spark, data_dir))
 
 
 def bike_deltas(spark: SparkSession, data_dir: str, rows_per_chunk=None) -> DataFrame:
+    """Per reading, the absolute change in docked bikes from the previous reading of the key in
+    the same hour."""
     snap = _snap(spark, data_dir)
     return tu.bike_deltas(snap, _width(snap, rows_per_chunk))
 
 
 def hourly_movement(spark: SparkSession, data_dir: str, rows_per_chunk=None) -> DataFrame:
+    """Per station key and hour, the turnover accumulator: last level, summed movement, last
+    capacity, readings."""
     snap = _snap(spark, data_dir)
     return tu.hourly_movement(snap, _width(snap, rows_per_chunk))
 
@@ -179,12 +202,16 @@ def running_turnover(spark: SparkSession, data_dir: str, rows_per_chunk=None,
 
 
 def turnover_by_key(spark: SparkSession, data_dir: str, rows_per_chunk=None) -> DataFrame:
+    """The turnover stream's records without their window: key and running turnover per
+    reading."""
     snap = _snap(spark, data_dir)
     return tu.turnover_by_key(snap, _width(snap, rows_per_chunk))
 
 
 def turnover_sink(spark: SparkSession, data_dir: str, rows_per_chunk=None,
                   out_dir: str | None = None) -> DataFrame:
+    """Running turnover encoded as log records (4-byte key, 8-byte big-endian double), appended
+    to the turnover folder."""
     snap = _snap(spark, data_dir)
     run = tu.running_turnover(snap, _width(snap, rows_per_chunk))
     recs = run.select("seq", int_to_be4("key").alias("key"),
@@ -195,25 +222,31 @@ def turnover_sink(spark: SparkSession, data_dir: str, rows_per_chunk=None,
 
 
 def network_hourly_turnover(spark: SparkSession, data_dir: str, rows_per_chunk=None) -> DataFrame:
+    """Network-wide turnover per hour: all stations' movement over all stations' capacity."""
     return tu.network_hourly_turnover(hourly_turnover(spark, data_dir, rows_per_chunk))
 
 
 def top_turnover_hours(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per UTC day, the k (default 10) station-hours with the highest finite turnover."""
     return tu.top_turnover_hours(hourly_turnover(spark, data_dir), k)
 
 
 def turnover_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-hours whose turnover is more than three standard deviations above the station's
+    mean."""
     return tu.turnover_outliers(hourly_turnover(spark, data_dir))
 
 
 # --- history and identity ------------------------------------------------------------
 
 def capacity_changes(spark: SparkSession, data_dir: str, rows_per_chunk=None) -> DataFrame:
+    """Every change of a station key's dock capacity, with the values before and after."""
     snap = _snap(spark, data_dir)
     return hi.capacity_changes(snap, _width(snap, rows_per_chunk))
 
 
 def station_renames(spark: SparkSession, data_dir: str, rows_per_chunk=None) -> DataFrame:
+    """Every change of the exact name a station key reports, with old and new name."""
     snap = _snap(spark, data_dir)
     return hi.station_renames(snap, _width(snap, rows_per_chunk))
 
@@ -235,32 +268,44 @@ def station_attribute_history(spark: SparkSession, data_dir: str, rows_per_chunk
 
 
 def out_of_order_readings(spark: SparkSession, data_dir: str, rows_per_chunk=None) -> DataFrame:
+    """Readings that arrived after a later-stamped reading of the same key, and how far behind
+    they were."""
     snap = _snap(spark, data_dir)
     return hi.out_of_order_readings(snap, _width(snap, rows_per_chunk))
 
 
 def late_readings(spark: SparkSession, data_dir: str, rows_per_chunk=None) -> DataFrame:
+    """Readings more than a day behind the newest event time of all earlier arrivals: what
+    streaming turnover leaves out."""
     snap = _snap(spark, data_dir)
     return hi.late_readings(snap, width=_width(snap, rows_per_chunk))
 
 
 def stale_stations(spark: SparkSession, data_dir: str, gap_seconds: int = 3600) -> DataFrame:
+    """Station keys that stopped reporting: newest reading more than `gap_seconds` older than
+    the newest of all."""
     return hi.stale_stations(_snap(spark, data_dir), gap_seconds)
 
 
 def key_id_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings filed under a record key other than their station id, or under no key, grouped
+    by key and id."""
     return hi.key_id_mismatches(_snap(spark, data_dir))
 
 
 def shared_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names carried by two or more station keys, which make the by-name view ambiguous."""
     return hi.shared_names(_snap(spark, data_dir))
 
 
 def station_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station keys linked through shared names (directly or through chains), as connected
+    components."""
     return identity_groups(_snap(spark, data_dir))
 
 
 def rekey_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading re-keyed by its exact station name."""
     r = readings(_snap(spark, data_dir), ["seq", "key", "id", "name"])
     return r.select(F.col("name").alias("name_key"), "seq", "key", "id")
 
@@ -268,22 +313,28 @@ def rekey_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- statistics ---------------------------------------------------------------------
 
 def empty_full_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station key and UTC day: readings, and how many found it empty, full or without
+    capacity."""
     return st.empty_full_readings(_snap(spark, data_dir))
 
 
 def daily_availability_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station key and UTC day: spread of finite availability and mean bikes docked."""
     return st.daily_availability_stats(_snap(spark, data_dir))
 
 
 def hourly_availability_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station key and UTC hour of day: mean finite availability and share of low readings."""
     return st.hourly_availability_profile(_snap(spark, data_dir))
 
 
 def approx_hourly_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct station keys reporting per hour, from HLL sketches."""
     return st.approx_hourly_active_stations(_snap(spark, data_dir))
 
 
 def approx_daily_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct station keys per UTC day, rolled up from the hourly sketches."""
     return st.approx_daily_active_stations(_snap(spark, data_dir))
 
 
@@ -306,12 +357,15 @@ def rebalancing_plan(spark: SparkSession, data_dir: str, next_hour: int | None =
 
 
 def availability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of each station key's finite availability."""
     return st.availability_quantiles(_snap(spark, data_dir))
 
 
 # --- quality and export ------------------------------------------------------------
 
 def level_anomalies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Readings whose dock counts are impossible or inconsistent, with every broken rule;
+    written as a quality table."""
     return publish(spark, "level_anomalies", qu.level_anomalies(_snap(spark, data_dir)), out_dir)
 
 
