@@ -32,8 +32,9 @@ def main(argv=None) -> int:
     r.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     args = p.parse_args(argv)
     if args.cmd == "list":
-        for name in sorted(JOBS) + sorted(STREAMS):
-            print(name)
+        for name, fn in sorted({**JOBS, **STREAMS}.items()):
+            summary = " ".join((fn.__doc__ or "").split()).split(". ")[0]
+            print(f"{name:32s} {summary}")
         return 0
     fn = JOBS.get(args.job) or STREAMS.get(args.job)
     if fn is None:
