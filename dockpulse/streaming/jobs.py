@@ -8,7 +8,8 @@ which is how the jobs run on a schedule and in tests; pass
 ``{"processingTime": "1 minute"}`` to keep one running at the feed's pace.
 
 Each function returns the job's result table as readers see it after the
-run.
+run (with a repeating trigger: once the data landed so far is processed,
+while the query keeps running; stop it through ``spark.streams``).
 """
 
 from __future__ import annotations
@@ -36,13 +37,17 @@ from dockpulse.sources.tables import table_path
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _run(stream: DataFrame, fn, checkpoint: str, trigger=None, name: str | None = None):
-    w = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-    if name:
-        w = w.queryName(name)
-    q = w.trigger(**(trigger or AVAILABLE_NOW)).start()
-    if (trigger or AVAILABLE_NOW).get("availableNow") or (trigger or {}).get("once"):
+def _run(stream: DataFrame, fn, checkpoint: str, trigger=None):
+    """Start the query. With availableNow (or once) wait until it stops;
+    with a repeating trigger wait until the data landed so far is processed
+    and leave the query running."""
+    trigger = trigger or AVAILABLE_NOW
+    q = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+         .trigger(**trigger).start())
+    if trigger.get("availableNow") or trigger.get("once"):
         q.awaitTermination()
+    else:
+        q.processAllAvailable()
     return q
 
 
