@@ -76,7 +76,7 @@ def station_attribute_history_from(rows: DataFrame, width: int | None = None) ->
     first reading's period start (columns _carry_from, _carry_time)."""
     attrs = F.struct(*ATTRIBUTES)
     d = rows.withColumn("_attrs", attrs)
-    d = with_previous(d, ["key"], "seq", ["_attrs"], width=width)
+    d = with_previous(d, ["key"], "seq", ["_attrs"], width=width, keep_chunks=True)
     start = F.col("is_first") | ~F.col("prev__attrs").eqNullSafe(F.col("_attrs"))
     d = d.withColumn("_start", F.when(start, F.coalesce(F.col("_carry_from"), F.col("seq"))))
     d = d.withColumn("_start_time", F.when(start, F.coalesce(F.col("_carry_time"),

@@ -73,21 +73,26 @@ def _dedup(df: DataFrame, w, order: list[str]) -> DataFrame:
 
 
 def _join_summary(d: DataFrame, summ: DataFrame, keys: list[str]) -> DataFrame:
-    a, b = d.alias("_dp_a"), summ.alias("_dp_b")
-    cond = [F.col(f"_dp_a.`{k}`").eqNullSafe(F.col(f"_dp_b.`{k}`")) for k in keys]
-    extra = [c for c in summ.columns if c not in keys]
-    return a.join(b, on=cond, how="left").select(
-        "_dp_a.*", *[F.col(f"_dp_b.`{c}`") for c in extra])
+    """Attach the per-(group, chunk) summary to the rows.
+
+    A plain equi-join on the same columns the rows are already
+    hash-partitioned by, so only the small summary moves; group columns
+    must therefore be non-NULL (callers drop NULL keys first).
+    """
+    return d.join(summ, on=keys, how="left")
 
 
 def with_previous(df: DataFrame, group: Sequence[str], order, cols: Sequence[str],
                   width: int | None = None, dedup: bool = True,
-                  prefix: str = "prev_", chunk_col: str | None = None) -> DataFrame:
+                  prefix: str = "prev_", chunk_col: str | None = None,
+                  keep_chunks: bool = False) -> DataFrame:
     """Add ``prev_<c>``: c's value in the previous row of the same group by order.
 
     The first row of a group gets NULLs and ``is_first`` = true. With
     dedup=True, rows repeating the previous row's order value (copies of one
-    reading) are dropped first.
+    reading) are dropped first. Group and order columns must be non-NULL.
+    keep_chunks=True keeps the chunk columns, so a following with_running
+    over the same groups and width reuses them and the rows' partitioning.
     """
     group, order, cols = list(group), _as_list(order), list(cols)
     if width is None:
@@ -116,8 +121,9 @@ def with_previous(df: DataFrame, group: Sequence[str], order, cols: Sequence[str
     summ = summ.select(*ckeys, F.lag("_dp_last").over(sw).alias("_dp_carry"))
     j = _join_summary(d, summ, ckeys)
     first_in_chunk = F.col(_LAG_ORDER).isNull()
+    kept = [c for c in df.columns] + (list(chunks) if keep_chunks else [])
     return j.select(
-        *[c for c in df.columns],
+        *kept,
         *[F.when(first_in_chunk, F.col("_dp_carry")[c]).otherwise(F.col("_dp_lag_" + c))
           .alias(prefix + c) for c in cols],
         (first_in_chunk & F.col("_dp_carry").isNull()).alias("is_first"),
@@ -158,19 +164,23 @@ def with_running(df: DataFrame, group: Sequence[str], order, aggs: dict,
 
     chunks = _chunk_exprs(order, width, chunk_col)
     ckeys = group + list(chunks)
-    d1 = df.withColumns(chunks)
+    # Chunk columns left by with_previous (same width) are reused as they are,
+    # so the rows keep the partitioning they already have.
+    reuse = all(c in df.columns for c in chunks)
+    d1 = df if reuse else df.withColumns(chunks)
     w = Window.partitionBy(*ckeys).orderBy(*order)
     d = _dedup(d1, w, order) if dedup else d1
     wf = w.rowsBetween(Window.unboundedPreceding, upper)
     d = d.select("*", *[_FNS[fn](e).over(wf).alias("_dp_in_" + n) for n, (fn, e) in aggs.items()])
-    src = d if dedup else d1
-    summ = src.groupBy(*ckeys).agg(*[_FNS[fn](e).alias("_dp_tot_" + n) for n, (fn, e) in aggs.items()])
+    # Totals per (group, chunk) from the partitioned window input: no exchange,
+    # and the rows' shuffle is shared with the main branch.
+    summ = d.groupBy(*ckeys).agg(*[_FNS[fn](e).alias("_dp_tot_" + n) for n, (fn, e) in aggs.items()])
     sw = Window.partitionBy(*group).orderBy(*list(chunks)).rowsBetween(Window.unboundedPreceding, -1)
     summ = summ.select(
         *ckeys, *[_FNS[fn]("_dp_tot_" + n).over(sw).alias("_dp_pre_" + n) for n, (fn, _) in aggs.items()])
     j = _join_summary(d, summ, ckeys)
     return j.select(
-        *[c for c in df.columns],
+        *[c for c in df.columns if c not in chunks],
         *[_combine(fn, F.col("_dp_pre_" + n), F.col("_dp_in_" + n)).alias(n)
           for n, (fn, _) in aggs.items()],
     )

@@ -42,7 +42,8 @@ def deltas(rows: DataFrame, order="seq", width: int | None = None, dedup: bool =
     """Add window_start and delta to keyed readings (key, order cols, event_time,
     dock_bikes, total_bases, ...)."""
     df = rows.where(F.col("key").isNotNull()).withColumn("window_start", window_start())
-    df = with_previous(df, _GROUP, order, ["dock_bikes"], width=width, dedup=dedup)
+    df = with_previous(df, _GROUP, order, ["dock_bikes"], width=width, dedup=dedup,
+                       keep_chunks=True)
     prev = F.col("prev_dock_bikes")
     delta = F.when(prev.isNull() | (prev == -1), F.lit(0)).otherwise(
         F.abs(F.col("dock_bikes").cast("bigint") - prev.cast("bigint")))

@@ -218,7 +218,7 @@ def turnover_batch(batch: DataFrame, batch_id: int, out_dir: str, state: Version
             F.col("net_change").alias("_carried"))
         both = ok.unionByName(carry)
         d = with_previous(both, ["key", "window_start"], "seq", ["dock_bikes"], width=width,
-                          dedup=False)
+                          dedup=False, keep_chunks=True)
         prev_b = F.col("prev_dock_bikes")
         delta = (F.when(F.col("_carried").isNotNull(), F.col("_carried"))
                  .when(prev_b.isNull() | (prev_b == -1), F.lit(0))
