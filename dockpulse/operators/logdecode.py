@@ -8,18 +8,19 @@ field order and \\u escapes don't matter. Rejected records keep their raw
 bytes and the first failing reason, in this order: bad_key, null_value,
 empty, malformed, unknown_field, missing_field, bad_type.
 
-Parsing uses Spark's VARIANT type: try_parse_json parses each value once
-and schema_of_variant reports each field's JSON type, all on the JVM.
+Parsing uses Spark's VARIANT type: each value is parsed once into a map of its
+fields, and schema_of_variant reports each field's JSON type, all on the JVM.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from dockpulse.functions.codecs import be4_to_int
-from dockpulse.operators.rowwise import materialize, spread
-from dockpulse.schemas import INT_FIELDS, STATION_COLUMNS, TEXT_FIELDS
+from dockpulse.operators.rowwise import json_object, materialize, spread
+from dockpulse.schemas import INT_FIELDS, SNAPSHOTS, STATION_COLUMNS, TEXT_FIELDS
 
 REASONS = ["bad_key", "null_value", "empty", "malformed", "unknown_field", "missing_field",
            "bad_type"]
@@ -27,47 +28,32 @@ REASONS = ["bad_key", "null_value", "empty", "malformed", "unknown_field", "miss
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
-def _field(pv: Column, name: str) -> Column:
-    return F.call_function("variant_get", pv, F.lit(f"$.{name}"))
-
-
-def _ftype(pv, name: str):
-    return F.call_function("schema_of_variant", _field(pv, name))
-
-
-def json_status(text: Column, pv: Column) -> dict[str, Column]:
-    """Validation checks of one station JSON text (already parsed to pv)."""
-    keys = F.call_function("json_object_keys", text)
+def json_status(fields: Column) -> dict[str, Column]:
+    """Validation checks of one value, given as a map from field to VARIANT
+    (NULL unless the value is one JSON object)."""
     allowed = F.array(*[F.lit(c) for c in STATION_COLUMNS])
-    trimmed = F.trim(text)
-    malformed = (pv.isNull()
-                 | ~F.call_function("schema_of_variant", pv).startswith("OBJECT")
-                 | ~trimmed.startswith("{") | ~trimmed.endswith("}"))
-    unknown = F.exists(keys, lambda k: ~F.array_contains(allowed, k))
-    missing = F.lit(False)
-    bad = F.lit(False)
+    kind = lambda c: F.call_function("schema_of_variant", fields[c])
+    missing = bad = F.lit(False)
     for c in TEXT_FIELDS:
-        t = _ftype(pv, c)
-        missing = missing | t.isNull() | (t == "VOID")
-        bad = bad | (t != "STRING")
+        missing = missing | fields[c].isNull() | (kind(c) == "VOID")
+        bad = bad | (kind(c) != "STRING")
     for c in INT_FIELDS:
-        t = _ftype(pv, c)
-        v = F.call_function("try_variant_get", pv, F.lit(f"$.{c}"), F.lit("bigint"))
-        ok = t.isNull() | ((t == "BIGINT") & v.between(_INT_MIN, _INT_MAX))
-        bad = bad | ~ok
-    return {"malformed": malformed, "unknown_field": unknown, "missing_field": missing,
-            "bad_type": bad}
+        value = F.call_function("try_variant_get", fields[c], F.lit("$"), F.lit("bigint"))
+        bad = bad | ~(fields[c].isNull() | ((kind(c) == "BIGINT") & value.between(_INT_MIN, _INT_MAX)))
+    return {"malformed": fields.isNull(),
+            "unknown_field": F.exists(F.map_keys(fields), lambda k: ~F.array_contains(allowed, k)),
+            "missing_field": missing, "bad_type": bad}
 
 
-def station_fields(pv: Column) -> list[Column]:
+def station_fields(fields: Column) -> list[Column]:
     """The 13 typed station fields of a validated value (absent ints read as 0)."""
     out = []
     for c in STATION_COLUMNS:
         if c in TEXT_FIELDS:
-            out.append(F.call_function("variant_get", pv, F.lit(f"$.{c}"), F.lit("string")).alias(c))
+            out.append(F.call_function("try_variant_get", fields[c], F.lit("$"), F.lit("string")).alias(c))
         else:
             out.append(F.coalesce(
-                F.call_function("try_variant_get", pv, F.lit(f"$.{c}"), F.lit("int")),
+                F.call_function("try_variant_get", fields[c], F.lit("$"), F.lit("int")),
                 F.lit(0)).alias(c))
     return out
 
@@ -79,10 +65,10 @@ def decode_log(log: DataFrame) -> DataFrame:
     no shuffle; the raw columns are kept for quarantine. Each value is parsed
     once, and the status is computed once, however it is used afterwards.
     """
-    text = F.col("value").cast("string")
-    d = materialize(spread(log), {"_text": text,
-                                  "_pv": F.call_function("try_parse_json", text)})
-    checks = json_status(F.col("_text"), F.col("_pv"))
+    text = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
+    d = materialize(spread(log), {"_object": json_object(text)})
+    d = materialize(d, {"_fields": F.call_function("try_variant_get", F.col("_object"), F.lit("$"), F.lit("map<string,variant>"))})
+    checks = json_status(F.col("_fields"))
     kl = F.octet_length("key")
     status = (F.when(F.col("key").isNotNull() & (kl != 4), "bad_key")
               .when(F.col("value").isNull(), "null_value")
@@ -93,8 +79,8 @@ def decode_log(log: DataFrame) -> DataFrame:
               .when(checks["bad_type"], "bad_type")
               .otherwise("ok"))
     d = materialize(d, {"status": status, "key_int": be4_to_int("key")})
-    return d.select(*[c for c in d.columns if c not in ("_text", "_pv")],
-                    *station_fields(F.col("_pv")))
+    return d.select(*[c for c in d.columns if c not in ("_object", "_fields")],
+                    *station_fields(F.col("_fields")))
 
 
 def split_columns(decoded: DataFrame) -> DataFrame:
@@ -116,19 +102,31 @@ def split_columns(decoded: DataFrame) -> DataFrame:
     )
 
 
-def write_split(decoded: DataFrame, path: str) -> tuple[str, str]:
-    """Write accepted readings and quarantine in one pass; return both folders."""
+def write_split(decoded: DataFrame, path: str) -> str:
+    """Write accepted readings and quarantine in one pass, partitioned by kind."""
     split_columns(decoded).write.mode("overwrite").partitionBy("kind").parquet(path)
-    return f"{path}/kind=readings", f"{path}/kind=quarantine"
+    return path
+
+
+_SPLIT_SCHEMA = StructType([
+    StructField("partition", IntegerType()), StructField("offset", LongType()), StructField("key", IntegerType()),
+    StructField("event_time", TimestampType()), *SNAPSHOTS.fields[3:],
+    StructField("timestamp", TimestampType()), StructField("raw_key", BinaryType()), StructField("value", BinaryType()),
+    StructField("reason", StringType()), StructField("kind", StringType())])
+
+
+def _read_split(spark, folder: str, kind: str) -> DataFrame:
+    """One kind of a split folder (or of a folder of them, one per batch). The
+    schema is fixed, so a log without rows of that kind reads as empty."""
+    return spark.read.schema(_SPLIT_SCHEMA).parquet(folder).where(F.col("kind") == kind)
 
 
 def read_accepted(spark, folder: str) -> DataFrame:
-    return spark.read.parquet(folder).select(
-        "partition", "offset", "key", "event_time", *STATION_COLUMNS)
+    return _read_split(spark, folder, "readings").select("partition", "offset", "key", "event_time", *STATION_COLUMNS)
 
 
 def read_quarantine(spark, folder: str) -> DataFrame:
-    return spark.read.parquet(folder).select(
+    return _read_split(spark, folder, "quarantine").select(
         "partition", "offset", "timestamp", F.col("raw_key").alias("key"), "value", "reason")
 
 
@@ -142,13 +140,6 @@ def json_decode(decoded: DataFrame) -> DataFrame:
     return decoded.select("partition", "offset", "status")
 
 
-def accepted(decoded: DataFrame) -> DataFrame:
-    """Accepted records as typed readings: partition, offset, key, event_time, 13 fields."""
-    return decoded.where(F.col("status") == "ok").select(
-        "partition", "offset", F.col("key_int").alias("key"),
-        F.col("timestamp").alias("event_time"), *STATION_COLUMNS)
-
-
 def rejects(decoded: DataFrame) -> DataFrame:
     """Quarantined records with their raw bytes and reason."""
     return decoded.where(F.col("status") != "ok").select(

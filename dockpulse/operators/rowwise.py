@@ -28,3 +28,19 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def json_object(text: Column) -> Column:
+    """The JSON object that makes up the whole text as a VARIANT, else NULL.
+
+    The parser ignores what follows the first value. The text is therefore
+    parsed as an array element with its own hash after it: anything but white
+    space around the object moves the hash or hides it.
+    """
+    seal = F.xxhash64(text)
+    parsed = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    return F.transform(F.array(parsed), lambda p: F.when(
+        F.coalesce(F.call_function("schema_of_variant", F.call_function("variant_get", p, F.lit("$[0]"))).startswith("OBJECT"), F.lit(False))
+        & F.coalesce(F.call_function("try_variant_get", p, F.lit("$[1]"), F.lit("bigint")) == seal, F.lit(False))
+        & F.call_function("variant_get", p, F.lit("$[2]")).isNull(),
+        F.call_function("variant_get", p, F.lit("$[0]"))))[0]

@@ -11,7 +11,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -19,13 +19,13 @@ from dockpulse.functions.metrics import availability_pct
 from dockpulse.schemas import STATION_COLUMNS, VIEW_COLUMNS
 
 
-def latest_by(df: DataFrame, keys, order: str = "seq", cols=None) -> DataFrame:
+def latest_by(df: DataFrame, keys, order: str | Column = "seq", cols=None) -> DataFrame:
     """The row with the greatest order value per key, projected to cols."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     cols = [c for c in (cols or df.columns) if c not in keys]
     packed = F.struct(*[F.col(c) for c in cols])
     return (df.groupBy(*keys)
-              .agg(F.max_by(packed, F.col(order)).alias("_dp_row"))
+              .agg(F.max_by(packed, F.col(order) if isinstance(order, str) else order).alias("_dp_row"))
               .select(*keys, *[F.col("_dp_row")[c].alias(c) for c in cols]))
 
 
@@ -41,14 +41,14 @@ def current_availability(snap: DataFrame) -> DataFrame:
     return latest.select("key", "availability_pct")
 
 
-def stations_by_name(snap: DataFrame) -> DataFrame:
+def stations_by_name(snap: DataFrame, order: str | Column = "seq") -> DataFrame:
     """Latest reading per exact name over the whole history, NULL keys included.
 
     Built from the readings, not from the per-key view, so a renamed station
     stays under its old name too.
     """
     cols = ["key", "seq", "event_time"] + [c for c in STATION_COLUMNS if c != "name"]
-    return latest_by(snap, "name", cols=cols).select("name", *cols)
+    return latest_by(snap, "name", order, cols).select("name", *cols)
 
 
 def stations_as_of(snap: DataFrame, as_of) -> DataFrame:
@@ -67,11 +67,11 @@ def merge_view(old_view: DataFrame, batch: DataFrame, key: str = "key",
     return latest_by(rows, key, cols=cols).select(*cols)
 
 
-def merge_name_view(old_view: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_name_view(old_view: DataFrame, batch: DataFrame, order: str | Column = "seq") -> DataFrame:
     """Upsert a batch into the by-name view (names are never retracted)."""
     cols = ["name", "key", "seq", "event_time"] + [c for c in STATION_COLUMNS if c != "name"]
     rows = old_view.select(*cols).unionByName(batch.select(*cols))
-    return latest_by(rows, "name", cols=cols).select(*cols)
+    return latest_by(rows, "name", order, cols).select(*cols)
 
 
 def _distinct_lookups(lookups: DataFrame) -> DataFrame:

@@ -34,15 +34,15 @@ def log_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def _decode_and_split(spark, data_dir, out_dir):
     """Decode once and write the accepted readings and the quarantine in one
-    pass; returns the two table folders."""
+    pass; returns their folder."""
     base = out_dir or work_dir(spark, "log_decode")
     return ld.write_split(_decoded(spark, data_dir), base + "/decoded")
 
 
 def log_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed readings of the accepted records; rejects go to a quarantine table."""
-    acc, _ = _decode_and_split(spark, data_dir, out_dir)
-    return ld.read_accepted(spark, acc)
+    decoded = _decode_and_split(spark, data_dir, out_dir)
+    return ld.read_accepted(spark, decoded)
 
 
 def log_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +60,8 @@ def log_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_current_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Latest accepted record per key straight from the raw log, published as a view (rejects
     quarantined)."""
-    acc, _ = _decode_and_split(spark, data_dir, out_dir)
-    view = ld.log_current_stations(ld.read_accepted(spark, acc))
+    decoded = _decode_and_split(spark, data_dir, out_dir)
+    view = ld.log_current_stations(ld.read_accepted(spark, decoded))
     return publish(spark, "log_current_stations", view,
                    (out_dir + "/view") if out_dir else None)
 
@@ -71,8 +71,8 @@ def log_hourly_turnover(spark: SparkSession, data_dir: str, out_dir: str | None
     """Hourly turnover straight from the raw log; records are ordered within a
     key by (partition, offset) and retried copies count as readings. The
     per-(key, hour) scans are cut into offset ranges within each partition."""
-    acc, _ = _decode_and_split(spark, data_dir, out_dir)
-    rows = ld.read_accepted(spark, acc)
+    decoded = _decode_and_split(spark, data_dir, out_dir)
+    rows = ld.read_accepted(spark, decoded)
     width = (scan_width(rows, "offset") if rows_per_chunk is None
              else scan_width(rows, "offset", rows_per_chunk))
     return tu.hourly_turnover(rows, width=width, order=["partition", "offset"], dedup=False)

@@ -87,13 +87,14 @@ class VersionedState:
 # --- views --------------------------------------------------------------------
 
 def upsert_view(batch: DataFrame, batch_id: int, state: VersionedState, kind: str,
-                changelog_dir: str | None = None) -> None:
+                changelog_dir: str | None = None, name_order="seq") -> None:
     """Merge a batch of readings into the current-station ("current"),
     current-availability ("availability") or by-name ("by_name") view.
 
     With changelog_dir, the current-station rows this batch changed (the
     batch's latest reading per key, where it replaces the old row) are also
-    written there, one partition per batch: the view's changelog.
+    written there, one partition per batch: the view's changelog. name_order
+    tells which of a name's readings is the latest, where seq does not say so.
     """
     spark = batch.sparkSession
     if state.done(spark, batch_id):
@@ -115,8 +116,8 @@ def upsert_view(batch: DataFrame, batch_id: int, state: VersionedState, kind: st
         merged = (vw.latest_by(spark.read.parquet(prev).unionByName(new), "key")
                   if prev else new)
     elif kind == "by_name":
-        new = vw.stations_by_name(batch)
-        merged = vw.merge_name_view(spark.read.parquet(prev), new) if prev else new
+        new = vw.stations_by_name(batch, name_order)
+        merged = vw.merge_name_view(spark.read.parquet(prev), new, name_order) if prev else new
     else:
         raise ValueError(kind)
     state.commit(spark, batch_id, merged)
@@ -161,7 +162,8 @@ _WINDOWS = StructType([
     StructField("last_bikes", IntegerType()),
     StructField("net_change", LongType()),
 ])
-_META = StructType([StructField("max_seq", LongType()),
+_META = StructType([StructField("stream", IntegerType()),
+                    StructField("max_seq", LongType()),
                     StructField("max_event_time", TimestampType())])
 
 
@@ -171,39 +173,43 @@ def turnover_batch(batch: DataFrame, batch_id: int, out_dir: str, state: Version
     (key, hour) from the accumulators of earlier batches.
 
     A reading is late when its event time is more than lateness_hours
-    before the newest event time of all earlier readings (earlier batches,
-    and earlier seqs in this batch); late readings are written to a side
-    table and left out. The rule is per reading, so the result does not
-    depend on how the stream is cut into micro-batches. Accumulators of
-    hours that no non-late reading can reach any more are dropped.
+    before the newest event time of all earlier readings of its stream
+    (earlier batches, and earlier seqs in this batch); late readings are
+    written to a side table and left out, and their number per batch to
+    `lateness`. A message log has one stream per partition (column `stream`),
+    as only records of one partition have an order; the snapshot history is
+    one stream. The rule is per reading, so the result does not depend on how
+    the stream is cut into micro-batches. Accumulators of hours that no
+    non-late reading can reach any more are dropped.
     """
     spark = batch.sparkSession
     if state.done(spark, batch_id):
         return
     prev = state.previous(spark, batch_id)
-    if prev:
-        meta = spark.read.parquet(prev + "/meta").first()
-        windows = spark.read.parquet(prev + "/windows")
-        seen_seq, seen_t = meta["max_seq"], meta["max_event_time"]
-    else:
-        windows = spark.createDataFrame([], _WINDOWS)
-        seen_seq, seen_t = None, None
+    meta = spark.read.parquet(prev + "/meta") if prev else spark.createDataFrame([], _META)
+    windows = spark.read.parquet(prev + "/windows") if prev else spark.createDataFrame([], _WINDOWS)
 
+    stream = F.col("stream") if "stream" in batch.columns else F.lit(0)
     rows = batch.where(F.col("key").isNotNull()).select(
-        "seq", "key", "event_time", "dock_bikes", "total_bases")
-    if drop_seen and seen_seq is not None:
-        rows = rows.where(F.col("seq") > F.lit(seen_seq))
-    rows = rows.distinct().persist()
+        stream.cast("int").alias("stream"), "seq", "key", "event_time", "dock_bikes", "total_bases").distinct()
+    # One row per log partition.
+    seen = meta.select("stream", F.col("max_seq").alias("_seen_seq"), F.col("max_event_time").alias("_seen_time"))
+    rows = rows.join(F.broadcast(seen), "stream", "left")
+    if drop_seen:
+        rows = rows.where(F.col("_seen_seq").isNull() | (F.col("seq") > F.col("_seen_seq")))
+    rows = rows.persist()
+    r = d = None
     try:
         width = chunk_width(rows)
-        r = with_running(rows, [], "seq", {"_mx": ("max", F.col("event_time"))},
+        r = with_running(rows, ["stream"], "seq", {"_mx": ("max", F.col("event_time"))},
                          width=width, inclusive=False)
-        wm = F.col("_mx") if seen_t is None else F.greatest(F.col("_mx"), F.lit(seen_t))
-        wm = wm - F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
+        wm = F.greatest("_mx", "_seen_time") - F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
         r = r.withColumn("watermark", wm).withColumn(
-            "_late", F.coalesce(F.col("event_time") < F.col("watermark"), F.lit(False)))
+            "_late", F.coalesce(F.col("event_time") < F.col("watermark"), F.lit(False))).persist()
         r.where("_late").select("key", "seq", "event_time", "watermark").write.mode(
             "overwrite").parquet(_partition(f"{out_dir}/late", batch_id))
+        r.agg(F.count(F.lit(1)).alias("readings"), F.count_if("_late").alias("late")).write.mode(
+            "overwrite").parquet(_partition(f"{out_dir}/lateness", batch_id))
 
         ok = r.where(~F.col("_late")).select(
             "seq", "key", "event_time", "dock_bikes", "total_bases",
@@ -236,22 +242,21 @@ def turnover_batch(batch: DataFrame, batch_id: int, out_dir: str, state: Version
                    double_to_be8("turnover_pct").alias("value")).write.mode("overwrite").parquet(
             _partition(f"{out_dir}/turnover_log", batch_id))
 
-        top = rows.agg(F.max("seq").alias("s"), F.max("event_time").alias("t")).first()
-        new_seq = max([x for x in (seen_seq, top["s"]) if x is not None], default=None)
-        new_t = max([x for x in (seen_t, top["t"]) if x is not None], default=None)
         last = d.groupBy("key", "window_start").agg(
             F.max("seq").alias("last_seq"),
             F.max_by("dock_bikes", "seq").alias("last_bikes"),
             F.max_by("net_change", "seq").cast("bigint").alias("net_change"))
         kept = windows.join(touched, ["key", "window_start"], "left_anti").unionByName(last)
-        if new_t is not None:
-            horizon = F.lit(new_t) - F.expr(f"INTERVAL {int(lateness_hours) + 1} HOURS")
-            kept = kept.where(F.col("window_start") > horizon)
-        meta_df = spark.createDataFrame([(new_seq, new_t)], _META)
-        state.commit(spark, batch_id, {"windows": kept, "meta": meta_df})
-        d.unpersist()
+        meta = meta.unionByName(r.select("stream", F.col("seq").alias("max_seq"), F.col("event_time").alias("max_event_time")))
+        meta = meta.groupBy("stream").agg(F.max("max_seq").alias("max_seq"), F.max("max_event_time").alias("max_event_time"))
+        slowest = meta.agg(F.min("max_event_time")).first()[0]
+        if slowest is not None:
+            kept = kept.where(F.col("window_start") > F.lit(slowest) - F.expr(f"INTERVAL {int(lateness_hours) + 1} HOURS"))
+        state.commit(spark, batch_id, {"windows": kept, "meta": meta})
     finally:
-        rows.unpersist()
+        for cached in (d, r, rows):
+            if cached is not None:
+                cached.unpersist()
 
 
 # --- feed and log -----------------------------------------------------------
@@ -266,14 +271,18 @@ def ingest_feed_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 def decode_log_batch(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
     """Decode a batch of log records into accepted readings and quarantine,
     written in one pass under batch_id=N. Returns the accepted readings."""
-    folder = _partition(f"{out_dir}/decoded", batch_id)
-    acc, _ = ld.write_split(ld.decode_log(batch), folder)
-    return ld.read_accepted(batch.sparkSession, acc)
+    folder = ld.write_split(ld.decode_log(batch), _partition(f"{out_dir}/decoded", batch_id))
+    return ld.read_accepted(batch.sparkSession, folder)
+
+
+#: Offsets that one log partition can hold.
+_OFFSETS = 1 << 40
 
 
 def log_readings(accepted: DataFrame) -> DataFrame:
-    """Accepted log records as snapshot readings. seq orders records by
-    offset within their partition (all records of a key share a partition);
-    the partition number breaks ties so seq is unique across partitions."""
-    seq = F.col("offset") * F.lit(1024) + F.col("partition")
-    return accepted.select(seq.alias("seq"), *[c for c in VIEW_COLUMNS if c != "seq"])
+    """Accepted log records as snapshot readings. All records of a key share a
+    partition, so seq = (partition, offset) puts each key's records in the order
+    they arrived; `stream` is the partition. Across partitions seq means nothing:
+    order those by (event_time, seq)."""
+    seq = F.col("partition").cast("bigint") * F.lit(_OFFSETS) + F.col("offset")
+    return accepted.select(seq.alias("seq"), F.col("partition").alias("stream"), *[c for c in VIEW_COLUMNS if c != "seq"])

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from dockpulse import schemas
 from dockpulse.functions.metrics import availability_pct
 from dockpulse.operators import alerts as al
+from dockpulse.operators.logdecode import read_accepted
 from dockpulse.streaming.batches import (
     NAME_COLUMNS,
     VersionedState,
@@ -165,7 +166,8 @@ TURNOVER_COLUMNS = ["key", "seq", "window_start", "net_change", "total_capacity"
 def stream_turnover(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     trigger=None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running hourly turnover after every reading, with one day of allowed
-    lateness; late readings go to a side table."""
+    lateness; late readings go to a side table and their number per batch to
+    the `lateness` table."""
     base, ck = _dirs(spark, "stream_turnover", out_dir)
     state = VersionedState(f"{base}/state")
 
@@ -212,8 +214,7 @@ def stream_log_decode(spark: SparkSession, data_dir: str, out_dir: str | None =
         decode_log_batch(batch, batch_id, base)
 
     _run(src, step, ck, trigger)
-    return spark.read.option("basePath", f"{base}/decoded").parquet(
-        f"{base}/decoded/*/kind=readings").select(*LOG_READING_COLUMNS)
+    return read_accepted(spark, f"{base}/decoded").select(*LOG_READING_COLUMNS)
 
 
 def stream_fanout_app(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -222,7 +223,9 @@ def stream_fanout_app(spark: SparkSession, data_dir: str, out_dir: str | None =
     """One job reading the snapshot log once and keeping all five results
     current: the current-station, availability and by-name views, the alert
     log and the turnover log. Each micro-batch is decoded once, persisted,
-    and fed to every step. Returns the current-station view."""
+    and fed to every step. A key's records are ordered by offset, a name's by
+    time, and lateness is judged within each log partition. Returns the
+    current-station view."""
     base, ck = _dirs(spark, "stream_fanout_app", out_dir)
     src = source if source is not None else read_table_stream(
         spark, table_path(data_dir, "station_log"), schemas.LOG, max_files_per_trigger)
@@ -235,7 +238,7 @@ def stream_fanout_app(spark: SparkSession, data_dir: str, out_dir: str | None =
         readings = log_readings(acc).persist()
         try:
             for kind, st in views.items():
-                upsert_view(readings, batch_id, st, kind)
+                upsert_view(readings, batch_id, st, kind, name_order=F.struct("event_time", "seq"))
             emit_alerts(readings, batch_id, base, alert_state, drop_seen=False)
             turnover_batch(readings, batch_id, base, turnover_state, drop_seen=False)
         finally:

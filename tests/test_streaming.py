@@ -21,6 +21,7 @@ from dockpulse.operators import views as vw
 from dockpulse.plans import feed as feed_jobs
 from dockpulse.plans import log as log_jobs
 from dockpulse.plans import snapshots as snap_jobs
+from dockpulse.sources.storage import latest_version
 from dockpulse.sources.tables import read_snapshots
 from dockpulse.streaming import jobs
 from snapshots_builder import snapshot_rows
@@ -191,18 +192,65 @@ def test_log_decode_stream_equals_batch(spark, data_root, tmp_path):
     got = jobs.stream_log_decode(spark, folder, out, max_files_per_trigger=1)
     want = log_jobs.log_decode(spark, f"{data_root}/sf0.001", str(tmp_path / "batch"))
     assert rows(got) == rows(want.select(*got.columns))
-    q_stream = ld.read_quarantine(spark, out + "/decoded/*/kind=quarantine")
-    q_batch = ld.read_quarantine(spark, str(tmp_path / "batch") + "/decoded/kind=quarantine")
+    q_stream = ld.read_quarantine(spark, out + "/decoded")
+    q_batch = ld.read_quarantine(spark, str(tmp_path / "batch") + "/decoded")
     assert q_batch.count() > 0
     assert rows(q_stream) == rows(q_batch)
 
 
-def test_fanout_keeps_all_results(spark, data_root, tmp_path):
-    folder = str(tmp_path / "src")
+def _fanout_expected(accepted):
+    """All five results by a plain walk over the accepted records, in Python."""
+    by_offset = sorted((r for r in accepted if r["key"] is not None), key=lambda r: (r["partition"], r["offset"]))
+    current, newest, turnover, late = {}, {}, {}, 0
+    state = {}
+    for r in by_offset:
+        current[r["key"]] = (r["name"], r["dock_bikes"])
+        top = newest.get(r["partition"])
+        newest[r["partition"]] = r["event_time"] if top is None else max(top, r["event_time"])
+        if top is not None and r["event_time"] < top - dt.timedelta(hours=24):
+            late += 1
+            continue
+        hour = (r["key"], r["event_time"].replace(minute=0, second=0, microsecond=0))
+        last, net = state.get(hour, (-1, 0))
+        net += abs(r["dock_bikes"] - last) if last != -1 else 0
+        state[hour] = (r["dock_bikes"], net)
+        turnover[r["partition"] << 40 | r["offset"]] = net
+    names = {}
+    for r in sorted(accepted, key=lambda r: (r["event_time"], r["partition"], r["offset"])):
+        names[r["name"]] = r["key"]
+    low = sum(r["total_bases"] > 0 and r["dock_bikes"] * 100.0 / r["total_bases"] < 10
+              or r["total_bases"] == 0 and r["dock_bikes"] < 0 for r in by_offset)
+    return current, names, turnover, late, low
+
+
+@pytest.mark.parametrize("cuts", [1, 3])
+def test_fanout_equals_a_walk_over_the_log(spark, data_root, tmp_path, cuts):
+    folder, out = str(tmp_path / "src"), str(tmp_path / "out")
     t = pq.read_table(f"{data_root}/sf0.001/station_log.parquet")
-    land(t, folder, "station_log", [t.num_rows // 2])
-    out = str(tmp_path / "out")
+    t = t.take(pc.sort_indices(t, [("partition", "ascending"), ("offset", "ascending")]))
+    # Records of a partition arrive in order; the partitions arrive unevenly.
+    land(t, folder, "station_log", [t.num_rows * i // cuts for i in range(1, cuts)])
     view = jobs.stream_fanout_app(spark, folder, out, max_files_per_trigger=1)
-    assert view.count() == view.select("key").distinct().count() > 0
-    for part in ("alerts", "alert_log", "turnover", "turnover_log", "decoded"):
-        assert spark.read.parquet(f"{out}/{part}").count() > 0
+    view = jobs.stream_fanout_app(spark, folder, out, max_files_per_trigger=1)  # restarted without new files
+    accepted = log_jobs.log_decode(spark, f"{data_root}/sf0.001", str(tmp_path / "batch")).collect()
+    current, names, turnover, late, low = _fanout_expected(accepted)
+    assert {r["key"]: (r["name"], r["dock_bikes"]) for r in view.collect()} == current
+    by_name = spark.read.parquet(latest_version(spark, f"{out}/by_name"))
+    assert {r["name"]: r["key"] for r in by_name.collect()} == names
+    assert spark.read.parquet(latest_version(spark, f"{out}/availability")).count() == len(current)
+    assert {r["seq"]: r["net_change"] for r in spark.read.parquet(f"{out}/turnover").collect()} == turnover
+    assert spark.read.parquet(f"{out}/late").count() == late
+    assert spark.read.parquet(f"{out}/alerts").count() == spark.read.parquet(f"{out}/alert_log").count() == low
+
+
+def test_log_batches_without_accepted_or_rejected_records(spark, data_root, tmp_path):
+    t = pq.read_table(f"{data_root}/sf0.001/station_log.parquet")
+    blank = t.set_column(1, t.schema.field("value"), pa.nulls(t.num_rows, pa.binary()))
+    folder = str(tmp_path / "src")
+    land(pa.concat_tables([blank.slice(0, 20), t.slice(20, 30)]), folder, "station_log", [20])
+    got = jobs.stream_log_decode(spark, folder, str(tmp_path / "out"), max_files_per_trigger=1)
+    want = log_jobs.log_decode(spark, folder, str(tmp_path / "batch"))
+    assert 0 < got.count() == want.count() <= 30
+    for name, part in (("rejected", blank.slice(0, 5)), ("empty", t.slice(0, 0))):
+        land(part, str(tmp_path / name), "station_log", [])
+        assert log_jobs.log_decode(spark, str(tmp_path / name), str(tmp_path / name / "out")).count() == 0
