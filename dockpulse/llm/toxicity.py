@@ -74,7 +74,7 @@ def fit_machine(labels: np.ndarray, rows: np.ndarray, buckets: np.ndarray, epoch
     """Fit by Adam on texts given as distinct (row, bucket) pairs."""
     rng = np.random.default_rng(7)
     chosen = _telling_terms(labels, rows, buckets, TERMS) if len(labels) else np.zeros(0, np.int64)
-    slot = np.full(1 << _BITS, -1)
+    slot = np.full(1 << _BITS, -1, np.int32)
     slot[chosen] = np.arange(len(chosen))
     x = np.zeros((len(labels), len(chosen)), np.uint8)
     used = slot[buckets] >= 0
@@ -112,8 +112,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         return fit_machine(np.zeros(0), np.zeros(0, np.int64), np.zeros(0, np.int64))
     lists = table.column("terms").combine_chunks()
     lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-    rows = np.repeat(np.arange(len(table)), lists.value_lengths().to_numpy(zero_copy_only=False))
-    return fit_machine(table.column("label").to_numpy().astype(np.float64), rows, lists.flatten().to_numpy().astype(np.int64))
+    rows = np.repeat(np.arange(len(table), dtype=np.int32), lists.value_lengths().to_numpy(zero_copy_only=False))
+    return fit_machine(table.column("label").to_numpy().astype(np.float64), rows, lists.flatten().to_numpy())
 
 
 def toxicity_scores(docs: DataFrame, model: FactorizationMachine, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
