@@ -45,6 +45,7 @@ JOBS = {
     "station_attribute_history": snapshots.station_attribute_history,
     "out_of_order_readings": snapshots.out_of_order_readings,
     "late_readings": snapshots.late_readings,
+    "arrival_delay_profile": snapshots.arrival_delay_profile,
     "stale_stations": snapshots.stale_stations,
     "key_id_mismatches": snapshots.key_id_mismatches,
     "shared_names": snapshots.shared_names,
@@ -88,7 +89,7 @@ JOBS = {
     "lookup_misses": requests.lookup_misses,
 }
 
-TABLES = ["station_snapshots", "station_log", "feed_polls", "station_edits", "station_lookups"]
+TABLES = ["station_snapshots", "station_log", "feed_polls", "station_edits", "station_lookups", "reading_arrivals"]
 
 
 def reference_sql(name: str) -> str | None:

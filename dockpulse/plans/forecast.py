@@ -54,17 +54,20 @@ def hourly_features(snap: DataFrame, threshold: float = 10.0) -> DataFrame:
 
 def low_stock_forecast(spark: SparkSession, data_dir: str, train_share: float = 0.7) -> DataFrame:
     """Per key and hour: probability of an alert in the next hour, the
-    prediction, the actual outcome and whether the row was held out."""
+    prediction, the actual outcome (NULL in the newest hour, whose next hour is
+    unknown) and whether the row was held out."""
     h = hourly_features(read_snapshots(spark, data_dir)).persist()
     bounds = h.agg(F.min("_h").alias("lo"), F.max("_h").alias("hi")).first()
     cut = bounds["lo"] + int((bounds["hi"] - bounds["lo"]) * train_share)
     h = h.withColumn("held_out", F.col("_h") > F.lit(cut))
+    # What follows the newest hour is not known yet.
+    h = h.withColumn("label", F.when(F.col("_h") < F.lit(bounds["hi"]), F.col("label")))
     enc = OneHotEncoder(inputCols=["hour", "dow"], outputCols=["hour_vec", "dow_vec"],
                         handleInvalid="keep")
     assemble = VectorAssembler(inputCols=FEATURES + ["hour_vec", "dow_vec"], outputCol="raw")
     scale = StandardScaler(inputCol="raw", outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[enc, assemble, scale, lr]).fit(h.where(~F.col("held_out")))
+    model = Pipeline(stages=[enc, assemble, scale, lr]).fit(h.where(~F.col("held_out") & F.col("label").isNotNull()))
     scored = model.transform(h)
     return scored.select(
         "key", "window_start",

@@ -19,8 +19,8 @@ from dockpulse.operators.graph import identity_groups
 from dockpulse.operators.readings import readings
 from dockpulse.plans.common import publish, scan_width
 from dockpulse.schemas import VIEW_COLUMNS
-from dockpulse.sources.storage import latest_version, work_dir, write_version
-from dockpulse.sources.tables import read_snapshots
+from dockpulse.sources.storage import append_once, latest_version, work_dir, write_version
+from dockpulse.sources.tables import read_arrivals, read_snapshots
 
 
 def _snap(spark, data_dir):
@@ -99,7 +99,8 @@ def snapshot_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     cols = ["seq"] + [c for c in VIEW_COLUMNS if c != "seq"]
     path = out_dir or work_dir(spark, "snapshot_history")
     table = readings(snap, cols).select(*cols).withColumn("day", utc_day())
-    table.write.mode("overwrite").partitionBy("day").parquet(path)
+    # One task writes a day; adaptive execution splits the days that are too large for one.
+    table.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
     by_day = StructType(schemas.SNAPSHOTS.fields + [StructField("day", DateType())])
     return spark.read.schema(by_day).parquet(path).select(*cols)
 
@@ -122,18 +123,15 @@ def low_capacity_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     alerts = al.low_capacity_alerts(_snap(spark, data_dir))
     path = out_dir or work_dir(spark, "alerts")
     alerts.write.mode("overwrite").parquet(path + "/alerts")
-    al.alert_records(spark.read.parquet(path + "/alerts")).write.mode("append").parquet(
-        path + "/alert_log")
+    append_once(al.alert_records(spark.read.parquet(path + "/alerts")), path + "/alert_log")
     return spark.read.parquet(path + "/alerts")
 
 
 def alert_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Low-capacity alerts encoded as log records (4-byte key, compact JSON
-    value with mixed-case wire names), appended to the alert folder."""
+    value with mixed-case wire names), appended to the alert folder once each."""
     recs = al.alert_records(al.low_capacity_alerts(_snap(spark, data_dir)))
-    path = out_dir or work_dir(spark, "alert_log")
-    recs.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return append_once(recs, out_dir or work_dir(spark, "alert_log"))
 
 
 def alert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,8 +194,8 @@ def running_turnover(spark: SparkSession, data_dir: str, rows_per_chunk=None,
     tu.running_turnover(snap, _width(snap, rows_per_chunk)).write.mode("overwrite").parquet(
         path + "/running")
     run = spark.read.parquet(path + "/running")
-    run.select(int_to_be4("key").alias("key"), double_to_be8("turnover_pct").alias("value")) \
-        .write.mode("append").parquet(path + "/turnover_log")
+    append_once(run.select("seq", int_to_be4("key").alias("key"), double_to_be8("turnover_pct").alias("value")),
+                path + "/turnover_log")
     return run
 
 
@@ -211,14 +209,12 @@ def turnover_by_key(spark: SparkSession, data_dir: str, rows_per_chunk=None) ->
 def turnover_sink(spark: SparkSession, data_dir: str, rows_per_chunk=None,
                   out_dir: str | None = None) -> DataFrame:
     """Running turnover encoded as log records (4-byte key, 8-byte big-endian double), appended
-    to the turnover folder."""
+    to the turnover folder once each."""
     snap = _snap(spark, data_dir)
     run = tu.running_turnover(snap, _width(snap, rows_per_chunk))
     recs = run.select("seq", int_to_be4("key").alias("key"),
                       double_to_be8("turnover_pct").alias("value"))
-    path = out_dir or work_dir(spark, "turnover_log")
-    recs.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return append_once(recs, out_dir or work_dir(spark, "turnover_log"))
 
 
 def network_hourly_turnover(spark: SparkSession, data_dir: str, rows_per_chunk=None) -> DataFrame:
@@ -281,6 +277,19 @@ def late_readings(spark: SparkSession, data_dir: str, rows_per_chunk=None) -> Da
     return hi.late_readings(snap, width=_width(snap, rows_per_chunk))
 
 
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station key and UTC day: how long readings took to arrive, in seconds (least, median,
+    99th percentile, most), to size the lateness allowance. A reading that landed again counts
+    with its first arrival."""
+    taken = readings(_snap(spark, data_dir), ["seq", "key", "event_time"], keyed=True)
+    arrived = read_arrivals(spark, data_dir).groupBy("seq").agg(F.min("arrived_at").alias("arrived_at"))
+    delay = (F.unix_micros("arrived_at") - F.unix_micros("event_time")) / 1e6
+    rows = taken.join(arrived, "seq").select("key", utc_day().alias("day"), delay.alias("delay"))
+    rank = lambda p: F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY delay)").alias(f"p{p[2:]}_delay")
+    return rows.groupBy("key", "day").agg(
+        F.count(F.lit(1)).alias("readings"), F.min("delay").alias("min_delay"), rank("0.50"), rank("0.99"), F.max("delay").alias("max_delay"))
+
+
 def stale_stations(spark: SparkSession, data_dir: str, gap_seconds: int = 3600) -> DataFrame:
     """Station keys that stopped reporting: newest reading more than `gap_seconds` older than
     the newest of all."""

@@ -91,6 +91,9 @@ LOOKUPS = StructType(
     ]
 )
 
+# When each reading was written to the snapshot history.
+ARRIVALS = StructType([StructField("seq", LongType(), True), StructField("arrived_at", TimestampType(), True)])
+
 # Columns of the current-station view (and of the snapshot history).
 VIEW_COLUMNS = ["key", "seq", "event_time"] + STATION_COLUMNS
 

@@ -13,7 +13,6 @@ from dockpulse.sources.storage import (
     latest_version,
     work_dir,
     write_log_records,
-    write_table,
     write_version,
 )
 
@@ -27,6 +26,5 @@ __all__ = [
     "table_path",
     "work_dir",
     "write_log_records",
-    "write_table",
     "write_version",
 ]

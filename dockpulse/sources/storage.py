@@ -55,13 +55,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> str:
-    """Write df as Parquet at path (a folder this job owns)."""
-    w = df.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return path
+def append_once(records: DataFrame, path: str, key: str = "seq") -> DataFrame:
+    """Append the records whose key the folder does not hold yet, so that running
+    a job again adds nothing; returns all records of the folder."""
+    spark = records.sparkSession
+    if _exists(spark, f"{path}/_SUCCESS"):
+        records = records.join(spark.read.schema(records.schema).parquet(path).select(key), key, "left_anti").select(*records.columns)
+    records.write.mode("append").parquet(path)
+    return spark.read.schema(records.schema).parquet(path)
 
 
 def write_version(df: DataFrame, table_dir: str, version: int) -> str:

@@ -37,5 +37,10 @@ def read_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "station_edits", schemas.EDITS)
 
 
+def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """reading_arrivals: when each reading of station_snapshots was written to the history."""
+    return _read(spark, data_dir, "reading_arrivals", schemas.ARRIVALS)
+
+
 def read_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "station_lookups", schemas.LOOKUPS)

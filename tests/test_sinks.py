@@ -50,3 +50,25 @@ def test_stream_alert_metrics_count_what_is_emitted(spark, data_root, tmp_path):
     emitted = jobs.low_capacity_alerts(spark, folder).count()
     assert sum(r["alerts"] for r in m) == emitted
     assert all(r["low_readings"] >= r["alerts"] for r in m)
+
+
+def test_sinks_hold_each_record_once_after_a_rerun(spark, data_root, tmp_path):
+    for job in (jobs.alert_sink, jobs.turnover_sink):
+        out = str(tmp_path / job.__name__)
+        first = job(spark, f"{data_root}/sf0.001", out_dir=out).count()
+        again = job(spark, f"{data_root}/sf0.001", out_dir=out)
+        assert again.count() == again.select("seq").distinct().count() == first > 0
+
+
+def test_history_has_few_files_a_day(spark, data_root, tmp_path):
+    jobs.snapshot_dedup(spark, f"{data_root}/sf0.001", str(tmp_path / "history"))
+    for day in (tmp_path / "history").glob("day=*"):
+        assert len(list(day.glob("part-*"))) == 1
+
+
+def test_newest_hour_has_no_known_outcome(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from dockpulse.plans.forecast import low_stock_forecast
+    hours = low_stock_forecast(spark, f"{data_root}/sf0.001").groupBy("window_start").agg(F.count("actual").alias("known")).orderBy("window_start").collect()
+    assert [h["known"] > 0 for h in hours] == [True] * (len(hours) - 1) + [False]
