@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from dockpulse.functions.codecs import be4_to_int
+from dockpulse.functions.metrics import availability_pct
+from dockpulse.operators.alerts import LOW_THRESHOLD
 from dockpulse.operators.rowwise import json_object, materialize, spread
+from dockpulse.operators.turnover import movement_so_far
+from dockpulse.operators.views import latest_by
 from dockpulse.schemas import INT_FIELDS, SNAPSHOTS, STATION_COLUMNS, TEXT_FIELDS
 
 REASONS = ["bad_key", "null_value", "empty", "malformed", "unknown_field", "missing_field",
@@ -190,3 +194,21 @@ def log_current_stations(acc: DataFrame) -> DataFrame:
     )
     best = F.when(F.col("_one"), F.col("_by_offset")).otherwise(F.col("_by_time"))
     return g.select("key", *[best[c].alias(c) for c in cols])
+
+
+def rebuilt_results(acc: DataFrame, width: int | None = None, threshold: float = LOW_THRESHOLD) -> dict[str, DataFrame]:
+    """The published results over the whole log, by name: the current
+    stations, their availability, the latest record per name, every low-capacity
+    alert and the turnover after every record. Each row has the log record behind
+    it (partition, offset, key, name) and a value where the result has one."""
+    current, keyed = log_current_stations(acc), acc.where(F.col("key").isNotNull())
+    latest = latest_by(acc, "name", F.struct("event_time", "partition", "offset"), ["partition", "offset", "key"])
+    record = lambda rows, value: rows.select("partition", "offset", "key", "name", value.cast("double").alias("value"))
+    return {
+        "stations": record(current, F.lit(None)),
+        "availability": record(current, availability_pct()),
+        "by_name": record(latest, F.lit(None)),
+        "alerts": record(keyed.where(availability_pct() < threshold), availability_pct()),
+        "turnover": record(movement_so_far(keyed.select("partition", "offset", "key", "name", "event_time", "dock_bikes", "total_bases"),
+                                           ["partition", "offset"], width), F.col("turnover_pct")),
+    }

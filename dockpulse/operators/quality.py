@@ -70,7 +70,7 @@ def edit_validation(edits: DataFrame, snap: DataFrame,
 
 def edit_append(edits: DataFrame, snap: DataFrame, width: int | None = None) -> tuple[DataFrame,
                                                                                    DataFrame]:
-    """(rows to append, invalid edits).
+    """(rows to append with their edit_id, invalid edits).
 
     Valid edits (station and all 13 fields present) are numbered 1, 2, ... by
     (submitted_at, edit_id) and get seq = M + rank, M being the greatest seq
@@ -92,8 +92,8 @@ def edit_append(edits: DataFrame, snap: DataFrame, width: int | None = None) ->
     out = ranked.select((F.lit(int(top)).cast("bigint") + F.col("_rank")).alias("seq"),
                       F.col("station.id").alias("key"),
                       F.col("submitted_at").alias("event_time"),
-                      *[F.col(f"station.{c}").alias(c) for c in STATION_COLUMNS])
+                      *[F.col(f"station.{c}").alias(c) for c in STATION_COLUMNS], "edit_id")
     invalid = e.where(~valid_cond).select(
         "edit_id", F.when(F.col("station").isNull(), "null_station")
         .otherwise("null_field").alias("reason"))
-    return out.select("seq", *[c for c in VIEW_COLUMNS if c != "seq"]), invalid
+    return out.select("seq", *[c for c in VIEW_COLUMNS if c != "seq"], "edit_id"), invalid

@@ -28,22 +28,27 @@ from pyspark.sql import functions as F
 # window task holds.
 DEFAULT_ROWS_PER_CHUNK = 4_000_000
 
+# Parts of equal row counts in which the density of order values is measured.
+_SLICES = 100
+
 _LAG_ORDER = "_dp_lag_order"
 
 
 def chunk_width(df: DataFrame, order: str = "seq",
                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> int | None:
-    """Width of order-value ranges that hold about rows_per_chunk rows.
+    """Width of order-value ranges that hold about rows_per_chunk rows where the
+    values lie closest together, so neither a burst nor an outlying value makes
+    a chunk too large. Ranges without rows cost nothing.
 
-    Runs one small aggregate job (min, max, count of one column). Returns None
-    when the whole table fits in one chunk.
+    Reads one column. Returns None when the whole table fits in one chunk.
     """
-    r = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
-               F.count(order).alias("n")).first()
-    if r is None or r["n"] is None or r["n"] <= rows_per_chunk:
+    n = df.agg(F.count(order)).first()[0]
+    if n <= rows_per_chunk:
         return None
-    span = int(r["hi"]) - int(r["lo"]) + 1
-    return max(1, span * rows_per_chunk // int(r["n"]))
+    parts = min(_SLICES, -(-n // rows_per_chunk))
+    edges = df.agg(F.percentile_approx(order, [i / parts for i in range(parts + 1)], 100 * _SLICES)).first()[0]
+    narrowest = min(b - a for a, b in zip(edges, edges[1:]))
+    return max(1, int(narrowest * rows_per_chunk * parts // n))
 
 
 def _as_list(x) -> list:

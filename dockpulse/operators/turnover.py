@@ -139,3 +139,29 @@ def turnover_outliers(hourly: DataFrame, min_hours: int = 24, z_min: float = 3.0
     s = s.withColumn("z", (F.col("turnover_pct") - F.col("mean")) / F.col("stddev"))
     return s.where(F.col("z") > z_min).select("key", "window_start", "turnover_pct", "mean",
                                                "stddev", "z")
+
+
+def turnover_reconciliation(snap: DataFrame, late: DataFrame, width: int | None = None) -> DataFrame:
+    """Station-hours with late readings: turnover over all readings against
+    turnover without the late ones (NULL when all were late).
+
+    late has the late readings (key, seq, event_time). They are few, and only
+    their station-hours are computed again.
+    """
+    late = late.select("key", "seq", window_start().alias("window_start"))
+    counts = late.groupBy(*_GROUP).agg(F.count(F.lit(1)).alias("late"))
+    rows = snap.select("seq", "key", "event_time", "dock_bikes", "total_bases").withColumn("window_start", window_start())
+    rows = rows.join(counts.select(*_GROUP), _GROUP, "left_semi").drop("window_start")
+    full = hourly_movement(rows, width).withColumn("full_turnover_pct", turnover_pct())
+    streamed = hourly_turnover(rows.join(late.select("key", "seq"), ["key", "seq"], "left_anti"), width)
+    streamed = streamed.select(*_GROUP, F.col("net_change").alias("stream_net_change"), F.col("turnover_pct").alias("stream_turnover_pct"))
+    return full.join(counts, _GROUP).join(streamed, _GROUP, "left").select(
+        *_GROUP, "readings", "late", F.col("net_change").alias("full_net_change"), "full_turnover_pct",
+        "stream_net_change", "stream_turnover_pct",
+        (~F.col("full_turnover_pct").eqNullSafe(F.col("stream_turnover_pct"))).alias("differs"))
+
+
+def movement_so_far(rows: DataFrame, order, width: int | None = None) -> DataFrame:
+    """Keyed readings with all their columns and the turnover after each."""
+    d = with_running(deltas(rows, order, width, dedup=False), _GROUP, order, {"net_change": ("sum", F.col("delta"))}, width=width)
+    return d.withColumn("turnover_pct", turnover_pct("net_change", "total_bases"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from dockpulse.functions.metrics import availability_pct
+from dockpulse.operators.sequence import DEFAULT_ROWS_PER_CHUNK, chunk_width, with_running
 from dockpulse.schemas import STATION_COLUMNS, VIEW_COLUMNS
 
 
@@ -101,6 +102,17 @@ def lookup_by_name(lookups: DataFrame, name_view: DataFrame) -> DataFrame:
                                     for c in STATION_COLUMNS])
 
 
+def answer_lookups(lookups: DataFrame, view: DataFrame, name_view: DataFrame) -> DataFrame:
+    """Answer every lookup: by id if it gives one, else by name; a lookup with
+    neither finds nothing."""
+    by_id = lookup_by_id(lookups, view).withColumns({"asked_by": F.lit("id"), "key": F.when(F.col("found"), F.col("station_id"))})
+    by_name = lookup_by_name(lookups, name_view).withColumn("asked_by", F.lit("name"))
+    neither = _distinct_lookups(lookups).where("station_id is null and station_name is null").select(
+        "lookup_id", F.lit("none").alias("asked_by"), F.lit(False).alias("found"))
+    cols = ["lookup_id", "asked_by", "found", "key", "seq", *STATION_COLUMNS]
+    return by_id.select(cols).unionByName(by_name.select(cols)).unionByName(neither, allowMissingColumns=True)
+
+
 @F.pandas_udf(StringType())
 def loose_name(s: pd.Series) -> pd.Series:
     """Name folded for near-miss matching: Unicode NFC, trimmed, case-folded."""
@@ -130,3 +142,30 @@ def lookup_misses(lookups: DataFrame, view: DataFrame, name_view: DataFrame) ->
     unknown = name_miss.join(loose, name_miss["_lq"] == loose["_ln"], "left_anti").select(
         "lookup_id", "station_id", "station_name", F.lit("unknown_name").alias("reason"))
     return id_miss.unionByName(empty).unionByName(near).unionByName(unknown)
+
+
+def lookup_freshness(lookups: DataFrame, snap: DataFrame, arrivals: DataFrame,
+                     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """How old the reading behind each lookup's answer was when it was asked.
+
+    The answer is the greatest seq that had arrived by then. Arrivals and
+    lookups are laid on one time line per station or name, cut into ranges of
+    time, and the newest reading so far is carried along it.
+    """
+    arrived = arrivals.groupBy("seq").agg(F.min("arrived_at").alias("arrived_at"))
+    taken = snap.select("seq", "key", "name", "event_time").join(arrived, "seq")
+    by_id, by_name = F.struct("key", F.lit(None).cast("string").alias("name")), F.struct(F.lit(None).cast("int").alias("key"), "name")
+    reading = taken.select(
+        F.explode(F.array(by_id, by_name)).alias("asked"), F.unix_micros("arrived_at").alias("t"), F.lit(0).alias("is_lookup"),
+        F.lit(None).cast("bigint").alias("lookup_id"), F.lit(None).cast("timestamp").alias("asked_at"),
+        F.struct("seq", "event_time").alias("reading"))
+    by_name_only = F.when(F.col("station_id").isNull(), F.col("station_name")).alias("name")
+    asked = _distinct_lookups(lookups).where("station_id is not null or station_name is not null").select(
+        F.struct(F.col("station_id").alias("key"), by_name_only).alias("asked"), F.unix_micros("asked_at").alias("t"),
+        F.lit(1).alias("is_lookup"), "lookup_id", "asked_at", F.lit(None).cast("struct<seq:bigint,event_time:timestamp>").alias("reading"))
+    line = reading.where("asked.key is not null or asked.name is not null").unionByName(asked)
+    line = line.select(F.to_json("asked").alias("asked"), "t", "is_lookup", "lookup_id", "asked_at", "reading")
+    width = chunk_width(arrivals.select(F.unix_micros("arrived_at").alias("t")), "t", rows_per_chunk)
+    line = with_running(line, ["asked"], ["t", "is_lookup"], {"answer": ("max", F.col("reading"))}, width=width, chunk_col="t")
+    age = (F.unix_micros("asked_at") - F.unix_micros("answer.event_time")) / 1e6
+    return line.where("is_lookup = 1").select("lookup_id", "asked_at", "answer.seq", "answer.event_time", age.alias("age_seconds"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from importlib import resources
 
 from dockpulse.plans import feed, log, requests, snapshots
+from dockpulse.plans.serving import serve_requests
 
 JOBS = {
     # snapshot history
@@ -46,6 +47,10 @@ JOBS = {
     "out_of_order_readings": snapshots.out_of_order_readings,
     "late_readings": snapshots.late_readings,
     "arrival_delay_profile": snapshots.arrival_delay_profile,
+    "turnover_reconciliation": snapshots.turnover_reconciliation,
+    "network_bike_stock": snapshots.network_bike_stock,
+    "service_level_report": snapshots.service_level_report,
+    "low_station_alternatives": snapshots.low_station_alternatives,
     "stale_stations": snapshots.stale_stations,
     "key_id_mismatches": snapshots.key_id_mismatches,
     "shared_names": snapshots.shared_names,
@@ -70,6 +75,7 @@ JOBS = {
     "log_redeliveries": log.log_redeliveries,
     "log_current_stations": log.log_current_stations,
     "log_hourly_turnover": log.log_hourly_turnover,
+    "rebuild_results": log.rebuild_results,
     # feed
     "feed_unwrap": feed.feed_unwrap,
     "feed_explode": feed.feed_explode,
@@ -87,6 +93,8 @@ JOBS = {
     "lookup_by_id": requests.lookup_by_id,
     "lookup_by_name": requests.lookup_by_name,
     "lookup_misses": requests.lookup_misses,
+    "lookup_freshness": requests.lookup_freshness,
+    "serve_requests": serve_requests,
 }
 
 TABLES = ["station_snapshots", "station_log", "feed_polls", "station_edits", "station_lookups", "reading_arrivals"]
@@ -108,6 +116,7 @@ STREAM_JOBS = [
     "stream_feed_ingest",
     "stream_log_decode",
     "stream_fanout_app",
+    "stream_station_silences",
 ]
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockpulse.operators import logdecode as ld
 from dockpulse.operators import turnover as tu
@@ -76,3 +79,16 @@ def log_hourly_turnover(spark: SparkSession, data_dir: str, out_dir: str | None
     width = (scan_width(rows, "offset") if rows_per_chunk is None
              else scan_width(rows, "offset", rows_per_chunk))
     return tu.hourly_turnover(rows, width=width, order=["partition", "offset"], dedup=False)
+
+
+def rebuild_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the published results (station, availability and by-name views, alerts, turnover)
+    from the raw log, one table each, with rejected records in quarantine. Returns every entry
+    with the log record behind it."""
+    base = out_dir or work_dir(spark, "rebuild_results")
+    rows = ld.read_accepted(spark, _decode_and_split(spark, data_dir, base))
+    tables = []
+    for name, result in ld.rebuilt_results(rows, scan_width(rows, "offset")).items():
+        result.write.mode("overwrite").parquet(f"{base}/{name}")
+        tables.append(spark.read.parquet(f"{base}/{name}").select(F.lit(name).alias("result"), "*"))
+    return reduce(DataFrame.unionByName, tables)

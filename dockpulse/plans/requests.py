@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.operators import quality as qu
 from dockpulse.operators import views as vw
-from dockpulse.plans.common import write_side
-from dockpulse.sources.storage import work_dir
-from dockpulse.sources.tables import read_edits, read_lookups, read_snapshots
+from dockpulse.operators.sequence import DEFAULT_ROWS_PER_CHUNK
+from dockpulse.plans.serving import append_edits, landed_views, store_dir
+from dockpulse.sources.tables import read_arrivals, read_edits, read_lookups, read_snapshots
 
 
 def edit_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,14 +18,10 @@ def edit_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append valid edits after everything in the history. The rows are
-    acknowledged (returned) only once the append has been written; invalid
+    """Append valid edits after everything in the history, once each. The rows
+    are acknowledged (returned) only once the append has been written; invalid
     edits go to a rejects table."""
-    base = out_dir or work_dir(spark, "edit_append")
-    rows, invalid = qu.edit_append(read_edits(spark, data_dir), read_snapshots(spark, data_dir))
-    rows.write.mode("append").parquet(base + "/history_appends")
-    write_side(spark, "edit_rejects", invalid, base + "/edit_rejects")
-    return spark.read.parquet(base + "/history_appends")
+    return append_edits(spark, data_dir, out_dir or store_dir(spark, data_dir)).drop("edit_id")
 
 
 def edits_current_view(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,29 +32,24 @@ def edits_current_view(spark: SparkSession, data_dir: str, out_dir: str | None =
     return vw.current_stations(union)
 
 
-def _views(spark, data_dir):
-    snap = read_snapshots(spark, data_dir)
-    return vw.current_stations(snap), vw.stations_by_name(snap)
+def lookup_freshness(spark: SparkSession, data_dir: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """How old the reading behind each lookup's answer was when it was asked."""
+    return vw.lookup_freshness(read_lookups(spark, data_dir), read_snapshots(spark, data_dir), read_arrivals(spark, data_dir), rows_per_chunk)
 
 
 def lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to station lookups by id from the current-station view (found or not)."""
-    view, _ = _views(spark, data_dir)
-    return vw.lookup_by_id(read_lookups(spark, data_dir), view)
+    return vw.lookup_by_id(read_lookups(spark, data_dir), landed_views(spark, data_dir)["current"])
 
 
 def lookup_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to name-only station lookups from the by-name view, by exact name (found or
     not)."""
-    _, names = _views(spark, data_dir)
-    return vw.lookup_by_name(read_lookups(spark, data_dir), names)
+    return vw.lookup_by_name(read_lookups(spark, data_dir), landed_views(spark, data_dir)["by_name"])
 
 
 def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookups that find nothing, with the reason, including names that miss only through case,
     spacing or Unicode form."""
-    view, names = _views(spark, data_dir)
-    return vw.lookup_misses(read_lookups(spark, data_dir), view, names)
-
-
-
+    views = landed_views(spark, data_dir)
+    return vw.lookup_misses(read_lookups(spark, data_dir), views["current"], views["by_name"])

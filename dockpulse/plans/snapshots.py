@@ -11,12 +11,15 @@ from dockpulse.functions.codecs import double_to_be8, int_to_be4, station_json
 from dockpulse.functions.metrics import utc_day
 from dockpulse.operators import alerts as al
 from dockpulse.operators import history as hi
+from dockpulse.operators import levels as lv
 from dockpulse.operators import quality as qu
 from dockpulse.operators import stats as st
 from dockpulse.operators import turnover as tu
 from dockpulse.operators import views as vw
 from dockpulse.operators.graph import identity_groups
+from dockpulse.operators.nearby import low_station_alternatives as low_alternatives
 from dockpulse.operators.readings import readings
+from dockpulse.operators.sequence import DEFAULT_ROWS_PER_CHUNK
 from dockpulse.plans.common import publish, scan_width
 from dockpulse.schemas import VIEW_COLUMNS
 from dockpulse.sources.storage import append_once, latest_version, work_dir, write_version
@@ -233,6 +236,35 @@ def turnover_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return tu.turnover_outliers(hourly_turnover(spark, data_dir))
 
 
+def turnover_reconciliation(spark: SparkSession, data_dir: str, rows_per_chunk=None, out_dir: str | None = None) -> DataFrame:
+    """Station-hours that hold late readings: streamed turnover, which leaves them out, against
+    the full result. The late readings and their total number are written as tables too."""
+    snap, path = _snap(spark, data_dir), out_dir or work_dir(spark, "turnover_reconciliation")
+    width = _width(snap, rows_per_chunk)
+    hi.late_readings(snap, width=width).write.mode("overwrite").parquet(path + "/late_readings")
+    late = spark.read.parquet(path + "/late_readings")
+    late.agg(F.count(F.lit(1)).alias("late")).write.mode("overwrite").parquet(path + "/late_total")
+    return tu.turnover_reconciliation(snap, late, width)
+
+
+# --- levels over time ---------------------------------------------------------------
+
+def network_bike_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes docked across the network at every full UTC hour, each station counting with its
+    last known level."""
+    return lv.network_bike_stock(_snap(spark, data_dir))
+
+
+def service_level_report(spark: SparkSession, data_dir: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Per station key and UTC day, how long the station stood empty, full or closed."""
+    return lv.service_level_report(_snap(spark, data_dir), rows_per_chunk)
+
+
+def low_station_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every station now below 10 % availability, the three nearest that still have bikes."""
+    return low_alternatives(vw.current_stations(_snap(spark, data_dir)))
+
+
 # --- history and identity ------------------------------------------------------------
 
 def capacity_changes(spark: SparkSession, data_dir: str, rows_per_chunk=None) -> DataFrame:

@@ -55,6 +55,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def data_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """(path, time of change, bytes) of every data file of a table; folder may
+    also be a single file."""
+    fs, p = _hadoop_fs(spark, folder)
+    found, listing = [], fs.listFiles(p, True)
+    while listing.hasNext():
+        f = listing.next()
+        if f.getPath().getName()[0] not in "_.":
+            found.append((f.getPath().toString(), f.getModificationTime(), f.getLen()))
+    return found
+
+
+def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The records appended to a folder so far; none if nothing was."""
+    if _exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def append_once(records: DataFrame, path: str, key: str = "seq") -> DataFrame:
     """Append the records whose key the folder does not hold yet, so that running
     a job again adds nothing; returns all records of the folder."""

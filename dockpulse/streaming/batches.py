@@ -153,6 +153,19 @@ def emit_alerts(batch: DataFrame, batch_id: int, out_dir: str, state: VersionedS
     state.commit(spark, batch_id, spark.createDataFrame([(best,)], _PROGRESS))
 
 
+ALERT_METRICS = "batch_id INT, low_readings BIGINT, min_availability DOUBLE, alerts BIGINT, stations BIGINT"
+
+
+def report_alerts(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Write one row on the batch's low readings and the alerts emitted for them."""
+    low = batch.where(F.col("key").isNotNull()).select(availability_pct().alias("pct")).where(F.col("pct") < al.LOW_THRESHOLD)
+    seen, lowest = low.agg(F.count(F.lit(1)), F.min("pct")).first()
+    batch.sparkSession.read.parquet(_partition(f"{out_dir}/alerts", batch_id)).agg(
+        F.lit(seen).cast("bigint").alias("low_readings"), F.lit(lowest).cast("double").alias("min_availability"),
+        F.count(F.lit(1)).alias("alerts"), F.countDistinct("key").alias("stations")).write.mode(
+        "overwrite").parquet(_partition(f"{out_dir}/metrics", batch_id))
+
+
 # --- turnover -----------------------------------------------------------------
 
 _WINDOWS = StructType([
@@ -259,6 +272,35 @@ def turnover_batch(batch: DataFrame, batch_id: int, out_dir: str, state: Version
                 cached.unpersist()
 
 
+# --- silences -----------------------------------------------------------------
+
+_LAST_REPORTS = StructType([StructField("key", IntegerType()), StructField("last_time", TimestampType())])
+
+
+def silence_batch(batch: DataFrame, batch_id: int, out_dir: str, state: VersionedState, gap_seconds: int) -> None:
+    """Write the silences that the batch's readings end: each reading more than
+    gap_seconds after the newest event time that its key had before. The state
+    keeps that time per key (`last`) and the silences that go on (`open`). Late
+    readings and copies are never newer, so they end nothing."""
+    spark = batch.sparkSession
+    if state.done(spark, batch_id):
+        return
+    prev = state.previous(spark, batch_id)
+    last = spark.read.parquet(prev + "/last") if prev else spark.createDataFrame([], _LAST_REPORTS)
+    rows = batch.where(F.col("key").isNotNull()).select("key", "seq", "event_time")
+    gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
+    seen = with_running(rows, ["key"], "seq", {"_before": ("max", F.col("event_time"))}, width=chunk_width(rows), inclusive=False)
+    ended = seen.join(last, "key", "left").withColumn("silent_from", F.greatest("_before", "last_time"))
+    ended.where(F.col("event_time") > F.col("silent_from") + gap).select(
+        "key", "silent_from", F.col("event_time").alias("silent_until")).write.mode("overwrite").parquet(
+        _partition(f"{out_dir}/silences", batch_id))
+
+    now = last.unionByName(rows.select("key", F.col("event_time").alias("last_time"))).groupBy("key").agg(F.max("last_time").alias("last_time"))
+    newest = now.agg(F.max("last_time").alias("newest"))
+    still = now.join(F.broadcast(newest), F.col("last_time") + gap < F.col("newest")).select("key", F.col("last_time").alias("silent_from"))
+    state.commit(spark, batch_id, {"last": now, "open": still})
+
+
 # --- feed and log -----------------------------------------------------------
 
 def ingest_feed_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:

@@ -18,16 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse import schemas
-from dockpulse.functions.metrics import availability_pct
-from dockpulse.operators import alerts as al
 from dockpulse.operators.logdecode import read_accepted
 from dockpulse.streaming.batches import (
+    ALERT_METRICS,
     NAME_COLUMNS,
     VersionedState,
     decode_log_batch,
     emit_alerts,
     ingest_feed_batch,
     log_readings,
+    report_alerts,
+    silence_batch,
     turnover_batch,
     upsert_view,
 )
@@ -121,43 +122,18 @@ def stream_low_capacity_alerts(spark: SparkSession, data_dir: str, out_dir: str
 
 def stream_alert_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          trigger=None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per micro-batch alert metrics, reported alongside the alert stream.
-
-    The stream of low readings is observed with DataFrame.observe (counted
-    as it flows, without changing it) and then written as alerts. Returns,
-    per batch: low readings observed, their lowest availability, and the
-    alerts emitted (redelivered copies removed) with distinct stations.
-    """
+    """Per micro-batch: low readings seen, their lowest availability, and the
+    alerts emitted (redelivered copies removed) with distinct stations. Each
+    batch's metrics are stored beside its alerts, so a restart keeps them."""
     base, ck = _dirs(spark, "stream_alert_metrics", out_dir)
     state = VersionedState(f"{base}/progress")
-    stream = _snapshot_stream(spark, data_dir, max_files_per_trigger)
-    low = stream.where(F.col("key").isNotNull()).withColumn("_pct", availability_pct()).where(
-        F.col("_pct") < F.lit(al.LOW_THRESHOLD))
-    observed = low.observe("alert_metrics", F.count(F.lit(1)).alias("low_readings"),
-                           F.min("_pct").alias("min_availability"))
 
     def step(batch, batch_id):
-        # Persisting runs the observed plan once, so each batch's metrics
-        # are collected once however many actions the step runs.
-        b = batch.persist()
-        try:
-            emit_alerts(b.drop("_pct"), batch_id, base, state)
-        finally:
-            b.unpersist()
-
-    q = _run(observed, step, ck, trigger)
-    rows = []
-    for p in q.recentProgress:
-        m = (p.observedMetrics or {}).get("alert_metrics")
-        if m is not None:
-            rows.append((int(p.batchId), int(m["low_readings"]), m["min_availability"]))
-    seen = spark.createDataFrame(rows, "batch_id INT, low_readings BIGINT, min_availability DOUBLE")
-    emitted = spark.read.parquet(f"{base}/alerts").groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("alerts"), F.countDistinct("key").alias("stations"))
-    return seen.join(emitted, "batch_id", "left").select(
-        "batch_id", "low_readings", "min_availability",
-        F.coalesce("alerts", F.lit(0)).cast("bigint").alias("alerts"),
-        F.coalesce("stations", F.lit(0)).cast("bigint").alias("stations"))
+        emit_alerts(batch, batch_id, base, state)
+        report_alerts(batch, batch_id, base)
+
+    _run(_snapshot_stream(spark, data_dir, max_files_per_trigger), step, ck, trigger)
+    return spark.read.schema(ALERT_METRICS).parquet(f"{base}/metrics")
 
 
 TURNOVER_COLUMNS = ["key", "seq", "window_start", "net_change", "total_capacity", "turnover_pct"]
@@ -247,3 +223,20 @@ def stream_fanout_app(spark: SparkSession, data_dir: str, out_dir: str | None =
     _run(src, step, ck, trigger)
     return spark.read.parquet(latest_version(spark, f"{base}/current")).select(
         *schemas.VIEW_COLUMNS)
+
+
+def stream_station_silences(spark: SparkSession, data_dir: str, out_dir: str | None = None, trigger=None,
+                            max_files_per_trigger: int | None = None, gap_seconds: int = 120) -> DataFrame:
+    """Silences of more than gap_seconds per station key: when each began and
+    ended (NULL while it lasts). Those still going on are published with every
+    micro-batch."""
+    base, ck = _dirs(spark, "stream_station_silences", out_dir)
+    state = VersionedState(f"{base}/reports")
+
+    def step(batch, batch_id):
+        silence_batch(batch, batch_id, base, state, gap_seconds)
+
+    _run(_snapshot_stream(spark, data_dir, max_files_per_trigger), step, ck, trigger)
+    ended = _read_partitions(spark, f"{base}/silences", ["key", "silent_from", "silent_until"])
+    still = spark.read.parquet(latest_version(spark, f"{base}/reports") + "/open")
+    return ended.unionByName(still.withColumn("silent_until", F.lit(None).cast("timestamp")))

@@ -254,3 +254,23 @@ def test_log_batches_without_accepted_or_rejected_records(spark, data_root, tmp_
     for name, part in (("rejected", blank.slice(0, 5)), ("empty", t.slice(0, 0))):
         land(part, str(tmp_path / name), "station_log", [])
         assert log_jobs.log_decode(spark, str(tmp_path / name), str(tmp_path / name / "out")).count() == 0
+
+
+def test_silences_do_not_depend_on_batches_or_restarts(spark, data_root, table, tmp_path):
+    folder, rest = staged(tmp_path, table, copy_split_cuts(table, 4), first=2)
+    out = str(tmp_path / "silences")
+    jobs.stream_station_silences(spark, folder, out, max_files_per_trigger=1)
+    rest()
+    got = jobs.stream_station_silences(spark, folder, out, max_files_per_trigger=1)
+    assert rows(got) == rows(jobs.stream_station_silences(spark, f"{data_root}/sf0.001"))
+
+
+def test_alert_metrics_keep_batches_from_before_a_restart(spark, table, tmp_path):
+    cuts = copy_split_cuts(table, 3)
+    folder, rest = staged(tmp_path, table, cuts, first=1)
+    out = str(tmp_path / "metrics")
+    jobs.stream_alert_metrics(spark, folder, out, max_files_per_trigger=1)
+    rest()
+    got = jobs.stream_alert_metrics(spark, folder, out, max_files_per_trigger=1)
+    assert sorted(r.batch_id for r in got.collect()) == list(range(len(cuts) + 1))
+    assert got.agg({"alerts": "sum"}).first()[0] == spark.read.parquet(out + "/alerts").count()
