@@ -165,10 +165,9 @@ def log_partition_summary(decoded: DataFrame) -> DataFrame:
 def log_redeliveries(log: DataFrame) -> DataFrame:
     """Records written more than once: equal key, value and timestamp in a topic.
 
-    Grouping on the raw bytes is exact; the map-side combine ships one row
-    per distinct record and task.
+    Values are told apart by their SHA-256, so the shuffle carries no payloads.
     """
-    g = log.groupBy("topic", "key", "value", "timestamp").agg(
+    g = log.groupBy("topic", "key", "timestamp", F.sha2("value", 256)).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("partition", "offset")).alias("_first"),
     )
