@@ -8,8 +8,8 @@ field order and \\u escapes don't matter. Rejected records keep their raw
 bytes and the first failing reason, in this order: bad_key, null_value,
 empty, malformed, unknown_field, missing_field, bad_type.
 
-Parsing uses Spark's VARIANT type: each value is parsed once into a map of its
-fields, and schema_of_variant reports each field's JSON type, all on the JVM.
+Parsing uses Spark's VARIANT type: each value is parsed once, its fields' JSON
+types are taken in one go and checked as a map, all on the JVM.
 """
 
 from __future__ import annotations
@@ -30,36 +30,27 @@ REASONS = ["bad_key", "null_value", "empty", "malformed", "unknown_field", "miss
            "bad_type"]
 
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
+#: The station record with room for integers out of range, which are rejected.
+_WIDE_STATION = "struct<" + ",".join(f"{c}:{'string' if c in TEXT_FIELDS else 'bigint'}" for c in STATION_COLUMNS) + ">"
 
 
-def json_status(fields: Column) -> dict[str, Column]:
-    """Validation checks of one value, given as a map from field to VARIANT
-    (NULL unless the value is one JSON object)."""
-    allowed = F.array(*[F.lit(c) for c in STATION_COLUMNS])
-    kind = lambda c: F.call_function("schema_of_variant", fields[c])
-    missing = bad = F.lit(False)
-    for c in TEXT_FIELDS:
-        missing = missing | fields[c].isNull() | (kind(c) == "VOID")
-        bad = bad | (kind(c) != "STRING")
-    for c in INT_FIELDS:
-        value = F.call_function("try_variant_get", fields[c], F.lit("$"), F.lit("bigint"))
-        bad = bad | ~(fields[c].isNull() | ((kind(c) == "BIGINT") & value.between(_INT_MIN, _INT_MAX)))
-    return {"malformed": fields.isNull(),
-            "unknown_field": F.exists(F.map_keys(fields), lambda k: ~F.array_contains(allowed, k)),
-            "missing_field": missing, "bad_type": bad}
-
-
-def station_fields(fields: Column) -> list[Column]:
+def json_status(kinds: Column, station: Column) -> dict[str, Column]:
+    """Validation checks of one value, given the JSON type of each of its fields
+    (NULL unless the value is one JSON object) and its station fields."""
+    names = lambda fields: F.array(*[F.lit(c) for c in fields])
+    ints = [station[c] for c in INT_FIELDS]
+    wrong_type = (F.exists(names(TEXT_FIELDS), lambda c: kinds[c] != "STRING")
+                  | F.exists(names(INT_FIELDS), lambda c: F.coalesce(kinds[c] != "BIGINT", F.lit(False))))
+    return {"malformed": kinds.isNull(),
+            "unknown_field": F.size(F.array_except(F.map_keys(kinds), names(STATION_COLUMNS))) > 0,
+            "missing_field": F.exists(names(TEXT_FIELDS), lambda c: F.coalesce(kinds[c], F.lit("VOID")) == "VOID"),
+            "bad_type": wrong_type | (F.greatest(*ints) > _INT_MAX) | (F.least(*ints) < _INT_MIN)}
+
+
+def station_fields(station: Column) -> list[Column]:
     """The 13 typed station fields of a validated value (absent ints read as 0)."""
-    out = []
-    for c in STATION_COLUMNS:
-        if c in TEXT_FIELDS:
-            out.append(F.call_function("try_variant_get", fields[c], F.lit("$"), F.lit("string")).alias(c))
-        else:
-            out.append(F.coalesce(
-                F.call_function("try_variant_get", fields[c], F.lit("$"), F.lit("int")),
-                F.lit(0)).alias(c))
-    return out
+    return [(station[c] if c in TEXT_FIELDS else F.coalesce(station[c].try_cast("int"), F.lit(0))).alias(c)
+            for c in STATION_COLUMNS]
 
 
 def decode_log(log: DataFrame) -> DataFrame:
@@ -71,8 +62,11 @@ def decode_log(log: DataFrame) -> DataFrame:
     """
     text = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
     d = materialize(spread(log), {"_object": json_object(text)})
-    d = materialize(d, {"_fields": F.call_function("try_variant_get", F.col("_object"), F.lit("$"), F.lit("map<string,variant>"))})
-    checks = json_status(F.col("_fields"))
+    as_type = lambda kind: F.call_function("try_variant_get", F.col("_object"), F.lit("$"), F.lit(kind))
+    d = materialize(d, {
+        "_kinds": F.transform_values(as_type("map<string,variant>"), lambda _, v: F.call_function("schema_of_variant", v)),
+        "_station": as_type(_WIDE_STATION)})
+    checks = json_status(F.col("_kinds"), F.col("_station"))
     kl = F.octet_length("key")
     status = (F.when(F.col("key").isNotNull() & (kl != 4), "bad_key")
               .when(F.col("value").isNull(), "null_value")
@@ -83,8 +77,8 @@ def decode_log(log: DataFrame) -> DataFrame:
               .when(checks["bad_type"], "bad_type")
               .otherwise("ok"))
     d = materialize(d, {"status": status, "key_int": be4_to_int("key")})
-    return d.select(*[c for c in d.columns if c not in ("_object", "_fields")],
-                    *station_fields(F.col("_fields")))
+    return d.select(*[c for c in d.columns if c not in ("_object", "_kinds", "_station")],
+                    *station_fields(F.col("_station")))
 
 
 def split_columns(decoded: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def json_object(text: Column) -> Column:
     seal = F.xxhash64(text)
     parsed = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     return F.transform(F.array(parsed), lambda p: F.when(
-        F.coalesce(F.call_function("schema_of_variant", F.call_function("variant_get", p, F.lit("$[0]"))).startswith("OBJECT"), F.lit(False))
+        F.call_function("try_variant_get", p, F.lit("$[0]"), F.lit("map<string,variant>")).isNotNull()
         & F.coalesce(F.call_function("try_variant_get", p, F.lit("$[1]"), F.lit("bigint")) == seal, F.lit(False))
         & F.call_function("variant_get", p, F.lit("$[2]")).isNull(),
         F.call_function("variant_get", p, F.lit("$[0]"))))[0]
