@@ -36,7 +36,11 @@ def row_key(id_col: str, text_col: str) -> Column:
 def keep_one_row(docs: DataFrame, dropped: DataFrame, repeated: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """docs without the rows whose row_key is in `dropped`, and with one row for
     each key in `repeated`. Both are stored tables of one column, `row_key`."""
-    keyed = docs.withColumn("row_key", row_key(id_col, text_col))
-    rest = keyed.join(small_side(dropped.unionByName(repeated)), "row_key", "left_anti")
-    once = keyed.join(small_side(repeated), "row_key", "left_semi").dropDuplicates(["row_key"])
-    return rest.unionByName(once).select(*docs.columns)
+    key = "row_key"
+    while key in {c.lower() for c in docs.columns}:
+        key = "_" + key
+    dropped, repeated = dropped.toDF(key), repeated.toDF(key)
+    keyed = docs.withColumn(key, row_key(id_col, text_col))
+    rest = keyed.join(small_side(dropped.unionByName(repeated)), key, "left_anti")
+    once = keyed.join(small_side(repeated), key, "left_semi").dropDuplicates([key])
+    return rest.unionByName(once).drop(key)

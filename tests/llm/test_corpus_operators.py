@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dockpulse.llm import decontaminate, exactdup, licences, neardup, packing, pii, quality, secrets, textscan, toxicity, urls
 from dockpulse.llm.components import connected_components
 
-SCHEMA = "doc_id long, text string, component_id string, row string, score int"
+SCHEMA = "doc_id long, text string, component_id string, row string, score int, row_key string, `a.b` string"
 
 
 def words(rng, n, pool=400):
@@ -22,7 +22,7 @@ def words(rng, n, pool=400):
 
 def table(spark, rows):
     """Documents with extra columns whose names clash with the operators' own."""
-    return spark.createDataFrame([(i, t, "c", "r", 1) for i, t in rows], SCHEMA)
+    return spark.createDataFrame([(i, t, "c", "r", 1, "k", "x") for i, t in rows], SCHEMA)
 
 
 ODD = [(None, None), (None, "Same text here"), (7, ""), (7, ""), (8, None), (9, "same TEXT here"), (9, "same TEXT here"), (10, " \t\n"), (11, "é" * 3000)]
@@ -131,6 +131,7 @@ def test_exact_duplicates_of_odd_rows(odd, empty):
     assert {(r.doc_id, r.keep_id, r.group_size) for r in got} == {(None, 7, 4), (7, 7, 4), (8, 7, 4), (None, 9, 3), (9, 9, 3), (10, 10, 1), (11, 11, 1)}
     left = exactdup.without_exact_duplicates(odd)
     assert left.columns == odd.columns and sorted(r.doc_id for r in left.collect()) == [7, 9, 10, 11]
+    assert {r.row_key for r in left.collect()} == {"k"}
 
 
 # --- packing
