@@ -88,13 +88,13 @@ def low_stock_episodes(snap: DataFrame, threshold: float = LOW_THRESHOLD,
     before it (a running max per key), so the runs come out of one
     skew-safe scan and one partially-aggregated group-by.
     """
-    r = snap.where(F.col("key").isNotNull()).select(
-        "seq", "key", "event_time", availability_pct().alias("pct"))
+    keyed = snap.where(F.col("key").isNotNull())
+    r = keyed.select("seq", "key", "event_time", availability_pct().alias("pct"))
     low = F.col("pct") < F.lit(float(threshold))
     r = with_running(r, ["key"], "seq",
                      {"_anchor": ("max", F.when(~low, F.col("seq")))},
                      width=width, dedup=True)
-    last = r.groupBy("key").agg(F.max("seq").alias("_last_seq"))
+    last = keyed.groupBy("key").agg(F.max("seq").alias("_last_seq"))
     ep = r.where(low).groupBy("key", "_anchor").agg(
         F.min("seq").alias("start_seq"),
         F.max("seq").alias("end_seq"),

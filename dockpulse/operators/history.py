@@ -83,7 +83,7 @@ def station_attribute_history_from(rows: DataFrame, width: int | None = None) ->
                                                              F.col("event_time"))))
     d = with_running(d.drop("prev__attrs", "is_first"), ["key"], "seq",
                      {"from_seq": ("max", F.col("_start"))}, width=width)
-    last = d.groupBy("key").agg(F.max("seq").alias("_last_seq"))
+    last = rows.groupBy("key").agg(F.max("seq").alias("_last_seq"))
     periods = d.groupBy("key", "from_seq").agg(
         F.max_by("_attrs", "seq").alias("_attrs"),
         F.max("seq").alias("to_seq"),

@@ -49,7 +49,9 @@ def edit_validation(edits: DataFrame, snap: DataFrame,
     known = snap.select(F.col("key").alias("_id")).unionByName(
         snap.select(F.col("id").alias("_id"))).where(F.col("_id").isNotNull()).distinct()
     e = e.join(known, e["station.id"] == known["_id"], "left")
-    w = Window.partitionBy("station", "submitted_by").orderBy("submitted_at", "edit_id")
+    # Edits without a station have no earlier copy; each stands alone.
+    alone = F.when(F.col("station").isNull(), F.col("edit_id"))
+    w = Window.partitionBy("station", "submitted_by", alone).orderBy("submitted_at", "edit_id")
     prev_at = F.lag("submitted_at").over(w)
     e = e.withColumn("_prev_at", prev_at)
     within = (F.unix_micros("submitted_at") - F.unix_micros("_prev_at")) <= F.lit(
