@@ -151,14 +151,16 @@ def _confirmed_links(docs, members, id_col, text_col, words, min_percent, k) ->
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
                     min_percent: int = 80, sketch: int = SKETCH) -> DataFrame:
-    """One row per input row: doc_id, row_key, n_shingles, component_id and kept.
+    """One row per input row: doc_id, row_key, n_shingles, component_id, kept and group_key.
 
     component_id is the smallest id among all texts reachable through pairs
     whose shingle sets overlap by min_percent of their union; kept marks the
     rows that carry it. Null and blank texts have no shingles and stand alone.
     Rows without an id take their group's component_id and are kept only if
     their whole group has no id. Equal ids and repeated rows are fine; other
-    columns of docs are ignored, whatever their names.
+    columns of docs are ignored, whatever their names. Groups without ids, or
+    with one smallest id, share a component_id; group_key tells them apart and
+    is null for texts without shingles.
     """
     rows = stored(_sketches(docs, id_col, text_col, shingle_words, sketch), "near-sketches")
     classes = (rows.where("n_shingles > 0").groupBy("set_key")
@@ -172,11 +174,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked = connected_components(links)
     named = classes.select("set_key", "least_id", "class").join(linked, F.col("class") == F.col("node"), "left")
     least = named.where("component is not null").groupBy("component").agg(F.min("least_id").alias("group_id"))
-    named = named.join(least, "component", "left").select("set_key", F.coalesce("group_id", "least_id").alias("group_id"))
+    # A component is named by one of its classes, so no class outside it has that number.
+    named = named.join(least, "component", "left").select(
+        "set_key", F.coalesce("group_id", "least_id").alias("group_id"), F.coalesce("component", "class").alias("group_key"))
     found = rows.drop("sketch").join(named, "set_key", "left")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("group_id"))
     return found.select("doc_id", "row_key", "n_shingles", component.alias("component_id"),
-                        F.col("doc_id").eqNullSafe(component).alias("kept"))
+                        F.col("doc_id").eqNullSafe(component).alias("kept"), "group_key")
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
@@ -186,9 +190,9 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     row_key stays, so groups of repeated or unnumbered rows keep one row too.
     """
     found = stored(near_duplicates(docs, id_col, text_col, **options).where("n_shingles > 0 or doc_id is not null"), "near-result")
-    chosen = (found.where("kept and n_shingles > 0").groupBy(F.col("component_id").alias("group"))
+    chosen = (found.where("kept and n_shingles > 0").groupBy("group_key")
               .agg(F.min("row_key").alias("chosen")))
-    shared = found.where("n_shingles > 0").join(chosen, F.col("component_id").eqNullSafe(F.col("group"))).select("row_key", "chosen")
+    shared = found.where("n_shingles > 0").join(chosen, "group_key").select("row_key", "chosen")
     dropped = stored(shared.where("row_key <> chosen").select("row_key").distinct(), "near-dropped")
     repeated = stored(found.where("kept").groupBy("row_key").count().where("count > 1")
                       .select("row_key").join(dropped, "row_key", "left_anti"), "near-repeated")

@@ -103,6 +103,14 @@ def test_near_duplicates_of_odd_rows(spark, odd, empty):
     assert sorted((r.doc_id for r in left.where("text like 'same%' or text like 'Same%'").collect()), key=str) == [9]
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    rng = random.Random(4)
+    one, two, three, four = (words(rng, 40) for _ in range(4))
+    rows = [(None, one), (None, one + " end"), (None, one), (None, two), (5, three), (5, four), (6, four + " end")]
+    left = [(r.doc_id, r.text.removesuffix(" end")) for r in neardup.without_near_duplicates(table(spark, rows)).collect()]
+    assert sorted(left, key=str) == sorted([(None, one), (None, two), (5, three), (5, four)], key=str)
+
+
 # --- exact duplicates
 
 def test_trie_keeps_every_text_apart():
