@@ -1,8 +1,8 @@
 """Recognising licence notices by the order of their sentences.
 
 Each sentence of a text is normalised (letters and digits only, lower case)
-and mapped to the identifier of a known licence sentence, or to nothing. A
-licence rule is a sequence of identifiers; it is found where its sentences
+and compared with the known licence sentences, which are split in the same
+way. A licence rule is a sequence of them; it is found where its sentences
 occur in that order with at most a few other sentences in between. Of
 overlapping finds the rule with the most sentences wins.
 """
@@ -64,14 +64,16 @@ class Recogniser:
     """Matches texts against licence sentences and rules."""
 
     def __init__(self, sentences: dict[str, str] = SENTENCES, rules: Iterable[tuple[str, list[str]]] = tuple(RULES), gap: int = GAP) -> None:
-        self.known = {normalise(text): name for name, text in sentences.items()}
-        self.rules, self.gap = list(rules), gap
+        # Texts are split at colons too, so a known sentence may be several parts, each asked for in turn.
+        parts = {name: [normalise(m[0]) for m in _SENTENCE.finditer(text)] for name, text in sentences.items()}
+        self.known = {part: part for found in parts.values() for part in found}
+        self.rules, self.gap = [(licence, [part for name in wanted for part in parts[name]]) for licence, wanted in rules], gap
         # A text without any sentence's rarest word, taken as its longest, can't hold that sentence.
         self.hints = re.compile("|".join(sorted({re.escape(max(text.split(), key=len)) for text in self.known})), re.I)
         self.most_words = max((text.count(" ") + 1 for text in self.known), default=0)
 
     def sentences(self, text: str) -> list[tuple[int, str, int, int]]:
-        """(number, identifier, start, end) of the known sentences. A notice may
+        """(number, normalised text, start, end) of the known sentences. A notice may
         also end a line of other text, so the ends of sentences are tried too."""
         found = []
         for number, m in enumerate(_SENTENCE.finditer(text)):

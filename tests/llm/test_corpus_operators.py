@@ -307,6 +307,12 @@ def test_licence_rules_need_their_sentences_in_order(spark, odd, empty):
     assert [tuple(r)[:2] for r in licences.licence_notices(table(spark, [(4, text)])).collect()] == [(4, "MIT")]
 
 
+def test_each_licence_rule_recognises_its_own_text():
+    find = licences.Recogniser().find
+    for licence, wanted in licences.RULES:
+        assert [f[0] for f in find("\n\n".join(licences.SENTENCES[name] for name in wanted))] == [licence], wanted
+
+
 # --- secrets
 
 PLAIN = [re.compile(p) for _, p, _, _ in secrets.BASE]
