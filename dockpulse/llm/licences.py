@@ -66,27 +66,31 @@ class Recogniser:
     def __init__(self, sentences: dict[str, str] = SENTENCES, rules: Iterable[tuple[str, list[str]]] = tuple(RULES), gap: int = GAP) -> None:
         # Texts are split at colons too, so a known sentence may be several parts, each asked for in turn.
         parts = {name: [normalise(m[0]) for m in _SENTENCE.finditer(text)] for name, text in sentences.items()}
-        self.known = {part: part for found in parts.values() for part in found}
+        self.known = {part for found in parts.values() for part in found}
+        #: Numbers of words of the known sentences by their first word, largest first.
+        self.sizes: dict[str, list[int]] = {}
+        for first, size in sorted({(part.split()[0], part.count(" ") + 1) for part in self.known}, reverse=True):
+            self.sizes.setdefault(first, []).append(size)
         self.rules, self.gap = [(licence, [part for name in wanted for part in parts[name]]) for licence, wanted in rules], gap
         # A text without any sentence's rarest word, taken as its longest, can't hold that sentence.
         self.hints = re.compile("|".join(sorted({re.escape(max(text.split(), key=len)) for text in self.known})), re.I)
-        self.most_words = max((text.count(" ") + 1 for text in self.known), default=0)
 
     def sentences(self, text: str) -> list[tuple[int, str, int, int]]:
-        """(number, normalised text, start, end) of the known sentences. A notice may
-        also end a line of other text, so the ends of sentences are tried too."""
+        """(number, normalised text, start, end) of the known sentences. Notices may
+        stand anywhere in a line of other text, and several in one sentence."""
         found = []
         for number, m in enumerate(_SENTENCE.finditer(text)):
             if not self.hints.search(m[0]):
                 continue
             words = list(_WORD.finditer(m[0]))
             plain = [w[0].lower() for w in words]
-            for i in range(len(words)):
-                ends = range(len(words), i, -1) if len(words) <= 2 * self.most_words else range(min(len(words), i + self.most_words), i, -1)
+            i = 0
+            while i < len(plain):
+                ends = (i + size for size in self.sizes.get(plain[i], ()) if i + size <= len(plain))
                 j = next((j for j in ends if " ".join(plain[i:j]) in self.known), None)
                 if j:
-                    found.append((number, self.known[" ".join(plain[i:j])], m.start() + words[i].start(), m.start() + words[j - 1].end()))
-                    break
+                    found.append((number, " ".join(plain[i:j]), m.start() + words[i].start(), m.start() + words[j - 1].end()))
+                i = j or i + 1
         return found
 
     def find(self, text: str) -> list[tuple[str, int, int, int]]:

@@ -307,6 +307,12 @@ def test_licence_rules_need_their_sentences_in_order(spark, odd, empty):
     assert [tuple(r)[:2] for r in licences.licence_notices(table(spark, [(4, text)])).collect()] == [(4, "MIT")]
 
 
+def test_every_notice_of_a_sentence_is_found():
+    names = lambda text: [f[0] for f in licences.Recogniser().find(text)]
+    assert names("Code is released under the MIT License and text is licensed under CC BY 4.0.") == ["MIT", "CC-BY-4.0"]
+    assert names("Licensed under CC0 1.0\nLicensed under the MIT License\nLicensed under CC BY-SA 4.0\n") == ["CC0-1.0", "MIT", "CC-BY-SA-4.0"]
+
+
 def test_each_licence_rule_recognises_its_own_text():
     find = licences.Recogniser().find
     for licence, wanted in licences.RULES:
