@@ -313,6 +313,18 @@ def test_every_notice_of_a_sentence_is_found():
     assert names("Licensed under CC0 1.0\nLicensed under the MIT License\nLicensed under CC BY-SA 4.0\n") == ["CC0-1.0", "MIT", "CC-BY-SA-4.0"]
 
 
+@pytest.mark.parametrize("text, licence", [
+    ("Copyright 2020 Example Ltd. All rights reserved.", "proprietary"),
+    ("Foo is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.", "GPL-2.0"),
+    ("Distributed under the GNU Lesser General Public License v2.1", "LGPL-2.1"), ("It is released under the terms of the AGPLv3.", "AGPL-3.0"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy", "MPL-2.0"),
+    ("Available under the ISC License.", "ISC"), ("Licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "CC-BY-SA-3.0"),
+    ("All rights reserved.\n\n" + "\n".join(licences.SENTENCES[f"bsd-{k}"] for k in ("grant", "source", "binary")), "BSD-2-Clause"),
+])
+def test_common_licences_are_known(text, licence):
+    assert [f[0] for f in licences.Recogniser().find(text)] == [licence]
+
+
 def test_each_licence_rule_recognises_its_own_text():
     find = licences.Recogniser().find
     for licence, wanted in licences.RULES:
