@@ -106,32 +106,89 @@ def _email(text: str, key: bytes, reverse: bool) -> str:
     return f"{_characters(local, key, 'email@' + domain.lower(), reverse)}@{domain}"
 
 
+#: Calling codes of two digits; 1 and 7 have one digit, all others three.
+_TWO_DIGITS = re.compile(r"2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")
+
+
+def _phone(text: str, key: bytes, reverse: bool) -> str:
+    code = re.match(r"\+(\d*)", text)[1]
+    return _digits(text, min(len(code), 1 if code[0] in "17" else 2 if _TWO_DIGITS.match(code) else 3), key, "phone", reverse)
+
+
+#: Digits per group of printed card numbers.
+_CARD_GROUPS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4)}
+
+
+def card_runs(text: str) -> list[tuple[int, int]]:
+    """(start, end) of the card numbers in digits with single separators. Other
+    numbers may stand directly before and after, so every run of whole groups
+    is tried: usual groupings and undivided numbers first, then longer ones."""
+    groups = [m.span() for m in re.finditer(r"\d+", text)]
+    runs = []
+    for i in range(len(groups)):
+        sizes = []
+        for a, b in groups[i:i + 19]:
+            sizes.append(b - a)
+            if (n := sum(sizes)) > 19:
+                break
+            if n >= 13:
+                runs.append((len(sizes) > 1 and tuple(sizes) not in _CARD_GROUPS, -n, groups[i][0], b))
+    found = []
+    for *_, a, b in sorted(runs):
+        plain = re.sub("[ -]", "", text[a:b])
+        if luhn_digit(plain[:-1]) == plain[-1] and all(b <= c or d <= a for c, d in found):
+            found.append((a, b))
+    return sorted(found)
+
+
 #: Kind, pattern and pseudonym; a pseudonym of None means the value is not valid.
 _KINDS = [
     ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
-    ("phone", r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)", lambda t, k, r: _digits(t, len(re.match(r"\+(\d*)", t)[1]), k, "phone", r)),
+    # A group of four digits ends a phone number, and what starts a date or an address is no group of it.
+    ("phone", r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{2,4}(?:[ .-]?\d{4}(?!\d)|[ .-]?\d{2,4}(?:[.-]?\d{2,4}| \d{2,4}(?![./-]\d))?(?!\d))", _phone),
     ("date", r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])", _date),
     ("national_id", r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", lambda t, k, r: _digits(t, 0, k, "national", r)),
     ("ip", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", _ip),
-    ("card", r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])", _card),
 ]
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern, _ in _KINDS))
-_MAKE = {kind: make for kind, _, make in _KINDS}
+_MAKE = {kind: make for kind, _, make in _KINDS} | {"card": _card}
+#: Where cards are looked for, once the other values are known.
+_CARDS = re.compile(r"(?<![\w.+-])\d(?:[ -]?\d){12,}(?![\w-])")
+
+
+def _values(text: str, key: bytes, reverse: bool) -> list[tuple[int, int, str, str]]:
+    """(start, end, kind, pseudonym) of every value, in order."""
+    found = [(*m.span(), m.lastgroup, new) for m in _ANY.finditer(text) if (new := _MAKE[m.lastgroup](m[0], key, reverse)) is not None]
+    rest, at = [], 0
+    for a, b, *_ in found:
+        rest += text[at:a], "\n" * (b - a)
+        at = b
+    for m in _CARDS.finditer("".join(rest) + text[at:]):
+        found += [(m.start() + a, m.start() + b, "card", _card(m[0][a:b], key, reverse)) for a, b in card_runs(m[0])]
+    return sorted(found)
 
 
 def pseudonymise(text: str, key: bytes, reverse: bool = False) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with pseudonyms, and (kind, start, end) of each value replaced, in the new text."""
     out, spans, at, size = [], [], 0, 0
-    for m in _ANY.finditer(text):
-        new = _MAKE[m.lastgroup](m[0], key, reverse)
-        if new is not None:
-            out += text[at:m.start()], new
-            size += m.start() - at
-            spans.append((m.lastgroup, size, size + len(new)))
-            size, at = size + len(new), m.end()
+    for start, end, kind, new in _values(text, key, reverse):
+        out += text[at:start], new
+        size += start - at
+        spans.append((kind, size, size + len(new)))
+        size, at = size + len(new), end
     return "".join(out) + text[at:], spans
 
 
+def restore(text: str, spans: list[tuple[str, int, int]], key: bytes) -> str:
+    """The original of a text with pseudonyms. The spans tell a card number from
+    its neighbours where digits alone would allow several readings."""
+    out, at = [], 0
+    for kind, start, end in spans:
+        out += text[at:start], _MAKE[kind](text[start:end], key, True)
+        at = end
+    return "".join(out) + text[at:]
+
+
 def pseudonymise_documents(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: doc_id, text with pseudonyms, n_replaced and spans.
 

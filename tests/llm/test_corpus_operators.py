@@ -266,6 +266,21 @@ def test_pseudonyms_keep_formats_links_and_check_digits(spark, odd, empty):
     assert pii.pseudonymise_documents(odd, b"key").where("text is null").count() == 2 and pii.pseudonymise_documents(empty, b"key").count() == 0
 
 
+@pytest.mark.parametrize("text, kinds", [
+    # Made-up personal data.
+    ("4539 5787 6362 1486 12/27", ["card"]), ("4539 5787 6362 1486 123", ["card"]), ("no 77 4539-5787-6362-1486 12", ["card"]),
+    ("4539578763621486 4539578763621486", ["card", "card"]), ("12 4539 5787 6362 1486 2023-05-01", ["card", "date"]),
+    ("+1 (663) 555-6869 2023-05-01", ["phone", "date"]), ("+1 (663) 555-6869 10.20.30.40", ["phone", "ip"]), ("+44 20 7946 0958 2023", ["phone"]),
+    ("+4915123456789", ["phone"]),
+])
+def test_values_beside_other_numbers(text, kinds):
+    made, spans = pii.pseudonymise(text, b"key")
+    assert [k for k, _, _ in spans] == kinds and pii.restore(made, spans, b"key") == text
+    for number in ("5787", "555-6869", "7946", "23456789"):
+        assert number not in made
+    assert made.endswith(" 2023") == text.endswith(" 2023")
+
+
 # --- URL rules
 
 def judge(url, rules):
