@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Callable
 from datetime import date
 
 import pyarrow as pa
@@ -91,14 +92,71 @@ def _ip(text: str, key: bytes, reverse: bool) -> str | None:
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 
+def _other_day(day: date, key: bytes, reverse: bool, fits: Callable[[date], bool]) -> date | None:
+    """The pseudonym among the days that the format of `day` can state."""
+    value = day.toordinal() - _FIRST_DAY
+    if not 0 <= value <= _LAST_DAY - _FIRST_DAY or not fits(day):
+        return None
+    while True:
+        value = permute(value, _LAST_DAY - _FIRST_DAY + 1, key, "date", reverse)
+        if fits(made := date.fromordinal(_FIRST_DAY + value)):
+            return made
+
+
 def _date(text: str, key: bytes, reverse: bool) -> str | None:
+    """Dates in digits. With slashes the month comes first, otherwise the day,
+    unless only the other order gives a date."""
+    mark = re.search("[./-]", text)[0]
+    parts = text.split(mark)
+    orders = ["ymd"] if len(parts[0]) == 4 else ["mdy", "dmy"] if mark == "/" else ["dmy", "mdy"]
+    for order in orders:
+        part = dict(zip(order, parts))
+        short = len(part["y"]) == 2
+        year = int(part["y"]) + (0 if not short else 1900 if part["y"] >= "50" else 2000)
+        try:
+            day = date(year, int(part["m"]), int(part["d"]))
+        except ValueError:
+            continue
+        made = _other_day(day, key, reverse, lambda d: (
+            (len(part["d"]) == 2 or d.day < 10) and (len(part["m"]) == 2 or d.month < 10)
+            and (order == orders[0] or d.day > 12) and (not short or 1950 <= d.year < 2050)))
+        values = made and {"y": made.year % 100 if short else made.year, "m": made.month, "d": made.day}
+        return made and mark.join(f"{values[c]:0{len(part[c])}d}" for c in order)
+    return None
+
+
+#: Names of the months, by language and length.
+_MONTHS = [names.split(",") for names in (
+    "january,february,march,april,may,june,july,august,september,october,november,december",
+    "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec", ",,,,,,,,sept,,,",
+    "januar,februar,märz,april,mai,juni,juli,august,september,oktober,november,dezember",
+    "janvier,février,mars,avril,mai,juin,juillet,août,septembre,octobre,novembre,décembre",
+    "enero,febrero,marzo,abril,mayo,junio,julio,agosto,septiembre,octubre,noviembre,diciembre")]
+#: List and number of a name; one in several lists counts for the first.
+_MONTH = {name: (i, n) for i, names in reversed(list(enumerate(_MONTHS))) for n, name in enumerate(names, 1) if name}
+_NAME = "(?i:" + "|".join(sorted(_MONTH, key=len, reverse=True)) + ")"
+_ORDINALS = {"st": lambda d: d % 10 == 1 and d != 11, "nd": lambda d: d % 10 == 2 and d != 12, "rd": lambda d: d % 10 == 3 and d != 13,
+             "th": lambda d: d in (11, 12, 13) or not 1 <= d % 10 <= 3, "er": lambda d: d == 1}
+
+
+def _written_date(text: str, key: bytes, reverse: bool) -> str | None:
+    """Dates with the month's name, in the same language."""
+    name, number = re.search(rf"(?<![^\W\d_]){_NAME}(?![^\W\d_])", text), re.search(r"(?<!\d)(\d\d?)(?!\d)(st|nd|rd|th|er)?", text)
+    language, month = _MONTH[name[0].lower()]
     try:
-        day = date.fromisoformat(text).toordinal()
+        day = date(int(text[-4:]), month, int(number[1]))
     except ValueError:
         return None
-    if not _FIRST_DAY <= day <= _LAST_DAY:
+    made = _other_day(day, key, reverse, lambda d: (
+        _MONTH.get(_MONTHS[language][d.month - 1]) == (language, d.month) and (len(number[1]) == 2 or d.day < 10)
+        and (not number[2] or _ORDINALS[number[2]](d.day))))
+    if made is None:
         return None
-    return date.fromordinal(_FIRST_DAY + permute(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, key, "date", reverse)).isoformat()
+    new = _MONTHS[language][made.month - 1]
+    new = new.upper() if name[0].isupper() else new.capitalize() if name[0][0].isupper() else new
+    changes = sorted([(*name.span(), new), (*number.span(1), f"{made.day:0{len(number[1])}d}")])
+    (a, b, one), (c, d, two) = changes
+    return f"{text[:a]}{one}{text[b:c]}{two}{text[d:-4]}{made.year}"
 
 
 def _email(text: str, key: bytes, reverse: bool) -> str:
@@ -146,25 +204,50 @@ _KINDS = [
     ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
     # A group of four digits ends a phone number, and what starts a date or an address is no group of it.
     ("phone", r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{2,4}(?:[ .-]?\d{4}(?!\d)|[ .-]?\d{2,4}(?:[.-]?\d{2,4}| \d{2,4}(?![./-]\d))?(?!\d))", _phone),
-    ("date", r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])", _date),
+    ("date", r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])|(?<![\w./-])(?:\d{4}(?P<a>[./])\d\d?(?P=a)\d\d?|\d\d?(?P<b>[./-])\d\d?(?P=b)\d{4}|\d\d(?P<c>[./])\d\d(?P=c)\d\d)(?![\w/-]|\.\d)", _date),
+    ("written_date", rf"(?<![\w.])(?:\d\d?(?:st|nd|rd|th|er|\.)? (?:of |de )?{_NAME}\.?,? (?:de |del )?|{_NAME}\.? \d\d?(?:st|nd|rd|th)?,? )\d{{4}}(?!\w)", _written_date),
     ("national_id", r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", lambda t, k, r: _digits(t, 0, k, "national", r)),
     ("ip", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", _ip),
 ]
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern, _ in _KINDS))
-_MAKE = {kind: make for kind, _, make in _KINDS} | {"card": _card}
+#: Phone numbers without a calling code: area codes in brackets or three, three
+#: and four digits, then those that start with a zero. Digits without any
+#: separator can't be told from other numbers.
+_NATIONAL = re.compile(
+    r"(?<![\w.+/-])(?:(?:1[ .-])?(?:\([2-9]\d\d\)[ .-]?\d{3}[ .-]?\d{4}|[2-9]\d\d(?P<a>[ .-])\d{3}(?P=a)\d{4})"
+    r"|0\d(?P<b>[ .-])\d\d(?:(?P=b)\d\d){3}|(?:\(0\d{1,4}\) ?|0\d{1,4}[ /-])(?:\d{3,4}[ -]\d{3,4}|\d{5,8}))(?!\w|[.-]\d)")
+
+
+def _national_phone(text: str, key: bytes, reverse: bool) -> str:
+    zero_or_one = lambda t: re.search(r"\d", t)[0] in "01"
+    keep = int(zero_or_one(text))
+    while True:
+        text = _digits(text, keep, key, "phone", reverse)
+        if _NATIONAL.fullmatch(text) and zero_or_one(text) == keep:
+            return text
+
+
+_MAKE = {kind: make for kind, _, make in _KINDS} | {"card": _card, "national_phone": _national_phone}
 #: Where cards are looked for, once the other values are known.
 _CARDS = re.compile(r"(?<![\w.+-])\d(?:[ -]?\d){12,}(?![\w-])")
 
 
+def _blanked(text: str, found: list[tuple[int, int, str, str]]) -> str:
+    """The text with line ends in place of the values found."""
+    out, at = [], 0
+    for a, b, *_ in found:
+        out += text[at:a], "\n" * (b - a)
+        at = b
+    return "".join(out) + text[at:]
+
+
 def _values(text: str, key: bytes, reverse: bool) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, pseudonym) of every value, in order."""
     found = [(*m.span(), m.lastgroup, new) for m in _ANY.finditer(text) if (new := _MAKE[m.lastgroup](m[0], key, reverse)) is not None]
-    rest, at = [], 0
-    for a, b, *_ in found:
-        rest += text[at:a], "\n" * (b - a)
-        at = b
-    for m in _CARDS.finditer("".join(rest) + text[at:]):
-        found += [(m.start() + a, m.start() + b, "card", _card(m[0][a:b], key, reverse)) for a, b in card_runs(m[0])]
+    rest = _blanked(text, found)
+    cards = [(m.start() + a, m.start() + b, "card", _card(m[0][a:b], key, reverse)) for m in _CARDS.finditer(rest) for a, b in card_runs(m[0])]
+    phones = [(*m.span(), "national_phone", _national_phone(m[0], key, reverse)) for m in _NATIONAL.finditer(_blanked(rest, cards))]
+    found += cards + phones
     return sorted(found)
 
 
@@ -192,8 +275,8 @@ def restore(text: str, spans: list[tuple[str, int, int]], key: bytes) -> str:
 def pseudonymise_documents(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: doc_id, text with pseudonyms, n_replaced and spans.
 
-    Handles e-mail names, phone numbers, ISO dates, national ids, IPv4 addresses
-    and card numbers; impossible dates, octets and check digits are left alone.
+    Handles e-mail names, international and national phone numbers, dates in
+    digits and in words, national ids, IPv4 addresses and card numbers; impossible dates, octets and check digits are left alone.
     A null text stays null and an empty one empty. Repeated rows stay repeated.
     """
     def run(batches):

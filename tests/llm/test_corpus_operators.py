@@ -281,6 +281,22 @@ def test_values_beside_other_numbers(text, kinds):
     assert made.endswith(" 2023") == text.endswith(" 2023")
 
 
+@pytest.mark.parametrize("kind, values", [
+    # Made-up personal data.
+    ("national_phone", ["(555) 123-4567", "555-123-4567", "1-800-555-0199", "020 7946 0958", "(020) 7946 0958", "01 23 45 67 89", "030 1234567"]),
+    ("date", ["31.12.1990", "12/31/1990", "31/12/1990", "5.3.1990", "1990/12/31", "31.12.90", "1990-12-31"]),
+    ("written_date", ["March 5, 1990", "5 March 1990", "Mar 15, 1990", "5th of March 1990", "5. März 1990", "17 juin 1990", "5 de marzo de 1990"]),
+])
+def test_national_phones_and_common_dates(kind, values):
+    for value in values:
+        for key in (b"one", b"two", b"three"):
+            made, spans = pii.pseudonymise(f"on {value}, then", key)
+            assert [k for k, _, _ in spans] == [kind] and value not in made, value
+            assert re.sub(r"\d|[^\W\d_]+", "x", made) == re.sub(r"\d|[^\W\d_]+", "x", f"on {value}, then")
+            assert pii.restore(made, spans, key) == pii.pseudonymise(made, key, reverse=True)[0] == f"on {value}, then"
+    assert pii.pseudonymise("31.13.1990, 30/02/1990, February 30, 1990, 1.2.3, 1234567", b"key")[1] == []
+
+
 # --- URL rules
 
 def judge(url, rules):
