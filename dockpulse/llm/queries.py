@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockpulse.llm.collocations import collocations
 from dockpulse.llm.decontaminate import benchmark_hits
 from dockpulse.llm.exactdup import exact_duplicates
 from dockpulse.llm.licences import licence_notices
+from dockpulse.llm.mixing import mix_documents, weights_in_turn
 from dockpulse.llm.neardup import near_duplicates
 from dockpulse.llm.packing import pack_documents
 from dockpulse.llm.pii import pseudonymise_documents
 from dockpulse.llm.quality import fit_quality, quality_scores
 from dockpulse.llm.secrets import find_secrets
+from dockpulse.llm.tables import stored
 from dockpulse.llm.toxicity import fit_toxicity, toxicity_scores
 from dockpulse.llm.urls import judge_urls, rule_table
 from dockpulse.sources.tables import table_path
@@ -26,6 +29,8 @@ URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow",
 GOOD_QUALITY = 0.3
 #: Tokens per training sequence, and bytes of text taken as one token.
 SEQUENCE_TOKENS, TOKEN_BYTES = 2048, 4
+#: Weights of sources in a mix, given in turn to the sources in order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,3 +109,16 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, digest and spans of the credentials in every document."""
     found = find_secrets(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix by source weights takes, repeats counted."""
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    docs = stored(read_table(spark, data_dir, "documents").select("doc_id", "source", words.alias("size")), "mix-sizes")
+    mix = mix_documents(docs, weights_in_turn(docs, SOURCE_WEIGHTS))
+    return mix.groupBy("row", "doc_id", "size", "source_size", "target").agg(F.sum("taken").alias("taken")).drop("row")
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of every language over all documents."""
+    return collocations(read_table(spark, data_dir, "documents"))
