@@ -33,7 +33,7 @@ SCALE = 2_000_000
 #: Bits of the bitmap of frequent phrases (16 MB). More only matter beyond some ten million frequent phrases.
 _FILTER_BITS = 27
 #: Text that is scanned at once.
-_SCAN_BYTES = 8 << 20
+_SCAN_BYTES = 2 << 20
 
 #: Bytes that end a piece, and bytes that separate words.
 _ENDS = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
@@ -149,7 +149,7 @@ def _word_relation(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 def _joined(relation: DataFrame, schema: str, write) -> DataFrame:
     """Runs write(relation, joined relation) over parts of a stored relation."""
-    most = _SCAN_BYTES // 8
+    most = _SCAN_BYTES // 4
 
     def run(batches):
         for batch in batches:
