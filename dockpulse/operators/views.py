@@ -75,6 +75,33 @@ def merge_name_view(old_view: DataFrame, batch: DataFrame, order: str | Column =
     return latest_by(rows, "name", order, cols).select(*cols)
 
 
+#: Column that each kind of view has one row for.
+VIEW_KEYS = {"current": "key", "availability": "key", "by_name": "name"}
+
+
+def view_rows(batch: DataFrame, kind: str, name_order: str | Column = "seq") -> DataFrame:
+    """The rows that a batch of readings gives a view of this kind, with their seq."""
+    if kind == "current":
+        return current_stations(batch)
+    if kind == "by_name":
+        return stations_by_name(batch, name_order)
+    return latest_by(batch.where("key is not null").select("key", "seq", availability_pct().alias("availability_pct")), "key")
+
+
+def changed_rows(old: DataFrame, new: DataFrame, key: str, order: str | Column = "seq") -> DataFrame:
+    """The new rows that replace a view's row or add one, with the row they replace as `old` (NULL: none).
+    As everywhere in views, the greater order value wins; equal rows change nothing."""
+    order = F.col(order) if isinstance(order, str) else order
+    side = lambda rows, name: rows.select(F.col(key).alias(f"_{name}_key"), order.alias(f"_{name}_order"), F.struct(*rows.columns).alias(name))
+    both = side(new, "new").join(side(old, "old"), F.col("_new_key").eqNullSafe(F.col("_old_key")), "left")
+    return both.where("old is null or _new_order > _old_order").select("new.*", "old")
+
+
+def replay_changes(view: DataFrame, changes: DataFrame, key: str = "key") -> DataFrame:
+    """The view after the changes: a changelog's rows of any number of batches, in any order."""
+    return latest_by(view.unionByName(changes.select(*view.columns)), key).select(*view.columns)
+
+
 def _distinct_lookups(lookups: DataFrame) -> DataFrame:
     return lookups.distinct()
 

@@ -39,17 +39,20 @@ def lookup_freshness(spark: SparkSession, data_dir: str, rows_per_chunk: int = D
 
 def lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to station lookups by id from the current-station view (found or not)."""
-    return vw.lookup_by_id(read_lookups(spark, data_dir), landed_views(spark, data_dir)["current"])
+    lookups = read_lookups(spark, data_dir)
+    return vw.lookup_by_id(lookups, landed_views(spark, data_dir)["current"].search(lookups.select("station_id")))
 
 
 def lookup_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to name-only station lookups from the by-name view, by exact name (found or
     not)."""
-    return vw.lookup_by_name(read_lookups(spark, data_dir), landed_views(spark, data_dir)["by_name"])
+    lookups = read_lookups(spark, data_dir)
+    asked = lookups.where("station_id is null").select("station_name")
+    return vw.lookup_by_name(lookups, landed_views(spark, data_dir)["by_name"].search(asked))
 
 
 def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookups that find nothing, with the reason, including names that miss only through case,
     spacing or Unicode form."""
     views = landed_views(spark, data_dir)
-    return vw.lookup_misses(read_lookups(spark, data_dir), views["current"], views["by_name"])
+    return vw.lookup_misses(read_lookups(spark, data_dir), views["current"].read(spark), views["by_name"].read(spark))

@@ -2,7 +2,8 @@
 the history, and lookups are answered from the views.
 
 Everything lives in one store per data folder, under fixed names, so that later
-runs go on from earlier ones. One job at a time may write to a store.
+runs go on from earlier ones. Any number of jobs may append edits to a store at
+the same time; one at a time may bring its views up to date.
 """
 
 from __future__ import annotations
@@ -10,25 +11,19 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dockpulse.operators import quality as qu
 from dockpulse.operators import views as vw
 from dockpulse.schemas import SNAPSHOTS
-from dockpulse.sources.storage import (
-    append_once,
-    checkpoint_root,
-    commit_version,
-    committed_versions,
-    data_files,
-    read_appended,
-    version_path,
-)
+from dockpulse.sources.appends import append, appended
+from dockpulse.sources.buckets import BucketedTable, commit_tables, open_tables
+from dockpulse.sources.storage import checkpoint_root, committed_versions, list_files, version_path
 from dockpulse.sources.tables import read_edits, read_lookups, read_snapshots, table_path
 
 _APPENDED = StructType(SNAPSHOTS.fields + [StructField("edit_id", LongType())])
 _REJECTED = StructType([StructField("edit_id", LongType()), StructField("reason", StringType())])
-_FILES = "path STRING, modified BIGINT, bytes BIGINT"
 
 
 def store_dir(spark: SparkSession, data_dir: str) -> str:
@@ -37,45 +32,61 @@ def store_dir(spark: SparkSession, data_dir: str) -> str:
     return f"{checkpoint_root(spark)}/dockpulse/serving/{name}"
 
 
+def _rows(spark: SparkSession, folders: list[str], name: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*[f"{f}/{name}" for f in folders]) if folders else spark.createDataFrame([], schema)
+
+
 def append_edits(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
     """Append the valid edits that the store does not hold yet, each after
     everything in the history, and file the others as rejects. Returns all
     appended rows, once they are written."""
-    rows, rejects = f"{store}/edits", f"{store}/edit_rejects"
-    appended = read_appended(spark, rows, _APPENDED)
-    handled = appended.select("edit_id").unionByName(read_appended(spark, rejects, _REJECTED).select("edit_id"))
-    edits = read_edits(spark, data_dir).join(handled, "edit_id", "left_anti")
-    if not edits.isEmpty():
-        history = read_snapshots(spark, data_dir).select("seq").unionByName(appended.select("seq"))
-        valid, invalid = qu.edit_append(edits, history)
-        append_once(valid, rows, "edit_id")
-        append_once(invalid, rejects, "edit_id")
-    return read_appended(spark, rows, _APPENDED)
-
-
-def current_views(spark: SparkSession, folders: list[str], table_dir: str) -> dict[str, DataFrame]:
+    def new_edits(landed: list[str]):
+        rows = _rows(spark, landed, "edits", _APPENDED)
+        handled = rows.select("edit_id").unionByName(_rows(spark, landed, "rejects", _REJECTED).select("edit_id"))
+        edits = read_edits(spark, data_dir).join(handled, "edit_id", "left_anti")
+        if edits.isEmpty():
+            return None
+        valid, invalid = qu.edit_append(edits, read_snapshots(spark, data_dir).select("seq").unionByName(rows.select("seq")))
+        return {"edits": valid.select(*_APPENDED.names), "rejects": invalid.select(*_REJECTED.names)}
+
+    return _rows(spark, append(spark, f"{store}/edits", new_edits), "edits", _APPENDED)
+
+
+def rejected_edits(spark: SparkSession, store: str) -> DataFrame:
+    """The edits that were not appended, and why."""
+    return _rows(spark, appended(spark, f"{store}/edits"), "rejects", _REJECTED)
+
+
+def current_views(spark: SparkSession, folders: list[str], table_dir: str) -> dict[str, BucketedTable]:
     """The current-station, availability and by-name views over all readings in
-    the folders. Only files that the published version does not cover are read and
-    merged into it; if a covered file has changed or gone, the views are rebuilt."""
-    files = {f for folder in folders for f in data_files(spark, folder)}
+    the folders. Only files that the published version does not cover are read,
+    and only the buckets that they touch are rewritten; if a covered file has
+    changed or gone, the views are rebuilt."""
     versions = committed_versions(spark, table_dir)
-    path = version_path(table_dir, versions[-1]) if versions else None
-    covered = {tuple(r) for r in spark.read.parquet(f"{path}/files").collect()} if path else set()
-    old = path if covered <= files else None
-    new = files - covered if old else files
-    if new or not old:
-        fresh = spark.read.schema(SNAPSHOTS).parquet(*sorted(f[0] for f in new)) if new else spark.createDataFrame([], SNAPSHOTS)
-        path = version_path(table_dir, versions[-1] + 1 if versions else 1)
-        current = vw.merge_view(spark.read.parquet(f"{old}/current"), fresh) if old else vw.current_stations(fresh)
-        names = vw.merge_name_view(spark.read.parquet(f"{old}/by_name"), fresh) if old else vw.stations_by_name(fresh)
-        current.write.mode("overwrite").parquet(f"{path}/current")
-        commit_version(spark, table_dir, int(path.rsplit("=", 1)[1]), {
-            "availability": vw.current_availability(spark.read.parquet(f"{path}/current")),
-            "by_name": names, "files": spark.createDataFrame(sorted(files), _FILES)})
-    return {name: spark.read.parquet(f"{path}/{name}") for name in ("current", "availability", "by_name")}
-
-
-def landed_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    files = list_files(spark, folders)
+    old: dict[str, BucketedTable] = {}
+    if versions:
+        covered = spark.read.schema(files.schema).parquet(f"{version_path(table_dir, versions[-1])}/files")
+        both = files.withColumn("there", F.lit(True)).join(covered.withColumn("covered", F.lit(True)), files.columns, "full")
+        changed = both.where("there is null or covered is null").select("path", "covered").collect()
+        if not any(f.covered for f in changed):
+            old = open_tables(spark, table_dir, versions[-1])
+        if old and not changed:
+            return old
+    paths = [f.path for f in (changed if old else files.select("path").collect())]
+    fresh = spark.read.schema(SNAPSHOTS).parquet(*paths) if paths else spark.createDataFrame([], SNAPSHOTS)
+    version = versions[-1] + 1 if versions else 1
+    files.write.mode("overwrite").parquet(f"{version_path(table_dir, version)}/files")
+    tables = {}
+    for kind, key in vw.VIEW_KEYS.items():
+        new = vw.view_rows(fresh, kind)
+        table = old.get(kind) or BucketedTable(table_dir, key, new.schema)
+        tables[kind] = table.upserted(new, lambda both, key=key: vw.latest_by(both, key), f"{version_path('', version)}/{kind}".lstrip("/"))
+    commit_tables(spark, table_dir, version, tables)
+    return tables
+
+
+def landed_views(spark: SparkSession, data_dir: str) -> dict[str, BucketedTable]:
     """The published views over the landed snapshot history."""
     return current_views(spark, [table_path(data_dir, "station_snapshots")], f"{store_dir(spark, data_dir)}/landed_views")
 
@@ -85,5 +96,8 @@ def serve_requests(spark: SparkSession, data_dir: str, store: str | None = None)
     answer every lookup from them."""
     store = store or store_dir(spark, data_dir)
     append_edits(spark, data_dir, store)
-    views = current_views(spark, [table_path(data_dir, "station_snapshots"), f"{store}/edits"], f"{store}/views")
-    return vw.answer_lookups(read_lookups(spark, data_dir), views["current"], views["by_name"])
+    edits = [f"{f}/edits" for f in appended(spark, f"{store}/edits")]
+    views = current_views(spark, [table_path(data_dir, "station_snapshots"), *edits], f"{store}/views")
+    lookups = read_lookups(spark, data_dir)
+    by_name = lookups.where("station_id is null").select("station_name")
+    return vw.answer_lookups(lookups, views["current"].search(lookups.select("station_id")), views["by_name"].search(by_name))

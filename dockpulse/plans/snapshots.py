@@ -21,6 +21,7 @@ from dockpulse.operators.nearby import low_station_alternatives as low_alternati
 from dockpulse.operators.readings import readings
 from dockpulse.operators.sequence import DEFAULT_ROWS_PER_CHUNK
 from dockpulse.plans.common import publish, scan_width
+from dockpulse.plans.serving import landed_views
 from dockpulse.schemas import VIEW_COLUMNS
 from dockpulse.sources.storage import append_once, latest_version, work_dir, write_version
 from dockpulse.sources.tables import read_arrivals, read_snapshots
@@ -36,21 +37,20 @@ def _width(snap, rows_per_chunk=None):
 
 # --- current views -----------------------------------------------------------
 
-def current_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Latest reading per station key, published as the view lookups read."""
-    return publish(spark, "current_stations", vw.current_stations(_snap(spark, data_dir)), out_dir)
+def current_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest reading per station key: the published view that lookups read."""
+    return landed_views(spark, data_dir)["current"].read(spark)
 
 
-def current_availability(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Availability of each station key's latest reading, published as the view lookups read."""
-    return publish(spark, "current_availability",
-                   vw.current_availability(_snap(spark, data_dir)), out_dir)
+def current_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Availability of each station key's latest reading, from the published view."""
+    return landed_views(spark, data_dir)["availability"].read(spark).select("key", "availability_pct")
 
 
-def stations_by_name(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Latest reading per exact station name over the whole history (names never retracted),
-    published as a view."""
-    return publish(spark, "stations_by_name", vw.stations_by_name(_snap(spark, data_dir)), out_dir)
+def stations_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest reading per exact station name over the whole history (names never retracted):
+    the published view that lookups by name read."""
+    return landed_views(spark, data_dir)["by_name"].read(spark)
 
 
 def default_as_of(snap: DataFrame):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.functions.codecs import int_to_be4
 
-_MARKER = "_COMMITTED"
+MARKER = "_COMMITTED"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -55,23 +55,40 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def data_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
-    """(path, time of change, bytes) of every data file of a table; folder may
-    also be a single file."""
-    fs, p = _hadoop_fs(spark, folder)
-    found, listing = [], fs.listFiles(p, True)
-    while listing.hasNext():
-        f = listing.next()
-        if f.getPath().getName()[0] not in "_.":
-            found.append((f.getPath().toString(), f.getModificationTime(), f.getLen()))
-    return found
+def list_files(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """(path, modified, bytes) of every data file below the folders (or single files) that exist."""
+    folders = [f for f in folders if _exists(spark, f)]
+    if not folders:
+        return spark.createDataFrame([], "path string, modified timestamp, bytes long")
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders).selectExpr(
+        "path", "modificationTime as modified", "length as bytes")
 
 
-def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The records appended to a folder so far; none if nothing was."""
-    if _exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _hadoop_fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Mark a version committed, with a text of its own; readers never see half of it."""
+    fs, p = _hadoop_fs(spark, f"{path}/{MARKER}")
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_{uuid.uuid4().hex}")
+    out = fs.create(draft, True)
+    out.write(text.encode())
+    out.close()
+    fs.delete(p, False)
+    if not fs.rename(draft, p):
+        raise OSError(f"could not commit {path}")
+
+
+def committed_text(spark: SparkSession, path: str) -> str:
+    """The text that write_marker committed a version with."""
+    fs, p = _hadoop_fs(spark, f"{path}/{MARKER}")
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def append_once(records: DataFrame, path: str, key: str = "seq") -> DataFrame:
@@ -89,7 +106,7 @@ def write_version(df: DataFrame, table_dir: str, version: int) -> str:
     spark = df.sparkSession
     path = version_path(table_dir, version)
     df.write.mode("overwrite").parquet(path)
-    _touch(spark, f"{path}/{_MARKER}")
+    _touch(spark, f"{path}/{MARKER}")
     return path
 
 
@@ -102,7 +119,7 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
         s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("v=")
     )
     for name in reversed(versions):
-        if _exists(spark, f"{table_dir}/{name}/{_MARKER}"):
+        if _exists(spark, f"{table_dir}/{name}/{MARKER}"):
             return f"{table_dir}/{name}"
     return None
 
@@ -130,13 +147,13 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     out = []
     for s in fs.listStatus(p):
         name = s.getPath().getName()
-        if name.startswith("v=") and _exists(spark, f"{table_dir}/{name}/{_MARKER}"):
+        if name.startswith("v=") and _exists(spark, f"{table_dir}/{name}/{MARKER}"):
             out.append(int(name[2:]))
     return sorted(out)
 
 
 def is_committed(spark: SparkSession, table_dir: str, version: int) -> bool:
-    return _exists(spark, f"{version_path(table_dir, version)}/{_MARKER}")
+    return _exists(spark, f"{version_path(table_dir, version)}/{MARKER}")
 
 
 def latest_before(spark: SparkSession, table_dir: str, version: int) -> str | None:
@@ -150,7 +167,7 @@ def commit_version(spark: SparkSession, table_dir: str, version: int, parts: dic
     path = version_path(table_dir, version)
     for name, df in parts.items():
         df.write.mode("overwrite").parquet(f"{path}/{name}")
-    _touch(spark, f"{path}/{_MARKER}")
+    _touch(spark, f"{path}/{MARKER}")
     return path
 
 

@@ -33,7 +33,9 @@ from dockpulse.operators import logdecode as ld
 from dockpulse.operators import views as vw
 from dockpulse.operators.sequence import chunk_width, with_previous, with_running
 from dockpulse.schemas import STATION_COLUMNS, VIEW_COLUMNS
+from dockpulse.sources.buckets import BucketedTable, commit_tables, open_tables
 from dockpulse.sources.storage import (
+    MARKER,
     commit_version,
     committed_versions,
     is_committed,
@@ -86,41 +88,62 @@ class VersionedState:
 
 # --- views --------------------------------------------------------------------
 
-def upsert_view(batch: DataFrame, batch_id: int, state: VersionedState, kind: str,
+class ViewState(VersionedState):
+    """A view in buckets; each batch's version rewrites the buckets it touches."""
+
+    def __init__(self, table_dir: str, keep: int = KEEP_VERSIONS):
+        super().__init__(table_dir, keep)
+        self.folders: set[str] = set()
+
+    def table(self, spark, version: int | None = None, name: str = "view") -> BucketedTable | None:
+        """The view at a version (default: the newest)."""
+        versions = committed_versions(spark, self.table_dir)
+        if version is None:
+            version = versions[-1] if versions else None
+        return open_tables(spark, self.table_dir, version)[name] if version in versions else None
+
+    def commit_view(self, spark, batch_id: int, table: BucketedTable) -> None:
+        commit_tables(spark, self.table_dir, batch_id, {"view": table})
+        self.written.append(batch_id)
+        own = version_path("", batch_id).lstrip("/")
+        self.folders |= {f for f in table.folders if f and f.startswith(own)}
+        self._expire(spark)
+
+    def _expire(self, spark) -> None:
+        """Forget versions beyond the last few, and remove folders that this process wrote and no version uses."""
+        versions = committed_versions(spark, self.table_dir)
+        for v in [w for w in self.written if w in versions[:-self.keep]]:
+            remove_own(spark, f"{version_path(self.table_dir, v)}/{MARKER}")
+            self.written.remove(v)
+        used = {f for v in committed_versions(spark, self.table_dir) for f in self.table(spark, v).folders}
+        for folder in self.folders - used:
+            remove_own(spark, f"{self.table_dir}/{folder}")
+        self.folders &= used
+
+
+def upsert_view(batch: DataFrame, batch_id: int, state: ViewState, kind: str,
                 changelog_dir: str | None = None, name_order="seq") -> None:
     """Merge a batch of readings into the current-station ("current"),
-    current-availability ("availability") or by-name ("by_name") view.
+    current-availability ("availability") or by-name ("by_name") view. Only the
+    buckets that hold the batch's keys are read and rewritten.
 
-    With changelog_dir, the current-station rows this batch changed (the
-    batch's latest reading per key, where it replaces the old row) are also
-    written there, one partition per batch: the view's changelog. name_order
-    tells which of a name's readings is the latest, where seq does not say so.
+    With changelog_dir, the rows this batch changed are also written there, with
+    the rows they replace (`old`), one partition per batch: the view's changelog
+    (see views.replay_changes). name_order tells which of a name's readings is
+    the latest, where seq does not say so.
     """
     spark = batch.sparkSession
     if state.done(spark, batch_id):
         return
-    prev = state.previous(spark, batch_id)
-    if kind == "current":
-        new = vw.current_stations(batch)
-        merged = vw.merge_view(spark.read.parquet(prev), new) if prev else new
-        if changelog_dir:
-            changed = new
-            if prev:
-                old = spark.read.parquet(prev).select("key", F.col("seq").alias("_old_seq"))
-                changed = new.join(old, "key", "left").where(
-                    F.col("_old_seq").isNull() | (F.col("seq") > F.col("_old_seq"))).drop("_old_seq")
-            changed.write.mode("overwrite").parquet(_partition(changelog_dir, batch_id))
-    elif kind == "availability":
-        new = vw.latest_by(batch.where(F.col("key").isNotNull()).select(
-            "key", "seq", availability_pct().alias("availability_pct")), "key")
-        merged = (vw.latest_by(spark.read.parquet(prev).unionByName(new), "key")
-                  if prev else new)
-    elif kind == "by_name":
-        new = vw.stations_by_name(batch, name_order)
-        merged = vw.merge_name_view(spark.read.parquet(prev), new, name_order) if prev else new
-    else:
-        raise ValueError(kind)
-    state.commit(spark, batch_id, merged)
+    older = [v for v in committed_versions(spark, state.table_dir) if v < batch_id]
+    order, key = name_order if kind == "by_name" else "seq", vw.VIEW_KEYS[kind]
+    new = vw.view_rows(batch, kind, name_order)
+    table = state.table(spark, older[-1]) if older else BucketedTable(state.table_dir, key, new.schema)
+    if changelog_dir:
+        new = new.persist()
+        vw.changed_rows(table.read(spark, table.touched(new)), new, key, order).write.mode("overwrite").parquet(_partition(changelog_dir, batch_id))
+    state.commit_view(spark, batch_id, table.upserted(new, lambda both: vw.latest_by(both, key, order), version_path("", batch_id).lstrip("/")))
+    new.unpersist()
 
 
 # --- alerts -------------------------------------------------------------------

@@ -23,6 +23,7 @@ from dockpulse.streaming.batches import (
     ALERT_METRICS,
     NAME_COLUMNS,
     VersionedState,
+    ViewState,
     decode_log_batch,
     emit_alerts,
     ingest_feed_batch,
@@ -69,14 +70,14 @@ def _read_partitions(spark, path, schema_cols):
 
 def _view_job(spark, data_dir, out_dir, trigger, max_files, kind, name):
     base, ck = _dirs(spark, name, out_dir)
-    state = VersionedState(f"{base}/view")
+    state = ViewState(f"{base}/view")
     changelog = f"{base}/changelog" if kind == "current" else None
 
     def step(batch, batch_id):
         upsert_view(batch, batch_id, state, kind, changelog)
 
     _run(_snapshot_stream(spark, data_dir, max_files), step, ck, trigger)
-    return spark.read.parquet(latest_version(spark, f"{base}/view"))
+    return state.table(spark).read(spark)
 
 
 def stream_current_stations(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -205,7 +206,7 @@ def stream_fanout_app(spark: SparkSession, data_dir: str, out_dir: str | None =
     base, ck = _dirs(spark, "stream_fanout_app", out_dir)
     src = source if source is not None else read_table_stream(
         spark, table_path(data_dir, "station_log"), schemas.LOG, max_files_per_trigger)
-    views = {k: VersionedState(f"{base}/{k}") for k in ("current", "availability", "by_name")}
+    views = {k: ViewState(f"{base}/{k}") for k in ("current", "availability", "by_name")}
     alert_state = VersionedState(f"{base}/alert_progress")
     turnover_state = VersionedState(f"{base}/turnover_state")
 
@@ -221,8 +222,7 @@ def stream_fanout_app(spark: SparkSession, data_dir: str, out_dir: str | None =
             readings.unpersist()
 
     _run(src, step, ck, trigger)
-    return spark.read.parquet(latest_version(spark, f"{base}/current")).select(
-        *schemas.VIEW_COLUMNS)
+    return views["current"].table(spark).read(spark).select(*schemas.VIEW_COLUMNS)
 
 
 def stream_station_silences(spark: SparkSession, data_dir: str, out_dir: str | None = None, trigger=None,

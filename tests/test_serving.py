@@ -40,7 +40,7 @@ def test_a_second_batch_of_edits_follows_the_first(spark, workdir):
     assert (second[5].name, second[5].seq) == ("C", 4)
     assert second[1] == first[1]
     assert [r.seq for r in edit_append(spark, folder, store).orderBy("seq").collect()] == [3, 4]
-    rejects = spark.read.parquet(store + "/edit_rejects").collect()
+    rejects = serving.rejected_edits(spark, store).collect()
     assert [(r.edit_id, r.reason) for r in rejects] == [(2, "null_field")]
 
 
@@ -50,15 +50,15 @@ def test_views_read_only_files_they_do_not_cover(spark, workdir, monkeypatch):
     source = [f"{folder}/station_snapshots.parquet"]
     serving.current_views(spark, source, workdir + "/views")
     land(snapshots(spark, [{"id": 1, "name": "C", "seq": 9}]), folder, "station_snapshots")
-    merged = []
-    merge = serving.vw.merge_view
-    monkeypatch.setattr(serving.vw, "merge_view", lambda old, new: merged.append(new.count()) or merge(old, new))
+    read = []
+    rows = serving.vw.view_rows
+    monkeypatch.setattr(serving.vw, "view_rows", lambda new, kind: read.append(new.count()) or rows(new, kind))
     views = serving.current_views(spark, source, workdir + "/views")
-    assert merged == [1]
-    assert sorted((r.key, r.name) for r in views["current"].collect()) == [(1, "C"), (2, "B")]
-    assert sorted(r.name for r in views["by_name"].collect()) == ["A", "B", "C"]
+    assert read == [1, 1, 1]
+    assert sorted((r.key, r.name) for r in views["current"].read(spark).collect()) == [(1, "C"), (2, "B")]
+    assert sorted(r.name for r in views["by_name"].read(spark).collect()) == ["A", "B", "C"]
     serving.current_views(spark, source, workdir + "/views")
-    assert merged == [1]
+    assert read == [1, 1, 1]
 
 
 def test_views_are_rebuilt_when_the_history_is_rewritten(spark, workdir):
@@ -66,7 +66,7 @@ def test_views_are_rebuilt_when_the_history_is_rewritten(spark, workdir):
     snapshots(spark, [{"id": 1}, {"id": 2}]).write.parquet(path)
     serving.current_views(spark, [path], workdir + "/views")
     snapshots(spark, [{"id": 3}]).write.mode("overwrite").parquet(path)
-    assert [r.key for r in serving.current_views(spark, [path], workdir + "/views")["current"].collect()] == [3]
+    assert [r.key for r in serving.current_views(spark, [path], workdir + "/views")["current"].read(spark).collect()] == [3]
 
 
 def test_an_outlying_seq_and_a_burst_leave_chunks_bounded(spark):

@@ -21,9 +21,9 @@ from dockpulse.operators import views as vw
 from dockpulse.plans import feed as feed_jobs
 from dockpulse.plans import log as log_jobs
 from dockpulse.plans import snapshots as snap_jobs
-from dockpulse.sources.storage import latest_version
 from dockpulse.sources.tables import read_snapshots
 from dockpulse.streaming import jobs
+from dockpulse.streaming.batches import ViewState, upsert_view
 from snapshots_builder import snapshot_rows
 
 
@@ -235,9 +235,9 @@ def test_fanout_equals_a_walk_over_the_log(spark, data_root, tmp_path, cuts):
     accepted = log_jobs.log_decode(spark, f"{data_root}/sf0.001", str(tmp_path / "batch")).collect()
     current, names, turnover, late, low = _fanout_expected(accepted)
     assert {r["key"]: (r["name"], r["dock_bikes"]) for r in view.collect()} == current
-    by_name = spark.read.parquet(latest_version(spark, f"{out}/by_name"))
+    by_name = ViewState(f"{out}/by_name").table(spark).read(spark)
     assert {r["name"]: r["key"] for r in by_name.collect()} == names
-    assert spark.read.parquet(latest_version(spark, f"{out}/availability")).count() == len(current)
+    assert ViewState(f"{out}/availability").table(spark).read(spark).count() == len(current)
     assert {r["seq"]: r["net_change"] for r in spark.read.parquet(f"{out}/turnover").collect()} == turnover
     assert spark.read.parquet(f"{out}/late").count() == late
     assert spark.read.parquet(f"{out}/alerts").count() == spark.read.parquet(f"{out}/alert_log").count() == low
