@@ -55,9 +55,13 @@ def hourly_features(snap: DataFrame, threshold: float = 10.0) -> DataFrame:
 def low_stock_forecast(spark: SparkSession, data_dir: str, train_share: float = 0.7) -> DataFrame:
     """Per key and hour: probability of an alert in the next hour, the
     prediction, the actual outcome (NULL in the newest hour, whose next hour is
-    unknown) and whether the row was held out."""
+    unknown) and whether the row was held out. Readings of less than two hours
+    teach nothing: their rows have no probability."""
     h = hourly_features(read_snapshots(spark, data_dir)).persist()
     bounds = h.agg(F.min("_h").alias("lo"), F.max("_h").alias("hi")).first()
+    if bounds["lo"] == bounds["hi"]:
+        unknown = [F.lit(None).cast(t).alias(n) for n, t in (("probability", "double"), ("predicted", "int"), ("actual", "int"))]
+        return h.select("key", "window_start", *unknown, F.lit(False).alias("held_out"))
     cut = bounds["lo"] + int((bounds["hi"] - bounds["lo"]) * train_share)
     h = h.withColumn("held_out", F.col("_h") > F.lit(cut))
     # What follows the newest hour is not known yet.

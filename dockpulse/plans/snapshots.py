@@ -75,8 +75,8 @@ def current_low_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_cut(snap: DataFrame) -> int:
-    """A seq cut near the end of the history (approximate 90th percentile)."""
-    return int(snap.approxQuantile("seq", [0.9], 0.001)[0])
+    """A seq cut near the end of the history (approximate 90th percentile; 0 without readings)."""
+    return int((snap.approxQuantile("seq", [0.9], 0.001) or [0])[0])
 
 
 def view_upsert(spark: SparkSession, data_dir: str, cut: int | None = None,
