@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockpulse.llm.tables import stored
 from dockpulse.llm.textscan import NOT_ALNUM, in_parts, scan_words, shingles
 
 #: Items per index; a larger benchmark is searched one index after another.
@@ -45,6 +46,30 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return " ".join(words[:at]), " ".join(words[at:])
 
 
+def item_pieces(texts) -> tuple[list[int], list[np.ndarray]]:
+    """The items' words in pieces of equal length, half a passage at most, and the item of each piece."""
+    words = scan_words(texts, NOT_ALNUM)
+    item_of, pieces = [], []
+    for i in range(len(texts)):
+        own = words.hashes[words.bounds[i]:words.bounds[i + 1]]
+        if len(own):
+            parts = np.array_split(own, -(-len(own) // (PASSAGE_WORDS // 2)))
+            item_of += [i] * len(parts)
+            pieces += parts
+    return item_of, pieces
+
+
+@dataclass
+class Statistics:
+    """What BM25 weighs terms by, over all items whatever the index: the pieces
+    that hold each of `terms` (sorted), their number and mean length."""
+
+    terms: np.ndarray
+    held: np.ndarray
+    pieces: int
+    mean_length: float
+
+
 @dataclass
 class ItemIndex:
     """Postings of (piece of an item, impact) by term. Impacts are BM25 shares of
@@ -64,24 +89,18 @@ class ItemIndex:
     answer: list[np.ndarray]
 
     @staticmethod
-    def build(ids: list, texts: list[str]) -> ItemIndex:
-        words = scan_words(pa.array(texts, pa.string()), NOT_ALNUM)
-        item_of, pieces = [], []
-        for i in range(len(texts)):
-            own = words.hashes[words.bounds[i]:words.bounds[i + 1]]
-            for at in range(0, len(own), PASSAGE_WORDS // 2):
-                item_of.append(i)
-                pieces.append(own[at:at + PASSAGE_WORDS // 2])
+    def build(ids: list, texts: list[str], shared: Statistics) -> ItemIndex:
+        item_of, pieces = item_pieces(pa.array(texts, pa.string()))
         n = len(pieces)
-        mean = sum(map(len, pieces)) / max(1, n)
         counted = [np.unique(p, return_counts=True) for p in pieces]
         every = np.concatenate([c[0] for c in counted]) if n else np.zeros(0, np.uint64)
         piece = np.repeat(np.arange(n), [len(c[0]) for c in counted])
         often = np.concatenate([c[1] for c in counted]) if n else np.zeros(0)
-        terms, at, df = np.unique(every, return_inverse=True, return_counts=True)
+        terms, at = np.unique(every, return_inverse=True)
+        df = shared.held[np.searchsorted(shared.terms, terms)]
         length = np.array([len(p) for p in pieces], float)
-        idf = np.log(1 + (n - df + 0.5) / (df + 0.5))
-        impact = idf[at] * often * (_K1 + 1) / (often + _K1 * (1 - _B + _B * length[piece] / max(1, mean))) if n else np.zeros(0)
+        idf = np.log(1 + (shared.pieces - df + 0.5) / (df + 0.5))
+        impact = idf[at] * often * (_K1 + 1) / (often + _K1 * (1 - _B + _B * length[piece] / max(1, shared.mean_length))) if n else np.zeros(0)
         impact = impact / np.maximum(np.bincount(piece, impact, n), 1e-9)[piece] if n else impact
         order = np.lexsort((piece, at))
         at, piece, impact = at[order], piece[order], impact[order]
@@ -152,13 +171,32 @@ def find_hits(index: ItemIndex, column, threshold: float, overlap: float) -> lis
     return out
 
 
+def _term_counts(batches):
+    """(part, term, held, words): pieces that hold a term; without a term, all pieces and their words."""
+    for batch in batches:
+        part = batch.column(0).to_numpy()
+        item_of, pieces = item_pieces(batch.column(1))
+        rows = [(part[i], None, 1, len(p)) for i, p in zip(item_of, pieces)]
+        rows += [(part[i], t, 1, 0) for i, p in zip(item_of, pieces) for t in np.unique(p).view(np.int64).tolist()]
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(4)], ["part", "term", "held", "words"])
+
+
 def _indexes(items: DataFrame, id_col: str, text_col: str):
     rows = items.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("text rlike '[^\\\\s]'").distinct()
     parts = max(1, math.ceil(rows.count() / INDEX_ITEMS))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(parts)))
+    sums = [F.sum("held").alias("held"), F.sum("words").alias("words")]
+    counted = stored(rows.select("part", "text").mapInArrow(_term_counts, "part long, term long, held long, words long").groupBy("part", "term").agg(*sums), "benchmark-terms")
+    by_term = counted.where("term is not null").groupBy("term").agg(F.sum("held").alias("held"))
+    pieces, words = counted.where("term is null").agg(*sums).first()
     for k in range(parts):
-        own = rows.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == k).orderBy("id", "text").collect()
+        own = rows.where(F.col("part") == k).orderBy("id", "text").collect()
         if own:
-            yield ItemIndex.build([r.id for r in own], [r.text for r in own])
+            held = by_term.join(counted.where((F.col("part") == k) & F.col("term").isNotNull()).select("term"), "term").toArrow()
+            terms = held.column("term").to_numpy().view(np.uint64)
+            order = np.argsort(terms)
+            shared = Statistics(terms[order], held.column("held").to_numpy()[order], pieces, words / pieces if pieces else 0.0)
+            yield ItemIndex.build([r.id for r in own], [r.text for r in own], shared)
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",

@@ -3,8 +3,7 @@
 Terms are a text's distinct words and word beginnings, hashed into buckets.
 Beside a weight, each term has a short vector; the products of the vectors
 score pairs of terms, so an insult next to a mention of a group can weigh more
-than both alone. Only terms clearly more frequent in toxic texts take part, so
-neither a text's length nor its style hides an insult.
+than both alone, and a harmless context can take an insult's weight away.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ _BITS = 18
 _PREFIXES = (4, 5, 6)
 TERMS = 2048
 FACTORS = 8
+#: Share of texts that hold two terms from which on these may interact.
+PAIR_SHARE = 0.02
 
 
 def text_terms(column) -> tuple[np.ndarray, np.ndarray]:
@@ -57,17 +58,46 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
+def _held(rows: np.ndarray, buckets: np.ndarray, chosen: np.ndarray, n: int) -> np.ndarray:
+    """Which of n texts hold which of the chosen buckets."""
+    slot = np.full(1 << _BITS, -1, np.int32)
+    slot[chosen] = np.arange(len(chosen))
+    x = np.zeros((n, len(chosen)), np.uint8)
+    used = slot[buckets] >= 0
+    x[rows[used], slot[buckets[used]]] = 1
+    return x
+
+
 def _telling_terms(labels: np.ndarray, rows: np.ndarray, buckets: np.ndarray, n: int) -> np.ndarray:
-    """The buckets most clearly held by a larger share of toxic texts, by more than three standard errors."""
+    """The buckets clearly more frequent in toxic texts (over three standard errors;
+    n at most) or in others (over six), and those that tell only beside another:
+    texts with both are toxic clearly more or less often than texts with either
+    (over six errors, as many pairs are tried). Pairs count from PAIR_SHARE of all
+    texts on, or a few long texts could make them."""
     positive = labels[rows] == 1
     ones = np.bincount(buckets[positive], minlength=1 << _BITS)
-    zeros = np.bincount(buckets[~positive], minlength=1 << _BITS)
+    both = ones + np.bincount(buckets[~positive], minlength=1 << _BITS)
     n1, n0 = max(1, (labels == 1).sum()), max(1, (labels == 0).sum())
-    share = (ones + zeros) / (n1 + n0)
-    z = (ones / n1 - zeros / n0) / np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0) + 1e-12)
-    z[ones + zeros < 3] = 0
-    best = np.argsort(-z, kind="stable")[:n]
-    return np.sort(best[z[best] > 3])
+    share = both / (n1 + n0)
+    spread = share * (1 - share)
+    z = (ones / n1 - (both - ones) / n0) / np.sqrt(spread * (1 / n1 + 1 / n0) + 1e-12)
+    z = np.maximum(z, -z / 2)
+    z[both < 3] = 0
+    clear = np.argsort(-z, kind="stable")[:n]
+    clear = clear[z[clear] > 3]
+
+    common = np.argsort(-spread, kind="stable")[:n // 2]
+    common = common[spread[common] > 0]
+    x = _held(rows, buckets, common, len(labels))
+    pairs, toxic = np.zeros((2, len(common), len(common)), np.float32)
+    for at in range(0, len(labels), 2000):
+        part = x[at:at + 2000].astype(np.float32)
+        pairs += part.T @ part
+        toxic += (part * labels[at:at + 2000, None].astype(np.float32)).T @ part
+    alone = (ones[common] / both[common])[:, None]
+    error = np.abs(toxic - pairs * alone) / np.sqrt(pairs * alone * (1 - alone) + 1)
+    beside = common[((np.minimum(error, error.T) > 6) & (pairs >= PAIR_SHARE * len(labels))).any(1)] if len(common) else common
+    return np.union1d(clear, beside)
 
 
 def fit_machine(labels: np.ndarray, rows: np.ndarray, buckets: np.ndarray, epochs: int = 30) -> FactorizationMachine:
@@ -76,9 +106,7 @@ def fit_machine(labels: np.ndarray, rows: np.ndarray, buckets: np.ndarray, epoch
     chosen = _telling_terms(labels, rows, buckets, TERMS) if len(labels) else np.zeros(0, np.int64)
     slot = np.full(1 << _BITS, -1, np.int32)
     slot[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(labels), len(chosen)), np.uint8)
-    used = slot[buckets] >= 0
-    x[rows[used], slot[buckets[used]]] = 1
+    x = _held(rows, buckets, chosen, len(labels))
     rate = (labels.sum() + 0.5) / (len(labels) + 1)
     model = FactorizationMachine(slot, np.array([np.log(rate / (1 - rate))]), np.zeros(len(chosen)), rng.normal(0, 0.05, (len(chosen), FACTORS)))
     adam = Adam([model.bias, model.weights, model.vectors], 0.02)

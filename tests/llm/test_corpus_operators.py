@@ -176,10 +176,23 @@ def test_interactions_are_learned():
     has = rng.random((4000, 2)) < 0.5
     labels = (has[:, 0] & has[:, 1]).astype(float)
     texts = [" ".join(["plain", "ally"] * 2 + ["zorg"] * int(a) + ["blix"] * int(b)) for a, b in has]
-    rows, buckets = toxicity.text_terms(pa.array(texts))
-    model = toxicity.fit_machine(labels, rows, buckets)
-    score = model.score(pa.array(texts))
-    assert ((score >= 0.5) == labels).mean() > 0.99
+    assert held_out_accuracy(texts, labels) > 0.99
+
+
+def held_out_accuracy(texts, labels):
+    """Fitted on the first half of the texts, measured on the other."""
+    half = len(texts) // 2
+    rows, buckets = np.unique(np.stack(toxicity.text_terms(pa.array(texts[:half]))), axis=1)
+    score = toxicity.fit_machine(labels[:half], rows, buckets).score(pa.array(texts[half:]))
+    return ((score >= 0.5) == labels[half:]).mean()
+
+
+@pytest.mark.parametrize("toxic", [lambda a, b: a != b, lambda a, b: a and not b], ids=["exactly one", "unless the other"])
+def test_terms_that_matter_only_beside_others_take_part(toxic):
+    rng = random.Random(6)
+    has = [(rng.random() < 0.5, rng.random() < 0.5) for _ in range(6000)]
+    texts = [" ".join([words(rng, 20, 60), "zorg" * a, "blix" * b]) for a, b in has]
+    assert held_out_accuracy(texts, np.array([float(toxic(a, b)) for a, b in has])) > 0.95
 
 
 def test_classifiers_on_held_out_and_odd_rows(spark, odd, empty):
@@ -243,6 +256,18 @@ def test_benchmark_items_are_found_and_clean_texts_kept(spark, odd, empty):
     assert decontaminate.benchmark_hits(docs, bench.where("item_id > 7")).count() == 0
 
 
+def test_hits_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    rng = random.Random(21)
+    items = [f"{words(rng, rng.choice([8, 20, 65, 130]), 300)}? {words(rng, 6, 300)}." for _ in range(40)]
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    swap = lambda text: " ".join(w if rng.random() < 0.8 else words(rng, 1, 300) for w in text.split())
+    docs = table(spark, [(i, f"{words(rng, 60, 300)} {swap(text)} {words(rng, 60, 300)}") for i, text in enumerate(items)])
+    found = lambda: {tuple(round(v, 9) for v in r) for r in decontaminate.benchmark_hits(docs, bench, threshold=0.6).collect()}
+    one = found()
+    monkeypatch.setattr(decontaminate, "INDEX_ITEMS", 5)
+    assert found() == one and 10 < len(one) < 40
+
+
 # --- pseudonyms
 
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
