@@ -89,14 +89,16 @@ class ItemIndex:
     answer: list[np.ndarray]
 
     @staticmethod
-    def build(ids: list, texts: list[str], shared: Statistics) -> ItemIndex:
+    def build(ids: list, texts: list[str], shared: Statistics | None = None) -> ItemIndex:
+        """Without shared statistics, these items are all there are."""
         item_of, pieces = item_pieces(pa.array(texts, pa.string()))
         n = len(pieces)
         counted = [np.unique(p, return_counts=True) for p in pieces]
         every = np.concatenate([c[0] for c in counted]) if n else np.zeros(0, np.uint64)
         piece = np.repeat(np.arange(n), [len(c[0]) for c in counted])
         often = np.concatenate([c[1] for c in counted]) if n else np.zeros(0)
-        terms, at = np.unique(every, return_inverse=True)
+        terms, at, own = np.unique(every, return_inverse=True, return_counts=True)
+        shared = shared or Statistics(terms, own, n, sum(map(len, pieces)) / max(1, n))
         df = shared.held[np.searchsorted(shared.terms, terms)]
         length = np.array([len(p) for p in pieces], float)
         idf = np.log(1 + (shared.pieces - df + 0.5) / (df + 0.5))

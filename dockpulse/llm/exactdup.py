@@ -1,9 +1,10 @@
 """Exact duplicates owned by the terminal nodes of compressed radix tries.
 
-Each scan task first inserts its own texts into tries, so of many equal texts
+Each scan task first inserts its own texts into a trie, so of many equal texts
 one copy per task is sent on. Those copies are dealt by length and content
-hash, and sorted, so the tries of a partition fill one subtree after another;
-a finished subtree is written out and dropped, and memory holds one at a time.
+hash, and every partition inserts its texts into one trie in the order of their
+bytes. What that order has passed can't change any more: such subtrees are
+written out and dropped, so memory holds the branches of one text at a time.
 Texts are compared byte by byte: equal hashes alone never make duplicates.
 """
 
@@ -46,10 +47,29 @@ class Trie:
         self.edges: dict[int, tuple[bytes, Trie]] = {}
         self.terminal: Terminal | None = None
 
-    def insert(self, text: bytes) -> tuple[Terminal, bool]:
-        """The terminal of text, and whether it is new."""
+    def terminals(self) -> list[Terminal]:
+        """Of all texts in the trie."""
+        found, open_nodes = [], [self]
+        while open_nodes:
+            node = open_nodes.pop()
+            found += [node.terminal] if node.terminal else []
+            open_nodes += [below for _, below in node.edges.values()]
+        return found
+
+    def pass_by(self, byte: int) -> list[Terminal]:
+        """Drop what sorts before texts that go on with this byte here; returns the terminals dropped."""
+        found, self.terminal = [self.terminal] if self.terminal else [], None
+        for first in [b for b in self.edges if b < byte]:
+            found += self.edges.pop(first)[1].terminals()
+        return found
+
+    def insert(self, text: bytes, passed: list | None = None) -> tuple[Terminal, bool]:
+        """The terminal of text, and whether it is new. With `passed`, texts come in
+        the order of their bytes, and terminals that the order has passed move there."""
         node, at = self, 0
         while at < len(text):
+            if passed is not None:
+                passed += node.pass_by(text[at])
             label, below = node.edges.get(text[at], (b"", None))
             if below is None:
                 below = Trie()
@@ -88,7 +108,7 @@ def _local_groups(docs: DataFrame, id_col: str, text_col: str, keep_largest: boo
         from pyspark import TaskContext
 
         group = TaskContext.get().partitionId() << 33
-        tries: dict[tuple[int, bytes], Trie] = {}
+        trie = Trie()
         rows: list[list] = []
         found: list[tuple[Terminal, list]] = []
         held = 0
@@ -96,7 +116,7 @@ def _local_groups(docs: DataFrame, id_col: str, text_col: str, keep_largest: boo
             for number, key, text in zip(*(batch.column(i) for i in range(3))):
                 data = (text.as_py() or "").encode().lower()
                 digest = hashlib.sha256(data).digest()
-                terminal, new = tries.setdefault((len(data), digest[:8]), Trie()).insert(data)
+                terminal, new = trie.insert(data)
                 if new:
                     group += 1
                     row = [number.as_py(), key.as_py(), group, len(data), int.from_bytes(digest[:8], "big", signed=True), digest.hex(), data, None, 0]
@@ -110,7 +130,7 @@ def _local_groups(docs: DataFrame, id_col: str, text_col: str, keep_largest: boo
                     for t, first in found:
                         first[7:] = t.owner, t.size
                     yield written(rows)
-                    tries, rows, found, held = {}, [], [], 0
+                    trie, rows, found, held = Trie(), [], [], 0
         for t, first in found:
             first[7:] = t.owner, t.size
         if rows:
@@ -122,28 +142,24 @@ def _local_groups(docs: DataFrame, id_col: str, text_col: str, keep_largest: boo
 
 def _owners(local: DataFrame, keep_largest: bool) -> DataFrame:
     """(local_group, keep_id, group_size), from tries over each distinct text of each task."""
-    def written(subtree: list[Terminal]) -> pa.RecordBatch:
-        rows = [(m, t.owner, t.size) for t in subtree for m in t.members]
+    def written(passed: list[Terminal]) -> pa.RecordBatch:
+        rows = [(m, t.owner, t.size) for t in passed for m in t.members]
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["local_group", "keep_id", "group_size"])
 
     def run(batches):
-        at, trie, subtree = None, Trie(), []
+        trie, passed = Trie(), []
         for batch in batches:
             for row in zip(*batch.columns):
-                group, length, content, text, owner, size = (x.as_py() for x in row)
-                if (length, content) != at:
-                    if subtree:
-                        yield written(subtree)
-                    at, trie, subtree = (length, content), Trie(), []
-                terminal, new = trie.insert(text)
-                if new:
-                    subtree.append(terminal)
-                terminal.add(owner, size, group, keep_largest)
-        if subtree:
-            yield written(subtree)
-
-    firsts = local.where("text is not null").select("local_group", "n_bytes", "text_hash", "text", "owner", "size")
-    return (firsts.repartition("n_bytes", "text_hash").sortWithinPartitions("n_bytes", "text_hash")
+                group, text, owner, size = (x.as_py() for x in row)
+                trie.insert(text, passed)[0].add(owner, size, group, keep_largest)
+            if passed:
+                yield written(passed)
+                passed = []
+        if rest := trie.terminals():
+            yield written(rest)
+
+    firsts = local.where("text is not null").select("local_group", "text", "owner", "size", "n_bytes", "text_hash")
+    return (firsts.repartition("n_bytes", "text_hash").select("local_group", "text", "owner", "size").sortWithinPartitions("text")
             .mapInArrow(run, "local_group long, keep_id long, group_size long"))
 
 

@@ -414,3 +414,19 @@ def test_weak_parts_count_only_beside_their_complements(spark):
     rows.append(rows[2])
     got = sorted((r.doc_id, sorted(s.split(":")[0] for s in r.spans.split(",") if s)) for r in secrets.find_secrets(table(spark, rows)).collect())
     assert got == [(1, []), (2, ["access"]), (3, ["access", "endpoint", "value"]), (3, ["access", "endpoint", "value"]), (4, ["access"]), (5, ["access"])]
+
+
+def test_sorted_texts_leave_the_trie_once_they_are_passed():
+    rng = random.Random(8)
+    texts = sorted(bytes(rng.choice(b"ab") for _ in range(rng.randrange(9))) for _ in range(600))
+    trie, passed, most = exactdup.Trie(), [], 0
+    for i, text in enumerate(texts):
+        trie.insert(text, passed)[0].add(i, 1, text, False)
+        most = max(most, len(trie.terminals()))
+    assert most == 1 and len(trie.edges) <= 1
+    found = {t.members[0]: (t.owner, t.size) for t in [*passed, *trie.terminals()]}
+    assert found == {t: (texts.index(t), texts.count(t)) for t in texts}
+    unsorted = exactdup.Trie()
+    for text in rng.sample(texts, len(texts)):
+        unsorted.insert(text)
+    assert len(unsorted.terminals()) == len(found) and len(unsorted.edges) == 2
