@@ -15,6 +15,8 @@ process wrote itself are removed as it goes.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -26,7 +28,7 @@ from pyspark.sql.types import (
 )
 
 from dockpulse.functions.codecs import double_to_be8, int_to_be4
-from dockpulse.functions.metrics import availability_pct, turnover_pct, window_start
+from dockpulse.functions.metrics import HOUR_MICROS, availability_pct, turnover_pct, window_start
 from dockpulse.operators import alerts as al
 from dockpulse.operators import feed as fd
 from dockpulse.operators import logdecode as ld
@@ -36,12 +38,15 @@ from dockpulse.schemas import STATION_COLUMNS, VIEW_COLUMNS
 from dockpulse.sources.buckets import BucketedTable, commit_tables, open_tables
 from dockpulse.sources.storage import (
     MARKER,
+    committed_text,
     commit_version,
     committed_versions,
     is_committed,
     latest_before,
     remove_own,
+    subfolders,
     version_path,
+    write_marker,
     write_version,
 )
 
@@ -88,39 +93,83 @@ class VersionedState:
 
 # --- views --------------------------------------------------------------------
 
-class ViewState(VersionedState):
-    """A view in buckets; each batch's version rewrites the buckets it touches."""
+class FolderState(VersionedState):
+    """State in parts, each in a folder of its own. A version lists the folder of
+    every part, and points to older versions' folders for what did not change."""
 
     def __init__(self, table_dir: str, keep: int = KEEP_VERSIONS):
         super().__init__(table_dir, keep)
         self.folders: set[str] = set()
 
-    def table(self, spark, version: int | None = None, name: str = "view") -> BucketedTable | None:
-        """The view at a version (default: the newest)."""
-        versions = committed_versions(spark, self.table_dir)
-        if version is None:
-            version = versions[-1] if versions else None
-        return open_tables(spark, self.table_dir, version)[name] if version in versions else None
+    def before(self, spark, batch_id: int) -> int | None:
+        """The newest version older than a batch."""
+        return max((v for v in committed_versions(spark, self.table_dir) if v < batch_id), default=None)
 
-    def commit_view(self, spark, batch_id: int, table: BucketedTable) -> None:
-        commit_tables(spark, self.table_dir, batch_id, {"view": table})
-        self.written.append(batch_id)
-        own = version_path("", batch_id).lstrip("/")
-        self.folders |= {f for f in table.folders if f and f.startswith(own)}
-        self._expire(spark)
+    def used(self, spark, version: int) -> set[str]:
+        """The folders that a version lists."""
+        raise NotImplementedError
 
-    def _expire(self, spark) -> None:
+    def committed(self, spark, batch_id: int) -> None:
         """Forget versions beyond the last few, and remove folders that this process wrote and no version uses."""
+        self.written.append(batch_id)
+        self.folders |= {f for f in self.used(spark, batch_id) if f.startswith(_folder(batch_id))}
         versions = committed_versions(spark, self.table_dir)
         for v in [w for w in self.written if w in versions[:-self.keep]]:
             remove_own(spark, f"{version_path(self.table_dir, v)}/{MARKER}")
             self.written.remove(v)
-        used = {f for v in committed_versions(spark, self.table_dir) for f in self.table(spark, v).folders}
+        used = set().union(*(self.used(spark, v) for v in committed_versions(spark, self.table_dir)))
         for folder in self.folders - used:
             remove_own(spark, f"{self.table_dir}/{folder}")
         self.folders &= used
 
 
+def _folder(version: int) -> str:
+    return version_path("", version).lstrip("/")
+
+
+class ViewState(FolderState):
+    """A view in buckets; each batch's version rewrites the buckets it touches."""
+
+    def table(self, spark, version: int | None = None) -> BucketedTable | None:
+        """The view at a version (default: the newest)."""
+        versions = committed_versions(spark, self.table_dir)
+        if version is None:
+            version = versions[-1] if versions else None
+        return open_tables(spark, self.table_dir, version)["view"] if version in versions else None
+
+    def used(self, spark, version: int) -> set[str]:
+        return {f for f in self.table(spark, version).folders if f}
+
+    def commit_view(self, spark, batch_id: int, table: BucketedTable) -> None:
+        commit_tables(spark, self.table_dir, batch_id, {"view": table})
+        self.committed(spark, batch_id)
+
+
+class HourlyState(FolderState):
+    """Accumulators in a folder for each hour; each batch's version rewrites the
+    hours it touches and leaves out those that have expired."""
+
+    def hours(self, spark, version: int | None) -> dict[int, str]:
+        """The folder of every hour (in hours since the epoch) that a version holds."""
+        return {} if version is None else {int(h): f for h, f in json.loads(committed_text(spark, version_path(self.table_dir, version))).items()}
+
+    def used(self, spark, version: int) -> set[str]:
+        return {*self.hours(spark, version).values(), f"{_folder(version)}/meta"}
+
+    def read(self, spark, folders, schema) -> DataFrame:
+        paths = [f"{self.table_dir}/{f}" for f in folders]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    def commit_hours(self, spark, batch_id: int, windows: DataFrame, older: dict[int, str], meta: DataFrame, oldest: int) -> None:
+        """Publish windows (their hour as `hour`) with the older hours that they don't replace, from hour `oldest` on."""
+        path, folder = version_path(self.table_dir, batch_id), _folder(batch_id)
+        meta.write.mode("overwrite").parquet(f"{path}/meta")
+        windows.hint("rebalance", "hour").write.mode("overwrite").partitionBy("hour").parquet(f"{path}/windows")
+        new = {int(n.rpartition("=")[2]): f"{folder}/windows/{n}" for n in subfolders(spark, f"{path}/windows") if n.startswith("hour=")}
+        write_marker(spark, path, json.dumps({h: f for h, f in {**older, **new}.items() if h >= oldest}))
+        self.committed(spark, batch_id)
+
+
 def upsert_view(batch: DataFrame, batch_id: int, state: ViewState, kind: str,
                 changelog_dir: str | None = None, name_order="seq") -> None:
     """Merge a batch of readings into the current-station ("current"),
@@ -135,14 +184,14 @@ def upsert_view(batch: DataFrame, batch_id: int, state: ViewState, kind: str,
     spark = batch.sparkSession
     if state.done(spark, batch_id):
         return
-    older = [v for v in committed_versions(spark, state.table_dir) if v < batch_id]
+    older = state.before(spark, batch_id)
     order, key = name_order if kind == "by_name" else "seq", vw.VIEW_KEYS[kind]
     new = vw.view_rows(batch, kind, name_order)
-    table = state.table(spark, older[-1]) if older else BucketedTable(state.table_dir, key, new.schema)
+    table = state.table(spark, older) if older is not None else BucketedTable(state.table_dir, key, new.schema)
     if changelog_dir:
         new = new.persist()
         vw.changed_rows(table.read(spark, table.touched(new)), new, key, order).write.mode("overwrite").parquet(_partition(changelog_dir, batch_id))
-    state.commit_view(spark, batch_id, table.upserted(new, lambda both: vw.latest_by(both, key, order), version_path("", batch_id).lstrip("/")))
+    state.commit_view(spark, batch_id, table.upserted(new, lambda both: vw.latest_by(both, key, order), _folder(batch_id)))
     new.unpersist()
 
 
@@ -203,7 +252,7 @@ _META = StructType([StructField("stream", IntegerType()),
                     StructField("max_event_time", TimestampType())])
 
 
-def turnover_batch(batch: DataFrame, batch_id: int, out_dir: str, state: VersionedState,
+def turnover_batch(batch: DataFrame, batch_id: int, out_dir: str, state: HourlyState,
                    lateness_hours: int = LATENESS_HOURS, drop_seen: bool = True) -> None:
     """Running hourly turnover for the batch's readings, continuing each
     (key, hour) from the accumulators of earlier batches.
@@ -216,14 +265,14 @@ def turnover_batch(batch: DataFrame, batch_id: int, out_dir: str, state: Version
     as only records of one partition have an order; the snapshot history is
     one stream. The rule is per reading, so the result does not depend on how
     the stream is cut into micro-batches. Accumulators of hours that no
-    non-late reading can reach any more are dropped.
+    non-late reading can reach any more are dropped, a folder each.
     """
     spark = batch.sparkSession
     if state.done(spark, batch_id):
         return
-    prev = state.previous(spark, batch_id)
-    meta = spark.read.parquet(prev + "/meta") if prev else spark.createDataFrame([], _META)
-    windows = spark.read.parquet(prev + "/windows") if prev else spark.createDataFrame([], _WINDOWS)
+    prev = state.before(spark, batch_id)
+    meta = state.read(spark, [] if prev is None else [f"{_folder(prev)}/meta"], _META)
+    hours = state.hours(spark, prev)
 
     stream = F.col("stream") if "stream" in batch.columns else F.lit(0)
     rows = batch.where(F.col("key").isNotNull()).select(
@@ -252,6 +301,9 @@ def turnover_batch(batch: DataFrame, batch_id: int, out_dir: str, state: Version
             window_start().alias("window_start"),
             F.lit(None).cast("bigint").alias("_carried"))
         touched = ok.select("key", "window_start").distinct()
+        hour = (F.unix_micros("window_start") / HOUR_MICROS).cast("bigint")
+        again = [hours[h] for (h,) in ok.select(hour).distinct().collect() if h in hours]
+        windows = state.read(spark, again, _WINDOWS)
         carry = windows.join(touched, ["key", "window_start"], "left_semi").select(
             F.col("last_seq").alias("seq"), "key",
             F.lit(None).cast("timestamp").alias("event_time"),
@@ -285,10 +337,9 @@ def turnover_batch(batch: DataFrame, batch_id: int, out_dir: str, state: Version
         kept = windows.join(touched, ["key", "window_start"], "left_anti").unionByName(last)
         meta = meta.unionByName(r.select("stream", F.col("seq").alias("max_seq"), F.col("event_time").alias("max_event_time")))
         meta = meta.groupBy("stream").agg(F.max("max_seq").alias("max_seq"), F.max("max_event_time").alias("max_event_time"))
-        slowest = meta.agg(F.min("max_event_time")).first()[0]
-        if slowest is not None:
-            kept = kept.where(F.col("window_start") > F.lit(slowest) - F.expr(f"INTERVAL {int(lateness_hours) + 1} HOURS"))
-        state.commit(spark, batch_id, {"windows": kept, "meta": meta})
+        slowest = meta.agg(F.unix_micros(F.min("max_event_time"))).first()[0]
+        oldest = min(hours, default=0) if slowest is None else slowest // HOUR_MICROS - int(lateness_hours)
+        state.commit_hours(spark, batch_id, kept.withColumn("hour", hour), hours, meta, oldest)
     finally:
         for cached in (d, r, rows):
             if cached is not None:

@@ -22,6 +22,7 @@ from dockpulse.operators.logdecode import read_accepted
 from dockpulse.streaming.batches import (
     ALERT_METRICS,
     NAME_COLUMNS,
+    HourlyState,
     VersionedState,
     ViewState,
     decode_log_batch,
@@ -146,7 +147,7 @@ def stream_turnover(spark: SparkSession, data_dir: str, out_dir: str | None = No
     lateness; late readings go to a side table and their number per batch to
     the `lateness` table."""
     base, ck = _dirs(spark, "stream_turnover", out_dir)
-    state = VersionedState(f"{base}/state")
+    state = HourlyState(f"{base}/state")
 
     def step(batch, batch_id):
         turnover_batch(batch, batch_id, base, state)
@@ -208,7 +209,7 @@ def stream_fanout_app(spark: SparkSession, data_dir: str, out_dir: str | None =
         spark, table_path(data_dir, "station_log"), schemas.LOG, max_files_per_trigger)
     views = {k: ViewState(f"{base}/{k}") for k in ("current", "availability", "by_name")}
     alert_state = VersionedState(f"{base}/alert_progress")
-    turnover_state = VersionedState(f"{base}/turnover_state")
+    turnover_state = HourlyState(f"{base}/turnover_state")
 
     def step(batch, batch_id):
         acc = decode_log_batch(batch, batch_id, base)

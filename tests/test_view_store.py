@@ -10,7 +10,7 @@ from dockpulse.plans import serving, snapshots as jobs
 from dockpulse.plans.requests import lookup_by_id
 from dockpulse.sources import buckets
 from dockpulse.sources.buckets import BucketedTable
-from dockpulse.streaming.batches import ViewState, upsert_view
+from dockpulse.streaming.batches import HourlyState, ViewState, turnover_batch, upsert_view
 from snapshots_builder import BASE, T0, snapshots
 
 
@@ -100,3 +100,22 @@ def test_overlapping_appends_both_land_once(spark, workdir, monkeypatch):
     monkeypatch.setattr(serving.qu, "edit_append", overtaken)
     rows = serving.append_edits(spark, f"{workdir}/one", workdir + "/store").collect()
     assert sorted((r.seq, r.edit_id) for r in rows) == [(3, 3), (4, 4), (5, 1), (6, 2)]
+
+
+def test_turnover_rewrites_only_the_hours_it_touches(spark, workdir):
+    state = HourlyState(workdir + "/state", keep=2)
+    at = lambda hours, **r: {"event_time": T0 + dt.timedelta(hours=hours), **r}
+    step = lambda i, rows: turnover_batch(snapshots(spark, rows), i, workdir + "/out", state)
+    step(0, [at(0, id=1, seq=1, dock_bikes=4), at(1, id=1, seq=2), at(1.5, id=2, seq=3), at(3, id=1, seq=4)])
+    first = state.hours(spark, 0)
+    step(1, [at(0.5, id=1, seq=5, dock_bikes=9), at(4, id=2, seq=6)])
+    second = state.hours(spark, 1)
+    h0 = min(first)
+    assert {h - h0 for h in first} == {0, 1, 3} and {h - h0 for h in second} == {0, 1, 3, 4}
+    assert {h - h0 for h in first if first[h] != second[h]} == {0}
+    assert spark.read.parquet(workdir + "/out/turnover").where("seq = 5").first().net_change == 5
+
+    step(2, [at(26, id=1, seq=7)])  # a day and more later, the first two hours can't be reached
+    assert {h - h0 for h in state.hours(spark, 2)} == {3, 4, 26}
+    step(3, [at(27, id=1, seq=8)])
+    assert not any(first[h] in state.folders for h in (h0, h0 + 1))
