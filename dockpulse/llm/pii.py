@@ -72,11 +72,24 @@ def _digits(text: str, keep: int, key: bytes, kind: str, reverse: bool) -> str:
     return "".join(out)
 
 
+#: First digits of card numbers, by issuer.
+_ISSUERS = re.compile(
+    r"4|5[1-5]|222[1-9]|22[3-9]|2[3-6]|27[01]|2720|3[4-9]|30[0-5]|6011|64[4-9]|65|62|50[0-9]|5[6-8]|63|67")
+
+
+def _is_card(plain: str) -> bool:
+    return bool(_ISSUERS.match(plain)) and luhn_digit(plain[:-1]) == plain[-1]
+
+
 def _card(text: str, key: bytes, reverse: bool) -> str | None:
     plain = re.sub("[ -]", "", text)
-    if luhn_digit(plain[:-1]) != plain[-1]:
+    if not _is_card(plain):
         return None
-    body = f"{permute(int(plain[:-1]), 10 ** (len(plain) - 1), key, 'card', reverse):0{len(plain) - 1}d}"
+    body = plain[:-1]
+    while body == plain[:-1] or not _ISSUERS.match(body):
+        body = f"{permute(int(body), 10 ** len(body), key, 'card', reverse):0{len(body)}d}"
+        if body == plain[:-1]:
+            break
     digits = iter(body + luhn_digit(body))
     return "".join(next(digits) if c.isdigit() else c for c in text)
 
@@ -170,40 +183,41 @@ _TWO_DIGITS = re.compile(r"2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]
 
 def _phone(text: str, key: bytes, reverse: bool) -> str:
     code = re.match(r"\+(\d*)", text)[1]
-    return _digits(text, min(len(code), 1 if code[0] in "17" else 2 if _TWO_DIGITS.match(code) else 3), key, "phone", reverse)
+    keep = len(code) + 1 if "(0)" in text else min(len(code), 1 if code[0] in "17" else 2 if _TWO_DIGITS.match(code) else 3)
+    return _digits(text, keep, key, "phone", reverse)
 
 
 #: Digits per group of printed card numbers.
-_CARD_GROUPS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4)}
+_CARD_GROUPS = {(4, 4, 4, 4), (4, 4, 4, 4, 3), (4, 6, 5), (4, 6, 4)}
 
 
 def card_runs(text: str) -> list[tuple[int, int]]:
-    """(start, end) of the card numbers in digits with single separators. Other
-    numbers may stand directly before and after, so every run of whole groups
-    is tried: usual groupings and undivided numbers first, then longer ones."""
+    """(start, end) of the card numbers in digits with single separators: numbers
+    without any, or in the usual groups. Other numbers may stand directly before
+    and after; but rows of over five groups of four digits are tables of numbers,
+    unless they are cards throughout."""
     groups = [m.span() for m in re.finditer(r"\d+", text)]
-    runs = []
-    for i in range(len(groups)):
-        sizes = []
-        for a, b in groups[i:i + 19]:
-            sizes.append(b - a)
-            if (n := sum(sizes)) > 19:
-                break
-            if n >= 13:
-                runs.append((len(sizes) > 1 and tuple(sizes) not in _CARD_GROUPS, -n, groups[i][0], b))
-    found = []
-    for *_, a, b in sorted(runs):
-        plain = re.sub("[ -]", "", text[a:b])
-        if luhn_digit(plain[:-1]) == plain[-1] and all(b <= c or d <= a for c, d in found):
-            found.append((a, b))
-    return sorted(found)
+    sizes = [b - a for a, b in groups]
+    plain = lambda i, n: "".join(text[a:b] for a, b in groups[i:i + n])
+    found, i = [], 0
+    while i < len(groups):
+        fours = next((n for n in range(len(groups) - i) if sizes[i + n] != 4), len(groups) - i)
+        if fours > 5 and not (fours % 4 == 0 and all(_is_card(plain(i + n, 4)) for n in range(0, fours, 4))):
+            i += fours
+            continue
+        lengths = [n for n in (5, 4, 3) if i + n <= len(sizes) and tuple(sizes[i:i + n]) in _CARD_GROUPS] + [1] * (13 <= sizes[i] <= 19)
+        n = next((n for n in lengths if _is_card(plain(i, n))), None)
+        if n:
+            found.append((groups[i][0], groups[i + n - 1][1]))
+        i += n or 1
+    return found
 
 
 #: Kind, pattern and pseudonym; a pseudonym of None means the value is not valid.
 _KINDS = [
-    ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
+    ("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
     # A group of four digits ends a phone number, and what starts a date or an address is no group of it.
-    ("phone", r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{2,4}(?:[ .-]?\d{4}(?!\d)|[ .-]?\d{2,4}(?:[.-]?\d{2,4}| \d{2,4}(?![./-]\d))?(?!\d))", _phone),
+    ("phone", r"\+\d{1,3}[ .-](?:\d(?:[ .-]\d\d){4}|\d[ .-]\d{4}[ .-]\d{4}|\(0\)[ .-]?\d{2,4}[ .-]?\d{3,4}[ .-]?\d{3,4})(?!\d)|\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{2,4}(?:[ .-]?\d{4}(?!\d)|[ .-]?\d{2,4}(?:[.-]?\d{2,4}| \d{2,4}(?![./-]\d))?(?!\d))", _phone),
     ("date", r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])|(?<![\w./-])(?:\d{4}(?P<a>[./])\d\d?(?P=a)\d\d?|\d\d?(?P<b>[./-])\d\d?(?P=b)\d{4}|\d\d(?P<c>[./])\d\d(?P=c)\d\d)(?![\w/-]|\.\d)", _date),
     ("written_date", rf"(?<![\w.])(?:\d\d?(?:st|nd|rd|th|er|\.)? (?:of |de )?{_NAME}\.?,? (?:de |del )?|{_NAME}\.? \d\d?(?:st|nd|rd|th)?,? )\d{{4}}(?!\w)", _written_date),
     ("national_id", r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", lambda t, k, r: _digits(t, 0, k, "national", r)),
@@ -227,6 +241,13 @@ def _national_phone(text: str, key: bytes, reverse: bool) -> str:
             return text
 
 
+def _in_a_row(text: str, start: int, end: int) -> bool:
+    """Whether text[start:end] is part of a row of numbers that all have the same length."""
+    sizes = {len(n) for n in re.findall(r"\d+", text[start:end])}
+    before, after = re.search(r"(?<!\d)(\d+)[ .-]$", text[max(0, start - 9):start]), re.match(r"[ .-](\d+)", text[end:end + 9])
+    return len(sizes) == 1 and any(m and len(m[1]) in sizes for m in (before, after))
+
+
 _MAKE = {kind: make for kind, _, make in _KINDS} | {"card": _card, "national_phone": _national_phone}
 #: Where cards are looked for, once the other values are known.
 _CARDS = re.compile(r"(?<![\w.+-])\d(?:[ -]?\d){12,}(?![\w-])")
@@ -246,7 +267,8 @@ def _values(text: str, key: bytes, reverse: bool) -> list[tuple[int, int, str, s
     found = [(*m.span(), m.lastgroup, new) for m in _ANY.finditer(text) if (new := _MAKE[m.lastgroup](m[0], key, reverse)) is not None]
     rest = _blanked(text, found)
     cards = [(m.start() + a, m.start() + b, "card", _card(m[0][a:b], key, reverse)) for m in _CARDS.finditer(rest) for a, b in card_runs(m[0])]
-    phones = [(*m.span(), "national_phone", _national_phone(m[0], key, reverse)) for m in _NATIONAL.finditer(_blanked(rest, cards))]
+    rest = _blanked(rest, cards)
+    phones = [(*m.span(), "national_phone", _national_phone(m[0], key, reverse)) for m in _NATIONAL.finditer(rest) if not _in_a_row(rest, *m.span())]
     found += cards + phones
     return sorted(found)
 

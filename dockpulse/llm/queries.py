@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,10 @@ from dockpulse.llm.secrets import find_secrets
 from dockpulse.llm.tables import stored
 from dockpulse.llm.toxicity import fit_toxicity, toxicity_scores
 from dockpulse.llm.urls import judge_urls, rule_table
+from dockpulse.sources.appends import create_once
+from dockpulse.sources.storage import checkpoint_root
 from dockpulse.sources.tables import table_path
 
-#: Key of the pseudonyms unless the caller gives one; replace it for real data.
-EXAMPLE_KEY = b"replace this key"
 #: Verdict, host and path of the rules for crawled pages.
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
              ("block", "net", "/es/"), ("block", "net", "/fr/")]
@@ -50,9 +52,17 @@ def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str, key: bytes = EXAMPLE_KEY) -> DataFrame:
-    """Every document with personal numbers, dates and addresses replaced by pseudonyms."""
-    return pseudonymise_documents(read_table(spark, data_dir, "documents"), key)
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The secret key of this deployment, made when first asked for and kept under the session's shared folder."""
+    path = f"{checkpoint_root(spark)}/dockpulse/keys/pseudonyms"
+    create_once(spark, path, token_hex(32))
+    return spark.read.text(path).first()[0].encode()
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document with personal numbers, dates and addresses replaced by
+    pseudonyms, under the given key or the deployment's own."""
+    return pseudonymise_documents(read_table(spark, data_dir, "documents"), key or pseudonym_key(spark))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -306,6 +307,29 @@ def test_values_beside_other_numbers(text, kinds):
     assert made.endswith(" 2023") == text.endswith(" 2023")
 
 
+def test_ordinary_numbers_stay_as_they_are():
+    rng = random.Random(12)
+    rows = [" ".join(f"{rng.randrange(10 ** n):0{n}d}" for _ in range(12)) for n in (1, 2, 3, 5, 6) for _ in range(300)]
+    rows += [" ".join(str(y) for y in range(first, first + n)) for first in range(1900, 2020) for n in (4, 5, 6, 12)]
+    tables = [" ".join(str(rng.randrange(1000, 10000)) for _ in range(n)) for n in (6, 7, 9, 12) for _ in range(500)]
+    assert [r for r in rows if pii.pseudonymise(r, b"key")[1]] == []
+    assert sum(bool(pii.pseudonymise(r, b"key")[1]) for r in tables) <= 2
+
+
+def test_long_text_without_a_space_takes_no_longer_than_others():
+    for text in ("a" * 1_000_000, "7" * 1_000_000, "a." * 500_000, "1 2 " * 250_000):
+        start = time.process_time()
+        assert pii.pseudonymise(text, b"key")[1] == []
+        assert time.process_time() - start < 10
+
+
+@pytest.mark.parametrize("phone", ["+33 1 23 45 67 89", "+61 2 9374 4000", "+44 (0)20 7946 0958"])  # made up
+def test_international_phone_formats(phone):
+    made, spans = pii.pseudonymise(f"call {phone} 2023", b"key")
+    assert [k for k, _, _ in spans] == ["phone"] and phone not in made and re.sub(r"\d", "0", made) == re.sub(r"\d", "0", f"call {phone} 2023")
+    assert made.endswith(" 2023") and pii.restore(made, spans, b"key") == f"call {phone} 2023"
+
+
 @pytest.mark.parametrize("kind, values", [
     # Made-up personal data.
     ("national_phone", ["(555) 123-4567", "555-123-4567", "1-800-555-0199", "020 7946 0958", "(020) 7946 0958", "01 23 45 67 89", "030 1234567"]),
@@ -430,3 +454,9 @@ def test_sorted_texts_leave_the_trie_once_they_are_passed():
     for text in rng.sample(texts, len(texts)):
         unsorted.insert(text)
     assert len(unsorted.terminals()) == len(found) and len(unsorted.edges) == 2
+
+
+def test_the_key_is_secret_and_stays(spark):
+    from dockpulse.llm.queries import pseudonym_key
+
+    assert pseudonym_key(spark) == pseudonym_key(spark) and len(pseudonym_key(spark)) == 64
