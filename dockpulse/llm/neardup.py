@@ -63,7 +63,8 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int, k: int) -
 def _candidate_groups(classes: DataFrame, min_percent: int, k: int) -> DataFrame:
     """(class, component) of classes that share a value among their rarest ones."""
     held = classes.select("class", "n_shingles", F.explode("sketch").alias("value"))
-    shared = held.withColumn("holders", F.count("*").over(Window.partitionBy("value"))).where("holders > 1")
+    # Counted before the join, so a value that all texts hold is split over tasks.
+    shared = held.join(held.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1"), "value")
     kept = F.least(F.col("n_shingles"), F.lit(k))
     share = F.when(F.col("n_shingles") <= math.floor(k * min_percent / 100), min_percent / 100).otherwise(min_percent / 100 - MARGIN)
     rarest = (shared.groupBy("class", "n_shingles")
