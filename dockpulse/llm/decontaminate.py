@@ -231,15 +231,17 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
 def without_benchmark(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
                       item_text_col: str = "text", threshold: float = 0.5, overlap: float = 0.5) -> DataFrame:
     """docs without the rows that hold a benchmark item, all columns kept."""
-    import pandas as pd
-
     for index in _indexes(items, item_id_col, item_text_col):
-        def clean(texts, index=index):
-            column = pa.array(texts, pa.string(), from_pandas=True)
-            out = np.ones(len(column), bool)
-            for at in range(0, len(column), 500):
-                out[[at + h[0] for h in find_hits(index, column.slice(at, 500), threshold, overlap)]] = False
-            return pd.Series(out)
-
-        docs = docs.where(F.pandas_udf(clean, "boolean", F.PandasUDFType.SCALAR)(F.col(text_col)))
+        docs = docs.where(_is_clean(index, threshold, overlap)(F.col(text_col)))
     return docs
+
+
+def _is_clean(index: ItemIndex, threshold: float, overlap: float):
+    """A vectorised function from a text column to whether no item of the index is in the text."""
+    def clean(texts: pa.Array) -> pa.Array:
+        out = np.ones(len(texts), bool)
+        for at in range(0, len(texts), 500):
+            out[[at + h[0] for h in find_hits(index, texts.slice(at, 500), threshold, overlap)]] = False
+        return pa.array(out)
+
+    return F.arrow_udf(clean, "boolean")

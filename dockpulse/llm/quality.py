@@ -153,11 +153,8 @@ def quality_scores(docs: DataFrame, model: AttentionModel, id_col: str = "doc_id
 
 def quality_column(model: AttentionModel):
     """A vectorised function from a text column to its score, for filtering in place."""
-    def score(texts):
-        import pandas as pd
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [model.score(texts.slice(at, 500)) for at in range(0, len(texts), 500)]
+        return pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
-        column = pa.array(texts, pa.string(), from_pandas=True)
-        parts = [model.score(column.slice(at, 500)) for at in range(0, len(column), 500)]
-        return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
-
-    return F.pandas_udf(score, "double", F.PandasUDFType.SCALAR)
+    return F.arrow_udf(score, "double")

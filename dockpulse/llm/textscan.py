@@ -156,6 +156,8 @@ def in_parts(batch: pa.RecordBatch, rows: int = 500):
     """Slices of a batch, so that arrays over all its words stay small."""
     for at in range(0, batch.num_rows, rows):
         yield batch.slice(at, rows)
+    # Workers go on to other tasks, and would keep what they once took.
+    pa.default_memory_pool().release_unused()
 
 
 def shingle_sets(column: pa.Array, size: int):
