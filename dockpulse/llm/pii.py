@@ -263,7 +263,20 @@ def _blanked(text: str, found: list[tuple[int, int, str, str]]) -> str:
 
 
 def _values(text: str, key: bytes, reverse: bool) -> list[tuple[int, int, str, str]]:
-    """(start, end, kind, pseudonym) of every value, in order."""
+    """(start, end, kind, pseudonym) of every value, in order. No value goes over a
+    line end, and each holds a digit or an @, so other lines are passed over."""
+    found, at = [], 0
+    for line in text.split("\n"):
+        if _TELLING.search(line):
+            found += [(at + a, at + b, kind, new) for a, b, kind, new in _line_values(line, key, reverse)]
+        at += len(line) + 1
+    return found
+
+
+_TELLING = re.compile(r"[@\d]")
+
+
+def _line_values(text: str, key: bytes, reverse: bool) -> list[tuple[int, int, str, str]]:
     found = [(*m.span(), m.lastgroup, new) for m in _ANY.finditer(text) if (new := _MAKE[m.lastgroup](m[0], key, reverse)) is not None]
     rest = _blanked(text, found)
     cards = [(m.start() + a, m.start() + b, "card", _card(m[0][a:b], key, reverse)) for m in _CARDS.finditer(rest) for a, b in card_runs(m[0])]
