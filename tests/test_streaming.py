@@ -23,7 +23,7 @@ from dockpulse.plans import log as log_jobs
 from dockpulse.plans import snapshots as snap_jobs
 from dockpulse.sources.tables import read_snapshots
 from dockpulse.streaming import jobs
-from dockpulse.streaming.batches import ViewState, upsert_view
+from dockpulse.streaming.batches import ViewState
 from snapshots_builder import snapshot_rows
 
 
