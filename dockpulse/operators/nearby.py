@@ -8,7 +8,7 @@ nearest ones then lie within two cells in each direction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions.metrics import availability_pct, is_finite
@@ -19,15 +19,22 @@ _LEVELS = 16
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
-def _placed(view: DataFrame) -> DataFrame:
-    """Stations with a valid position: radians, and x, y, z from 0 to 2."""
+def on_sphere(stations: DataFrame) -> DataFrame:
+    """The stations with a valid position, with lat and lon in radians, and x, y, z from 0 to 2."""
     degrees = lambda c: F.when(F.col(c).rlike(_NUMBER), F.col(c).try_cast("double"))
-    rows = view.select("key", "dock_bikes", availability_pct().alias("pct"), degrees("latitude").alias("lat"), degrees("longitude").alias("lon"))
+    rows = stations.withColumns({"lat": degrees("latitude"), "lon": degrees("longitude")})
     rows = rows.where("lat between -90 and 90 and lon between -180 and 180")
     rows = rows.withColumns({"lat": F.radians("lat"), "lon": F.radians("lon")})
     return rows.withColumns({"x": 1 + F.cos("lat") * F.cos("lon"), "y": 1 + F.cos("lat") * F.sin("lon"), "z": 1 + F.sin("lat")})
 
 
+def great_circle_m(lat: str, lon: str, lat2: str, lon2: str) -> Column:
+    """Distance in metres between two positions in radians."""
+    half = lambda a, b: F.pow(F.sin((F.col(a) - F.col(b)) / 2), 2)
+    a = half(lat, lat2) + F.cos(lat) * F.cos(lat2) * half(lon, lon2)
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+
+
 def _cells(rows: DataFrame) -> DataFrame:
     """Each row once per level, with its cell; level 0 is one cell for all."""
     rows = rows.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS))))
@@ -39,7 +46,7 @@ def low_station_alternatives(view: DataFrame, threshold: float = 10.0, nearest:
     """For every station of a current-station view below the availability
     threshold, the nearest stations at or above it, by great-circle distance
     and then key. Stations without a valid position take no part."""
-    placed = _placed(view)
+    placed = on_sphere(view.select("key", "dock_bikes", availability_pct().alias("pct"), "latitude", "longitude"))
     low = placed.where((F.col("pct") < threshold) & ~F.isnan("pct"))
     others = placed.where(is_finite("pct") & (F.col("pct") >= threshold))
     # Of stations at one place, only the first few keys can be among the nearest.
@@ -55,9 +62,7 @@ def low_station_alternatives(view: DataFrame, threshold: float = 10.0, nearest:
     for c in ("cx", "cy", "cz"):
         start = start.withColumn(c, F.explode(F.sequence(F.col(c) - 2, F.col(c) + 2)))
 
-    half = lambda a, b: F.pow(F.sin((F.col(a) - F.col(b)) / 2), 2)
-    a = half("lat", "lat2") + F.cos("lat") * F.cos("lat2") * half("lon", "lon2")
-    pairs = start.join(others, cell).withColumn("distance_m", 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(a, F.lit(1.0)))))
+    pairs = start.join(others, cell).withColumn("distance_m", great_circle_m("lat", "lon", "lat2", "lon2"))
     by_distance = Window.partitionBy("key").orderBy("distance_m", "alternative_key")
     return pairs.withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= nearest).select(
         "key", "rank", "alternative_key", "distance_m", "dock_bikes")

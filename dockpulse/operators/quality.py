@@ -70,6 +70,15 @@ def edit_validation(edits: DataFrame, snap: DataFrame,
     return out.where(F.size("reasons") > 0)
 
 
+def split_edits(edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid edits, invalid edits with their reason), each edit once. An edit is
+    valid if it has a station with all 13 fields."""
+    e = _distinct_edits(edits)
+    valid = F.col("station").isNotNull() & ~_fields_null()
+    reason = F.when(F.col("station").isNull(), "null_station").otherwise("null_field")
+    return e.where(valid), e.where(~valid).select("edit_id", reason.alias("reason"))
+
+
 def edit_append(edits: DataFrame, snap: DataFrame, width: int | None = None) -> tuple[DataFrame,
                                                                                    DataFrame]:
     """(rows to append with their edit_id, invalid edits).
@@ -81,10 +90,8 @@ def edit_append(edits: DataFrame, snap: DataFrame, width: int | None = None) ->
     from the data (width, default: measured), not a single-task window; M
     is a one-row aggregate.
     """
-    e = _distinct_edits(edits)
-    valid_cond = F.col("station").isNotNull() & ~_fields_null()
-    valid = e.where(valid_cond).select("edit_id", "submitted_at", "station",
-                                       F.unix_micros("submitted_at").alias("_t"))
+    valid, invalid = split_edits(edits)
+    valid = valid.select("edit_id", "submitted_at", "station", F.unix_micros("submitted_at").alias("_t"))
     if width is None:
         width = chunk_width(valid, "_t")
     ranked = with_running(valid, [], ["_t", "edit_id"], {"_rank": ("sum", F.lit(1))},
@@ -95,7 +102,4 @@ def edit_append(edits: DataFrame, snap: DataFrame, width: int | None = None) ->
                       F.col("station.id").alias("key"),
                       F.col("submitted_at").alias("event_time"),
                       *[F.col(f"station.{c}").alias(c) for c in STATION_COLUMNS], "edit_id")
-    invalid = e.where(~valid_cond).select(
-        "edit_id", F.when(F.col("station").isNull(), "null_station")
-        .otherwise("null_field").alias("reason"))
     return out.select("seq", *[c for c in VIEW_COLUMNS if c != "seq"], "edit_id"), invalid

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from dockpulse.plans import feed, log, requests, snapshots
+from dockpulse.plans import feed, intake, log, requests, snapshots
 from dockpulse.plans.serving import serve_requests
 
 JOBS = {
@@ -51,6 +51,7 @@ JOBS = {
     "network_bike_stock": snapshots.network_bike_stock,
     "service_level_report": snapshots.service_level_report,
     "low_station_alternatives": snapshots.low_station_alternatives,
+    "areas_without_bikes": snapshots.areas_without_bikes,
     "stale_stations": snapshots.stale_stations,
     "key_id_mismatches": snapshots.key_id_mismatches,
     "shared_names": snapshots.shared_names,
@@ -59,6 +60,7 @@ JOBS = {
     "empty_full_readings": snapshots.empty_full_readings,
     "daily_availability_stats": snapshots.daily_availability_stats,
     "hourly_availability_profile": snapshots.hourly_availability_profile,
+    "station_usage_groups": snapshots.station_usage_groups,
     "approx_hourly_active_stations": snapshots.approx_hourly_active_stations,
     "approx_daily_active_stations": snapshots.approx_daily_active_stations,
     "availability_quantiles": snapshots.availability_quantiles,
@@ -86,6 +88,8 @@ JOBS = {
     "feed_poll_gaps": feed.feed_poll_gaps,
     "feed_schema_drift": feed.feed_schema_drift,
     "feed_missing_stations": feed.feed_missing_stations,
+    "history_backfill": intake.history_backfill,
+    "concurrent_intake": intake.concurrent_intake,
     # edits and lookups
     "edit_validation": requests.edit_validation,
     "edit_append": requests.edit_append,
@@ -94,6 +98,7 @@ JOBS = {
     "lookup_by_name": requests.lookup_by_name,
     "lookup_misses": requests.lookup_misses,
     "lookup_freshness": requests.lookup_freshness,
+    "name_suggestions": requests.name_suggestions,
     "serve_requests": serve_requests,
 }
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockpulse.operators import quality as qu
 from dockpulse.operators import views as vw
 from dockpulse.operators.sequence import DEFAULT_ROWS_PER_CHUNK
+from dockpulse.operators.suggestions import name_suggestions as similar_names
 from dockpulse.plans.serving import append_edits, landed_views, store_dir
 from dockpulse.sources.tables import read_arrivals, read_edits, read_lookups, read_snapshots
 
@@ -56,3 +57,9 @@ def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     spacing or Unicode form."""
     views = landed_views(spark, data_dir)
     return vw.lookup_misses(read_lookups(spark, data_dir), views["current"].read(spark), views["by_name"].read(spark))
+
+
+def name_suggestions(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """Stations that were probably meant by lookups whose name finds nothing, such as after a
+    typing error, from the by-name view."""
+    return similar_names(read_lookups(spark, data_dir), landed_views(spark, data_dir)["by_name"].read(spark), max_distance)

@@ -16,10 +16,12 @@ from dockpulse.operators import quality as qu
 from dockpulse.operators import stats as st
 from dockpulse.operators import turnover as tu
 from dockpulse.operators import views as vw
+from dockpulse.operators.areas import areas_without_bikes as no_bikes_around
 from dockpulse.operators.graph import identity_groups
 from dockpulse.operators.nearby import low_station_alternatives as low_alternatives
 from dockpulse.operators.readings import readings
 from dockpulse.operators.sequence import DEFAULT_ROWS_PER_CHUNK
+from dockpulse.operators.usage import station_usage_groups as usage_groups
 from dockpulse.plans.common import publish, scan_width
 from dockpulse.plans.serving import landed_views
 from dockpulse.schemas import VIEW_COLUMNS
@@ -322,6 +324,12 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("readings"), F.min("delay").alias("min_delay"), rank("0.50"), rank("0.99"), F.max("delay").alias("max_delay"))
 
 
+def areas_without_bikes(spark: SparkSession, data_dir: str, metres: float = 500.0,
+                        rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """When riders could get no bike at a station nor at any other within walking distance."""
+    return no_bikes_around(_snap(spark, data_dir), metres, rows_per_chunk)
+
+
 def stale_stations(spark: SparkSession, data_dir: str, gap_seconds: int = 3600) -> DataFrame:
     """Station keys that stopped reporting: newest reading more than `gap_seconds` older than
     the newest of all."""
@@ -369,6 +377,12 @@ def hourly_availability_profile(spark: SparkSession, data_dir: str) -> DataFrame
     return st.hourly_availability_profile(_snap(spark, data_dir))
 
 
+def station_usage_groups(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Stations grouped by how their availability rises and falls over the day, to tell
+    commuter, residential and leisure stations apart."""
+    return usage_groups(_snap(spark, data_dir), k)
+
+
 def approx_hourly_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct station keys reporting per hour, from HLL sketches."""
     return st.approx_hourly_active_stations(_snap(spark, data_dir))
