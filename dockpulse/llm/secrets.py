@@ -31,6 +31,11 @@ WEAK = [
 SCOPE = 400
 
 
+def _bound(value: Column, use) -> Column:
+    """use(value), with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0) -> Column:
     """Array of (start, rank, end, kind) of the leftmost non-overlapping matches,
     in code points, without those whose group is shorter than `least`.
@@ -45,12 +50,24 @@ def spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0)
     rank = next((i for i, b in enumerate([*BASE, *WEAK]) if b[0] == kind), 9)
     entry = lambda start, end: F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
     none = F.array().cast("array<struct<start: int, rank: int, end: int, kind: string>>")
-    walked = F.aggregate(
-        F.filter(parts, lambda p: p["size"].isNotNull()), F.struct(F.lit(0).alias("at"), none.alias("out")),
-        lambda acc, p: F.struct((acc["at"] + p["gap"] + p["size"]).alias("at"),
-                                F.when(p["own"] >= least, F.concat(acc["out"], F.array(entry(acc["at"] + p["gap"], acc["at"] + p["gap"] + p["size"]))))
-                                .otherwise(acc["out"]).alias("out")),
-        lambda acc: acc["out"])
+    def walk(parts: Column, at: Column) -> Column:
+        return F.aggregate(
+            parts, F.struct(at.cast("int").alias("at"), none.alias("out")),
+            lambda acc, p: F.struct((acc["at"] + p["gap"] + p["size"]).alias("at"),
+                                    F.when(p["own"] >= least, F.concat(acc["out"], F.array(entry(acc["at"] + p["gap"], acc["at"] + p["gap"] + p["size"]))))
+                                    .otherwise(acc["out"]).alias("out")),
+            lambda acc: acc["out"])
+
+    # Adding to an array copies it. In runs of about the square root of their
+    # number, even very many matches copy only short arrays.
+    def in_runs(parts: Column) -> Column:
+        run = F.ceil(F.sqrt(F.size(parts))).cast("int")
+        runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / run).cast("int")), lambda i: F.slice(parts, i * run + 1, run))
+        length = lambda r: F.aggregate(r, F.lit(0), lambda n, p: n + p["gap"] + p["size"])
+        starts = lambda all_runs: F.aggregate(all_runs, F.array(F.lit(0)), lambda s, r: F.concat(s, F.array(F.element_at(s, -1) + length(r))))
+        return F.flatten(_bound(runs, lambda r: F.zip_with(r, F.slice(starts(r), 1, F.size(r)), walk)))
+
+    walked = _bound(F.filter(parts, lambda p: p["size"].isNotNull()), in_runs)
     return F.when(text.rlike(pattern), walked).otherwise(none)
 
 

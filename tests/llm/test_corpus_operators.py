@@ -416,6 +416,14 @@ def test_each_licence_rule_recognises_its_own_text():
 PLAIN = [re.compile(p) for _, p, _, _ in secrets.BASE]
 
 
+def test_very_many_matches_in_one_text_are_all_placed(spark):
+    # Made up: plain counters in hexadecimal, no real keys.
+    text = " ".join(f"{i:016x}" for i in range(30_000))
+    found = secrets.find_secrets(table(spark, [(1, text)])).first()
+    assert found.n_hex == 30_000
+    assert found.spans == ",".join(f"hex:{17 * i}:{17 * i + 16}" for i in range(30_000))
+
+
 def test_secret_spans_match_python(spark, empty):
     rng = random.Random(19)
     # Made-up credentials.
