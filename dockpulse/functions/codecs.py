@@ -1,12 +1,16 @@
-"""Wire codecs of the message log, as built-in expressions.
+"""Wire codecs of the message log: built-in expressions, and for doubles an Arrow function.
 
 Record keys are 4-byte big-endian signed ints; turnover values are 8-byte
 big-endian IEEE 754 doubles; station values are compact JSON with the wire
 names in declared order.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from dockpulse.schemas import STATION_COLUMNS
 
@@ -29,13 +33,13 @@ def be4_to_int(c) -> Column:
     return F.when(F.octet_length(b) == 4, signed.cast("int"))
 
 
-def double_to_be8(c) -> Column:
-    """DOUBLE -> 8 bytes, IEEE 754 binary64, big-endian."""
-    x = _col(c).cast("double")
-    bits = F.call_function(
-        "reflect", F.lit("java.lang.Double"), F.lit("doubleToLongBits"), x
-    ).cast("bigint")
-    return F.unhex(F.lpad(F.hex(bits), 16, "0"))
+@F.arrow_udf(BinaryType())
+def double_to_be8(values: pa.Array) -> pa.Array:
+    """DOUBLE -> 8 bytes, IEEE 754 binary64, big-endian, a column at a time; every NaN has the same bytes."""
+    doubles = values.fill_null(0.0).to_numpy(zero_copy_only=False)
+    swapped = np.where(np.isnan(doubles), np.nan, doubles).astype(">f8")
+    encoded = pa.Array.from_buffers(pa.binary(8), len(values), [None, pa.py_buffer(swapped.tobytes())]).cast(pa.binary())
+    return pc.if_else(values.is_valid(), encoded, None)
 
 
 def station_json(prefix: str = "") -> Column:

@@ -114,11 +114,11 @@ def alert_heavy_hitters(alerts: DataFrame, report_share: float = 0.0075) -> Data
 
     One pass over the alerts: a partially-aggregated count per key (the
     map-side combine ships one row per key and task). That per-key table is
-    small (one row per station key) and cached, and the total is summed from
+    small (one row per station key) and stored, and the total is summed from
     it, so the alerts are not recomputed. The default share sits between the
     0.5 % floor and the 1 % must-report line, and the counts are exact.
     """
-    per_key = alerts.groupBy("key").agg(F.count(F.lit(1)).alias("alerts_est")).cache()
+    per_key = alerts.groupBy("key").agg(F.count(F.lit(1)).alias("alerts_est")).checkpoint()
     total = per_key.agg(F.sum("alerts_est")).first()[0] or 0
     return per_key.where(F.col("alerts_est") >= F.lit(total * report_share)).select(
         "key", "alerts_est")

@@ -124,10 +124,10 @@ def late_readings(snap: DataFrame, lateness_hours: int = 24,
 
 def stale_stations(snap: DataFrame, gap_seconds: int = 3600) -> DataFrame:
     """Keys whose newest reading is more than gap_seconds older than the newest
-    reading of all. The per-key maxima (one row per key) are cached and the
+    reading of all. The per-key maxima (one row per key) are stored and the
     overall newest time is taken from them."""
     per_key = snap.where(F.col("key").isNotNull()).groupBy("key").agg(
-        F.max("event_time").alias("last_event_time")).cache()
+        F.max("event_time").alias("last_event_time")).checkpoint()
     newest = per_key.agg(F.max("last_event_time")).first()[0]
     if newest is None:
         return per_key.select("key", "last_event_time",

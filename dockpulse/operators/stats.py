@@ -19,6 +19,7 @@ from dockpulse.functions.metrics import (
     window_start,
 )
 from dockpulse.operators.readings import readings
+from dockpulse.operators.sequence import DEFAULT_ROWS_PER_CHUNK, chunk_width, with_running
 
 LOW_THRESHOLD = 10.0
 
@@ -166,3 +167,19 @@ def rebalancing_plan(view: DataFrame, snap: DataFrame, next_hour: int,
     return j.where(F.col("action").isNotNull()).select(
         "key", "name", "dock_bikes", "total_bases", "low_share", "high_share", "action",
         move.cast("int").alias("bikes_to_move"))
+
+
+def ranked_values(rows: DataFrame, group: list[str], value: str, percents: list[int],
+                  rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Per group: n, min, max and exact percentiles (p50: the smallest value that at
+    least half of the group's values don't exceed) of a whole-number column.
+
+    Equal values are counted first; a running count over ranges of values then
+    tells each value's rank. So no task holds all values of a group.
+    """
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("n"))
+    ranked = with_running(counts, group, value, {"upto": ("sum", F.col("n"))}, width=chunk_width(rows, value, rows_per_chunk))
+    totals = counts.groupBy(*group).agg(F.sum("n").alias("total"))
+    reached = lambda p: F.min(F.when(F.col("upto") * 100 >= F.col("total") * p, F.col(value))).alias(f"p{p}")
+    return ranked.join(totals, group).groupBy(*group).agg(
+        F.sum("n").alias("n"), F.min(value).alias("min"), F.max(value).alias("max"), *[reached(p) for p in percents])

@@ -180,7 +180,11 @@ def lookup_freshness(lookups: DataFrame, snap: DataFrame, arrivals: DataFrame,
     time, and the newest reading so far is carried along it.
     """
     arrived = arrivals.groupBy("seq").agg(F.min("arrived_at").alias("arrived_at"))
-    taken = snap.select("seq", "key", "name", "event_time").join(arrived, "seq")
+    # Only stations and names that somebody asked for are followed.
+    ids, names = (lookups.select(F.col(c).alias("_asked")).distinct() for c in ("station_id", "station_name"))
+    taken = snap.select("seq", "key", "name", "event_time")
+    taken = taken.join(ids, F.col("key") == F.col("_asked"), "left_semi").unionByName(
+        taken.join(names, F.col("name") == F.col("_asked"), "left_semi")).distinct().join(arrived, "seq")
     by_id, by_name = F.struct("key", F.lit(None).cast("string").alias("name")), F.struct(F.lit(None).cast("int").alias("key"), "name")
     reading = taken.select(
         F.explode(F.array(by_id, by_name)).alias("asked"), F.unix_micros("arrived_at").alias("t"), F.lit(0).alias("is_lookup"),

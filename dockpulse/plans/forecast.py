@@ -57,7 +57,7 @@ def low_stock_forecast(spark: SparkSession, data_dir: str, train_share: float =
     prediction, the actual outcome (NULL in the newest hour, whose next hour is
     unknown) and whether the row was held out. Readings of less than two hours
     teach nothing: their rows have no probability."""
-    h = hourly_features(read_snapshots(spark, data_dir)).persist()
+    h = hourly_features(read_snapshots(spark, data_dir)).checkpoint()
     bounds = h.agg(F.min("_h").alias("lo"), F.max("_h").alias("hi")).first()
     if bounds["lo"] == bounds["hi"]:
         unknown = [F.lit(None).cast(t).alias(n) for n, t in (("probability", "double"), ("predicted", "int"), ("actual", "int"))]

@@ -311,17 +311,17 @@ def late_readings(spark: SparkSession, data_dir: str, rows_per_chunk=None) -> Da
     return hi.late_readings(snap, width=_width(snap, rows_per_chunk))
 
 
-def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_delay_profile(spark: SparkSession, data_dir: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per station key and UTC day: how long readings took to arrive, in seconds (least, median,
     99th percentile, most), to size the lateness allowance. A reading that landed again counts
     with its first arrival."""
     taken = readings(_snap(spark, data_dir), ["seq", "key", "event_time"], keyed=True)
     arrived = read_arrivals(spark, data_dir).groupBy("seq").agg(F.min("arrived_at").alias("arrived_at"))
-    delay = (F.unix_micros("arrived_at") - F.unix_micros("event_time")) / 1e6
+    delay = F.unix_micros("arrived_at") - F.unix_micros("event_time")
     rows = taken.join(arrived, "seq").select("key", utc_day().alias("day"), delay.alias("delay"))
-    rank = lambda p: F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY delay)").alias(f"p{p[2:]}_delay")
-    return rows.groupBy("key", "day").agg(
-        F.count(F.lit(1)).alias("readings"), F.min("delay").alias("min_delay"), rank("0.50"), rank("0.99"), F.max("delay").alias("max_delay"))
+    return st.ranked_values(rows, ["key", "day"], "delay", [50, 99], rows_per_chunk).select(
+        "key", "day", F.col("n").alias("readings"),
+        *[(F.col(c) / 1e6).alias(f"{c}_delay") for c in ("min", "p50", "p99", "max")])
 
 
 def areas_without_bikes(spark: SparkSession, data_dir: str, metres: float = 500.0,
