@@ -70,7 +70,7 @@ def test_json_decode_multiline_and_garbage(spark):
     pretty = json.dumps(json.loads(GOLDEN), indent=2, ensure_ascii=False)
     log = spark.createDataFrame(
         [(bytes([0, 0, 0, 1]), pretty.encode(), "t", 0, 0, at(0)),
-         (bytes([0, 0, 0, 1]), b"nomecorrespondo", "t", 0, 1, at(0))], schemas.LOG)
+         (bytes([0, 0, 0, 1]), b"{half a station", "t", 0, 1, at(0))], schemas.LOG)
     dec = ld.decode_log(log).orderBy("offset").collect()
     assert dec[0]["status"] == "ok"
     assert {c: dec[0][c] for c in schemas.STATION_COLUMNS} == BASE
