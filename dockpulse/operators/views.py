@@ -3,7 +3,8 @@ against them, and merging a batch of readings into an existing view.
 
 "Latest" always means greatest seq (last to arrive), never greatest event
 time. The views are aggregates with partial (map-side) aggregation, so a hot
-key never concentrates raw rows in one task.
+key never concentrates raw rows in one task. Readings that later ones replace
+are passed over first, because Spark sorts whole rows to aggregate them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,24 @@ from dockpulse.operators.sequence import DEFAULT_ROWS_PER_CHUNK, chunk_width, wi
 from dockpulse.schemas import STATION_COLUMNS, VIEW_COLUMNS
 
 
+#: Groups that keys are put in by their hash; bounds what without_replaced sends to every task.
+KEY_GROUPS = 65_536
+
+
+def without_replaced(df: DataFrame, key: str, order: str | Column = "seq") -> DataFrame:
+    """df without most of the rows that a later row of the same key replaces; no key's latest row is lost.
+
+    Reads df twice. A row stays if it is as new as the latest row of any key in
+    its group of keys, so with fewer keys than groups little else stays.
+    """
+    order = F.col(order) if isinstance(order, str) else order
+    group = F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS)).alias("_dp_group")
+    last = df.groupBy(key).agg(F.max(order).alias("_dp_last"))
+    since = last.groupBy(group).agg(F.min("_dp_last").alias("_dp_since"))
+    rows = df.select("*", group, order.alias("_dp_order")).join(F.broadcast(since), "_dp_group")
+    return rows.where("_dp_order is null or _dp_order >= _dp_since").select(*df.columns)
+
+
 def latest_by(df: DataFrame, keys, order: str | Column = "seq", cols=None) -> DataFrame:
     """The row with the greatest order value per key, projected to cols."""
     keys = [keys] if isinstance(keys, str) else list(keys)
@@ -32,14 +51,12 @@ def latest_by(df: DataFrame, keys, order: str | Column = "seq", cols=None) -> Da
 
 def current_stations(snap: DataFrame) -> DataFrame:
     """Latest reading per non-NULL key, with key, seq, event_time and 13 fields."""
-    return latest_by(snap.where(F.col("key").isNotNull()), "key", cols=VIEW_COLUMNS)
+    return latest_by(without_replaced(snap.where(F.col("key").isNotNull()), "key"), "key", cols=VIEW_COLUMNS)
 
 
 def current_availability(snap: DataFrame) -> DataFrame:
     """Availability of each key's latest reading (NaN and infinities kept)."""
-    latest = latest_by(snap.where(F.col("key").isNotNull()).select(
-        "key", "seq", availability_pct().alias("availability_pct")), "key")
-    return latest.select("key", "availability_pct")
+    return view_rows(snap, "availability").select("key", "availability_pct")
 
 
 def stations_by_name(snap: DataFrame, order: str | Column = "seq") -> DataFrame:
@@ -49,7 +66,7 @@ def stations_by_name(snap: DataFrame, order: str | Column = "seq") -> DataFrame:
     stays under its old name too.
     """
     cols = ["key", "seq", "event_time"] + [c for c in STATION_COLUMNS if c != "name"]
-    return latest_by(snap, "name", order, cols).select("name", *cols)
+    return latest_by(without_replaced(snap, "name", order), "name", order, cols).select("name", *cols)
 
 
 def stations_as_of(snap: DataFrame, as_of) -> DataFrame:
@@ -65,14 +82,14 @@ def merge_view(old_view: DataFrame, batch: DataFrame, key: str = "key",
     result equals the view over all readings however they are cut.
     """
     rows = old_view.select(*cols).unionByName(batch.where(F.col(key).isNotNull()).select(*cols))
-    return latest_by(rows, key, cols=cols).select(*cols)
+    return latest_by(without_replaced(rows, key), key, cols=cols).select(*cols)
 
 
 def merge_name_view(old_view: DataFrame, batch: DataFrame, order: str | Column = "seq") -> DataFrame:
     """Upsert a batch into the by-name view (names are never retracted)."""
     cols = ["name", "key", "seq", "event_time"] + [c for c in STATION_COLUMNS if c != "name"]
     rows = old_view.select(*cols).unionByName(batch.select(*cols))
-    return latest_by(rows, "name", order, cols).select(*cols)
+    return latest_by(without_replaced(rows, "name", order), "name", order, cols).select(*cols)
 
 
 #: Column that each kind of view has one row for.
@@ -85,7 +102,8 @@ def view_rows(batch: DataFrame, kind: str, name_order: str | Column = "seq") ->
         return current_stations(batch)
     if kind == "by_name":
         return stations_by_name(batch, name_order)
-    return latest_by(batch.where("key is not null").select("key", "seq", availability_pct().alias("availability_pct")), "key")
+    levels = without_replaced(batch.where("key is not null"), "key").select("key", "seq", availability_pct().alias("availability_pct"))
+    return latest_by(levels, "key")
 
 
 def changed_rows(old: DataFrame, new: DataFrame, key: str, order: str | Column = "seq") -> DataFrame:

@@ -244,3 +244,18 @@ def test_rebalancing_plan_delivers_to_low_and_collects_from_full(spark):
     got = {r["key"]: (r["action"], r["bikes_to_move"])
            for r in st.rebalancing_plan(vw.current_stations(s), s, next_hour=8).collect()}
     assert got == {1: ("deliver", 6), 2: ("collect", 5)}
+
+
+def test_replaced_readings_are_passed_over_before_the_latest_is_taken(spark):
+    """Whole rows are sorted to aggregate them, so only a few of a long history may get there."""
+    s = snapshots(spark, [dict(id=i % 5, key=i % 5, name=f"Station {i % 5}", dock_bikes=i % 20) for i in range(2000)] + [dict(id=9, key=None, name=None)])
+    assert {r["seq"] for r in vw.without_replaced(s.where("key is not null"), "key").collect()} == set(range(1996, 2001))
+    assert {r["key"]: r["seq"] for r in vw.current_stations(s).collect()} == {i: 1996 + i for i in range(5)}
+    assert {r["name"]: r["seq"] for r in vw.stations_by_name(s).collect()} == {None: 2001, **{f"Station {i}": 1996 + i for i in range(5)}}
+
+
+def test_latest_readings_are_right_with_many_keys_in_a_group(spark, monkeypatch):
+    monkeypatch.setattr(vw, "KEY_GROUPS", 2)
+    s = snapshots(spark, [dict(id=i % 7, key=i % 7) for i in range(50)] + [dict(id=3, key=3)] * 20)
+    assert {r["key"]: r["seq"] for r in vw.current_stations(s).collect()} == {
+        k: 70 if k == 3 else max(i + 1 for i in range(50) if i % 7 == k) for k in range(7)}
