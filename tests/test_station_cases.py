@@ -259,3 +259,13 @@ def test_latest_readings_are_right_with_many_keys_in_a_group(spark, monkeypatch)
     s = snapshots(spark, [dict(id=i % 7, key=i % 7) for i in range(50)] + [dict(id=3, key=3)] * 20)
     assert {r["key"]: r["seq"] for r in vw.current_stations(s).collect()} == {
         k: 70 if k == 3 else max(i + 1 for i in range(50) if i % 7 == k) for k in range(7)}
+
+
+def test_station_lists_of_the_feed_are_not_broadcast(spark):
+    """However small Spark takes the responses to be; made-up responses."""
+    body = lambda *ids: json.dumps({"code": "00", "data": json.dumps({"stations": [dict(BASE, id=i) for i in ids]})})
+    feed = spark.createDataFrame([(1, at(0), body(1, 2, 3)), (2, at(1), body(1, 3)), (3, at(2), body(1, 2))], schemas.FEED)
+    missing = fd.feed_missing_stations(fd.parse_polls(feed))
+    assert sorted((r["poll_seq"], r["id"]) for r in missing.collect()) == [(2, 2), (3, 3)]
+    joins = [line for line in missing._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [" in line and "poll_seq" in line]
+    assert len(joins) >= 2 and all("SortMergeJoin" in line for line in joins)
