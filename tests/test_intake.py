@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import functions as F
 
 from dockpulse import schemas
+from dockpulse.operators import feed as fd
 from dockpulse.plans import intake
 from dockpulse.sources import history
 from snapshots_builder import BASE, at, snapshots
@@ -76,3 +77,23 @@ def test_a_producer_that_died_before_its_claim_appends_its_rows_later(spark, wor
     assert history.read_history(spark, workdir).count() == 0
     history.append_rows(spark, workdir, "p", 0, make)
     assert [r.seq for r in history.read_history(spark, workdir).collect()] == [1]
+
+
+def _below(df, node):
+    """The optimized plan's parts below each node of this kind."""
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    for i, line in enumerate(lines):
+        if node in line:
+            rest = lines[i + 1:]
+            yield "\n".join(rest[:next((n for n, r in enumerate(rest) if depth(r) <= depth(line)), len(rest))])
+
+
+def test_backfill_asks_for_neighbouring_minutes_from_the_feed_alone(spark):
+    """The history is far larger and must not be repeated for its neighbours."""
+    history = snapshots(spark, [dict(event_time=at(m)) for m in (0, 5)])
+    rows = snapshots(spark, [dict(event_time=at(m)) for m in (0.9, 2.5, 4.1, 6.5)])
+    lost = fd.lost_readings(rows, history)
+    assert sorted(r["seq"] for r in lost.collect()) == [2, 4]
+    repeated = list(_below(lost, "Generate explode"))
+    assert repeated and not any("first#" in part for part in repeated)
