@@ -97,3 +97,9 @@ def test_backfill_asks_for_neighbouring_minutes_from_the_feed_alone(spark):
     assert sorted(r["seq"] for r in lost.collect()) == [2, 4]
     repeated = list(_below(lost, "Generate explode"))
     assert repeated and not any("first#" in part for part in repeated)
+
+
+def test_appended_rows_are_numbered_without_gaps_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(intake, "NUMBERED_ROWS", 10)
+    rows = intake._numbered(snapshots(spark, [{}] * 95), ["seq"])
+    assert [(r["seq"], r["place"]) for r in rows.orderBy("seq").collect()] == [(i + 1, i) for i in range(95)]
