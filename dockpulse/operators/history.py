@@ -73,26 +73,23 @@ def merge_attribute_history(history: DataFrame, batch: DataFrame,
 
 def station_attribute_history_from(rows: DataFrame, width: int | None = None) -> DataFrame:
     """Attribute periods of rows where a carried open period may supply the
-    first reading's period start (columns _carry_from, _carry_time)."""
-    attrs = F.struct(*ATTRIBUTES)
-    d = rows.withColumn("_attrs", attrs)
-    d = with_previous(d, ["key"], "seq", ["_attrs"], width=width, keep_chunks=True)
-    start = F.col("is_first") | ~F.col("prev__attrs").eqNullSafe(F.col("_attrs"))
-    d = d.withColumn("_start", F.when(start, F.coalesce(F.col("_carry_from"), F.col("seq"))))
-    d = d.withColumn("_start_time", F.when(start, F.coalesce(F.col("_carry_time"),
-                                                             F.col("event_time"))))
-    d = with_running(d.drop("prev__attrs", "is_first"), ["key"], "seq",
-                     {"from_seq": ("max", F.col("_start"))}, width=width)
+    first reading's period start (columns _carry_from, _carry_time).
+
+    Only the readings that start a period are kept with their attributes; a
+    period ends at the reading before the next start.
+    """
+    d = rows.select("key", "seq", "event_time", "_carry_from", "_carry_time", F.struct(*ATTRIBUTES).alias("_attrs"))
+    d = with_previous(d, ["key"], "seq", ["_attrs", "seq"], width=width)
+    starts = d.where(F.col("is_first") | ~F.col("prev__attrs").eqNullSafe(F.col("_attrs"))).select(
+        "key", "_attrs", F.coalesce("_carry_from", "seq").alias("from_seq"),
+        F.coalesce("_carry_time", "event_time").alias("from_time"),
+        F.col("prev_seq").alias("_end"), (-F.col("seq")).alias("_back"))
+    # Backwards, the previous start is the next one.
+    periods = with_previous(starts, ["key"], "_back", ["_end"], width=width, dedup=False)
     last = rows.groupBy("key").agg(F.max("seq").alias("_last_seq"))
-    periods = d.groupBy("key", "from_seq").agg(
-        F.max_by("_attrs", "seq").alias("_attrs"),
-        F.max("seq").alias("to_seq"),
-        F.min_by("_start_time", "seq").alias("from_time"),
-    )
-    periods = periods.join(last, "key")
-    return periods.select("key", *[F.col("_attrs")[a].alias(a) for a in ATTRIBUTES],
-                          "from_seq", "to_seq", "from_time",
-                          (F.col("to_seq") == F.col("_last_seq")).alias("is_current"))
+    return periods.join(last, "key").select(
+        "key", *[F.col("_attrs")[a].alias(a) for a in ATTRIBUTES], "from_seq",
+        F.coalesce("prev__end", "_last_seq").alias("to_seq"), "from_time", F.col("is_first").alias("is_current"))
 
 
 def out_of_order_readings(snap: DataFrame, width: int | None = None) -> DataFrame:

@@ -119,8 +119,9 @@ def with_previous(df: DataFrame, group: Sequence[str], order, cols: Sequence[str
         F.lag(F.struct(*order)).over(w).alias(_LAG_ORDER),
         *[F.lag(c).over(w).alias("_dp_lag_" + c) for c in cols],
     )
-    # Last row of every (group, chunk); copies share the order value, so max_by is exact.
-    summ = d1.groupBy(*ckeys).agg(
+    # Last row of every (group, chunk), from the window's output: it is sorted by chunk
+    # already, while whole rows of the input would be sorted once more to aggregate them.
+    summ = d.groupBy(*ckeys).agg(
         F.max_by(F.struct(*[F.col(c).alias(c) for c in cols]), F.struct(*order)).alias("_dp_last"))
     sw = Window.partitionBy(*group).orderBy(*list(chunks))
     summ = summ.select(*ckeys, F.lag("_dp_last").over(sw).alias("_dp_carry"))

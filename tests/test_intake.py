@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dockpulse import schemas
 from dockpulse.operators import feed as fd
+from dockpulse.operators import history as hi
 from dockpulse.plans import intake
 from dockpulse.sources import history
 from snapshots_builder import BASE, at, snapshots
@@ -99,6 +100,15 @@ def test_backfill_asks_for_neighbouring_minutes_from_the_feed_alone(spark):
     assert repeated and not any("first#" in part for part in repeated)
 
 
+def test_whole_attributes_are_aggregated_only_where_they_are_sorted_already(spark):
+    s = snapshots(spark, [dict(name="A" if i < 4 else "B", key=i % 2, id=i % 2) for i in range(9)])
+    periods = hi.station_attribute_history(s, 3)
+    assert sorted((r["key"], r["name"], r["from_seq"], r["to_seq"], r["is_current"]) for r in periods.collect()) == [
+        (0, "A", 1, 3, False), (0, "B", 5, 9, True), (1, "A", 2, 4, False), (1, "B", 6, 8, True)]
+    sources = list(_below(periods, "max_by("))
+    assert sources and all("Window" in part for part in sources)
+
+
 def test_appended_rows_are_numbered_without_gaps_in_small_parts(spark, monkeypatch):
     monkeypatch.setattr(intake, "NUMBERED_ROWS", 10)
     rows = intake._numbered(snapshots(spark, [{}] * 95), ["seq"])
