@@ -6,10 +6,10 @@
    Two classes as similar as asked share most of their sketches, so they meet
    in the list of at least one of their rarest values; values that half the
    corpus shares are never needed. Classes that meet form candidate groups.
-3. Within a group the lists give overlaps, the sketch of a pair's union
-   estimates its similarity, and pairs near the threshold are confirmed on
-   the full shingle sets. Pairs already linked through others are skipped, and
-   no pair is written unless it links two parts of a group.
+3. Within a group the lists give the overlaps of sketches, which estimate how
+   similar two texts are. A text's likely partners are confirmed on the full
+   shingle sets, all at once. Pairs already linked through others are skipped,
+   and no pair is written unless it links two parts of a group.
 """
 
 from __future__ import annotations
@@ -31,9 +31,9 @@ SKETCH = 64
 #: A pair's estimate may fall short of its similarity by this much: about four
 #: and a half standard errors of a 64-value sketch.
 MARGIN = 0.24
-#: Shingles that one task compares at a time; larger groups are split into
-#: blocks, and every two blocks meet in a task of their own.
-BLOCK_SHINGLES = 2_000_000
+#: Shingles and retained values that one task compares at a time; larger groups
+#: are split into blocks, and every two blocks meet in a task of their own.
+BLOCK_SHINGLES = 500_000
 
 
 def _digest(values: np.ndarray) -> bytes:
@@ -79,51 +79,45 @@ def _candidate_groups(classes: DataFrame, min_percent: int, k: int) -> DataFrame
     return connected_components(rarest.join(heads, "value").select(F.col("class").alias("a"), F.col("head").alias("b")))
 
 
-def union_estimate(one: np.ndarray, others: np.ndarray, k: int) -> np.ndarray:
-    """Estimated similarity of one sketch to each row of `others`, from the k
-    smallest values of their union. Short rows are padded with the largest long."""
-    end = np.iinfo(np.int64).max
-    both = np.sort(np.concatenate([np.broadcast_to(one, (len(others), len(one))), others], axis=1), axis=1)
-    again = np.zeros(both.shape, bool)
-    again[:, 1:] = (both[:, 1:] == both[:, :-1]) & (both[:, 1:] != end)
-    rank = np.cumsum(~again & (both != end), axis=1)
-    within = rank <= k
-    return (again & within).sum(axis=1) / np.maximum(1, np.where(within, rank, 0).max(axis=1))
-
-
 def spanning_links(sets: list[np.ndarray], min_percent: int, k: int = SKETCH) -> list[tuple[int, int]]:
     """Links between positions of `sets` that connect whatever all similar pairs connect."""
     n = len(sets)
-    end = np.iinfo(np.int64).max
-    sketch = np.full((n, k), end)
-    for i, s in enumerate(sets):
-        sketch[i, :min(k, len(s))] = s[:k]
-    values, where, holders = np.unique(sketch, return_inverse=True, return_counts=True)
-    where = where.reshape(n, k)
-    holders[values == end] = 0
-    order = np.argsort(where, axis=None, kind="stable") // k
-    starts = np.concatenate([[0], np.cumsum(np.bincount(where.ravel(), minlength=len(values)))])
     sizes = np.array([len(s) for s in sets])
+    starts = np.append(0, np.cumsum(sizes))
+    # Sets as runs of small numbers, so that one set meets many others in one lookup.
+    numbers = np.unique(np.concatenate(sets), return_inverse=True)[1].ravel()
+    kept = np.minimum(sizes, k)
+    sketch = [numbers[a:a + m] for a, m in zip(starts, kept)]
+    values = np.concatenate(sketch)
+    order = np.repeat(np.arange(n), kept)[np.argsort(values, kind="stable")]
+    holders = np.bincount(values, minlength=numbers.max(initial=-1) + 1)
+    lists = np.append(0, np.cumsum(holders))
+    held = np.zeros(len(holders), bool)
     part = np.arange(n)
+    waiting = np.ones(n, bool)
     links = []
     # The text that shares most with the others links most of a group at once.
-    turn = np.argsort(-holders[where].sum(axis=1), kind="stable")
+    turn = np.argsort([-holders[v].sum() for v in sketch], kind="stable")
     first = turn[0]
     for i in turn:
         if i != first and part[i] == part[first]:
             continue  # its partners outside this part take their own turn
-        lists = [order[starts[v]:starts[v + 1]] for v in where[i] if holders[v]]
-        overlap = np.bincount(np.concatenate(lists), minlength=n) if lists else np.zeros(n, int)
-        fits = (100 * np.minimum(sizes, sizes[i]) >= min_percent * np.maximum(sizes, sizes[i])) & (overlap > 0) & (part != part[i])
-        near = np.flatnonzero(fits)
-        if len(near):
-            exact = (sizes[near] <= k) & (sizes[i] <= k)
-            near = near[union_estimate(sketch[i], sketch[near], k) >= np.where(exact, 0, min_percent / 100 - MARGIN)]
-        for j in near:
-            if part[j] == part[i]:
-                continue
-            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * common >= min_percent * (sizes[i] + sizes[j] - common):
+        waiting[i] = False  # it now meets all its partners, so they need not look for it
+        overlap = np.bincount(np.concatenate([order[lists[v]:lists[v + 1]] for v in sketch[i]]), minlength=n)
+        exact = (sizes <= k) & (sizes[i] <= k)
+        least = np.where(exact, 1, (min_percent / 100 - MARGIN) * np.maximum(kept, kept[i]) - 1e-9)
+        fits = (100 * np.minimum(sizes, sizes[i]) >= min_percent * np.maximum(sizes, sizes[i])) & (overlap >= least)
+        near = np.flatnonzero(fits & waiting & (part != part[i]))
+        if not len(near):
+            continue
+        own = numbers[starts[i]:starts[i + 1]]
+        held[own] = True
+        ends = np.cumsum(sizes[near])
+        at = np.arange(ends[-1]) + np.repeat(starts[near] - ends + sizes[near], sizes[near])
+        common = np.add.reduceat(held[numbers[at]], ends - sizes[near], dtype=np.int64)
+        held[own] = False
+        for j in near[100 * common >= min_percent * (sizes[near] + sizes[i] - common)]:
+            if part[j] != part[i]:
                 links.append((int(i), int(j)))
                 part[part == part[j]] = part[i]
     return links
@@ -139,7 +133,7 @@ def _confirmed_links(docs, members, id_col, text_col, words, min_percent, k) ->
         links = spanning_links(list(seen.values()), min_percent, k) if len(seen) > 1 else []
         return pa.table({"a": pa.array([numbers[i] for i, _ in links], pa.int64()), "b": pa.array([numbers[j] for _, j in links], pa.int64())})
 
-    blocks = F.ceil(F.sum("n_shingles").over(Window.partitionBy("component")) / BLOCK_SHINGLES)
+    blocks = F.ceil(F.sum(F.col("n_shingles") + k).over(Window.partitionBy("component")) / BLOCK_SHINGLES)
     dealt = (members.withColumn("blocks", blocks.cast("int"))
              .withColumn("own", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(0)))))

@@ -93,6 +93,29 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert got == part and len(set(part.values())) < len(rows) - 20
 
 
+def test_a_large_group_just_below_the_threshold_is_compared_quickly():
+    rng = np.random.default_rng(5)
+    core, own = np.arange(400), itertools.count(1000)
+    lost = [rng.random(400) < rng.uniform(0, .25) for _ in range(1000)]
+    sets = [np.concatenate([core[~x], [next(own) for _ in range(x.sum())]]) for x in lost]
+    spread = lambda ids: np.sort(textscan.mix(ids.astype(np.uint64)).view(np.int64))
+    held = (~np.array(lost)).astype(np.float32)
+    common = held @ held.T
+    links = np.argwhere(np.triu(100 * common >= 80 * (800 - common), 1))
+    began = time.process_time()
+    got = neardup.spanning_links([spread(s) for s in sets], 80)
+    assert time.process_time() - began < 8
+
+    def groups(pairs):
+        part = np.arange(len(sets))
+        for a, b in pairs:
+            if part[a] != part[b]:
+                part[part == max(part[a], part[b])] = min(part[a], part[b])
+        return part.tolist()
+
+    assert groups(got) == groups(links) and len(got) < 950
+
+
 def test_near_duplicates_of_odd_rows(spark, odd, empty):
     got = sorted(map(tuple, neardup.near_duplicates(odd).select("doc_id", "n_shingles", "component_id", "kept").collect()), key=str)
     want = [(None, 0, None, True), (None, 1, 9, False), (7, 0, 7, True), (7, 0, 7, True), (8, 0, 8, True),
