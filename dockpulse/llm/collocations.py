@@ -15,12 +15,13 @@ is carried along, and its own count then drops it.
 from __future__ import annotations
 
 import hashlib
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockpulse.llm.tables import stored
@@ -34,6 +35,8 @@ SCALE = 2_000_000
 _FILTER_BITS = 27
 #: Text that is scanned at once.
 _SCAN_BYTES = 2 << 20
+#: Rows handed to a worker at once. Spark and the worker both hold them whole, and texts are long.
+_BATCH_ROWS = 1_000
 
 #: Bytes that end a piece, and bytes that separate words.
 _ENDS = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
@@ -48,6 +51,20 @@ def _parts(batch: pa.RecordBatch, ends: np.ndarray, most: int):
         end = max(at + 1, int(np.searchsorted(ends, ends[at] + most, "right")) - 1)
         yield batch.slice(at, end - at)
         at = end
+    # Workers go on to other tasks, and would keep what they once took.
+    pa.default_memory_pool().release_unused()
+
+
+@contextmanager
+def _small_batches(spark: SparkSession):
+    """Jobs that run inside hand over _BATCH_ROWS rows at once, or fewer if the session says so."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(_BATCH_ROWS, int(before)) if int(before) > 0 else _BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 @dataclass
@@ -215,18 +232,19 @@ def collocations(docs: DataFrame, min_count: int = 30, top: int = 2000, covered_
     count each time.
     """
     docs = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    words = stored(_count_words(docs), "phrases-words")
-    often = F.col("n") >= min_count
-    phrases = words.where(often).select("key", "lang", "phrase", "n", F.array("n").alias("heads"), F.array("n").alias("tails"))
-    relation = stored(_word_relation(docs, _bitmap(phrases)), "phrases-1")
-    lengths = []
-    for length in range(2, LONGEST + 1):
-        frequent = stored(_counts(relation).where(often), "phrases-frequent")
-        bitmap = _bitmap(frequent)
-        phrases = stored(_longer(phrases, relation, frequent, bitmap), "phrases-named")
-        lengths.append(phrases)
-        if length < LONGEST:
-            relation = stored(_joined(relation, "phrases array<long>", lambda _, longer, bitmap=bitmap: [longer.stored(bitmap)]), f"phrases-{length}")
+    with _small_batches(docs.sparkSession):
+        words = stored(_count_words(docs), "phrases-words")
+        often = F.col("n") >= min_count
+        phrases = words.where(often).select("key", "lang", "phrase", "n", F.array("n").alias("heads"), F.array("n").alias("tails"))
+        relation = stored(_word_relation(docs, _bitmap(phrases)), "phrases-1")
+        lengths = []
+        for length in range(2, LONGEST + 1):
+            frequent = stored(_counts(relation).where(often), "phrases-frequent")
+            bitmap = _bitmap(frequent)
+            phrases = stored(_longer(phrases, relation, frequent, bitmap), "phrases-named")
+            lengths.append(phrases)
+            if length < LONGEST:
+                relation = stored(_joined(relation, "phrases array<long>", lambda _, longer, bitmap=bitmap: [longer.stored(bitmap)]), f"phrases-{length}")
 
     found = []
     for length, (phrases, longer) in enumerate(zip(lengths, [*lengths[1:], None]), 2):

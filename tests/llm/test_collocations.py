@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from dockpulse.llm import collocations as module
@@ -57,3 +58,12 @@ def test_long_text_and_empty_table(spark):
     assert found(spark, rows, 30, 10) == counted(rows, 30, 10)
     assert found(spark, [], 1, 10) == []
     assert found(spark, [(None, None), ("en", "")], 1, 10) == []
+
+
+def test_workers_get_long_texts_in_small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches)
+    with module._small_batches(spark):
+        got = [r.n for r in spark.range(0, 5000, 1, 1).mapInArrow(sizes, "n long").collect()]
+    assert got == [1000] * 5 and spark.conf.get(setting) == before
