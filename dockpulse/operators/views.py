@@ -21,31 +21,43 @@ from dockpulse.operators.sequence import DEFAULT_ROWS_PER_CHUNK, chunk_width, wi
 from dockpulse.schemas import STATION_COLUMNS, VIEW_COLUMNS
 
 
-#: Groups that keys are put in by their hash; bounds what without_replaced sends to every task.
+#: Groups that keys are put in by their hash, and keys of a group whose latest reading
+#: is told apart; both bound what without_replaced sends to every task.
 KEY_GROUPS = 65_536
+KEYS_PER_GROUP = 32
 
 
-def without_replaced(df: DataFrame, key: str, order: str | Column = "seq") -> DataFrame:
+def without_replaced(df: DataFrame, key: str, order: str | tuple[str, ...] = "seq") -> DataFrame:
     """df without most of the rows that a later row of the same key replaces; no key's latest row is lost.
 
-    Reads df twice. A row stays if it is as new as the latest row of any key in
-    its group of keys, so with fewer keys than groups little else stays.
+    Reads df twice. A row stays if its order value is the latest one of a key in
+    its group of keys. So what stays grows with the keys, not with the rows, even
+    if many keys have had no rows for long. In groups of very many keys, rows stay
+    that are as new as the latest row of any of them. Of several order columns
+    only the first counts here: its greatest value is found without sorting.
     """
-    order = F.col(order) if isinstance(order, str) else order
+    order = F.col(order if isinstance(order, str) else order[0])
     group = F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS)).alias("_dp_group")
     last = df.groupBy(key).agg(F.max(order).alias("_dp_last"))
-    since = last.groupBy(group).agg(F.min("_dp_last").alias("_dp_since"))
+    since = last.groupBy(group).agg(F.min("_dp_last").alias("_dp_since"), F.collect_list("_dp_last").alias("_dp_lasts"))
+    since = since.withColumn("_dp_lasts", F.when(F.size("_dp_lasts") <= KEYS_PER_GROUP, F.col("_dp_lasts")))
     rows = df.select("*", group, order.alias("_dp_order")).join(F.broadcast(since), "_dp_group")
-    return rows.where("_dp_order is null or _dp_order >= _dp_since").select(*df.columns)
+    latest = F.coalesce(F.array_contains("_dp_lasts", F.col("_dp_order")), F.col("_dp_order") >= F.col("_dp_since"))
+    return rows.where(F.col("_dp_order").isNull() | latest).select(*df.columns)
 
 
-def latest_by(df: DataFrame, keys, order: str | Column = "seq", cols=None) -> DataFrame:
+def _column(order: str | tuple[str, ...] | Column) -> Column:
+    """What rows are ordered by: a column, or several of which the first counts most."""
+    return order if isinstance(order, Column) else F.col(order) if isinstance(order, str) else F.struct(*order)
+
+
+def latest_by(df: DataFrame, keys, order: str | tuple[str, ...] | Column = "seq", cols=None) -> DataFrame:
     """The row with the greatest order value per key, projected to cols."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     cols = [c for c in (cols or df.columns) if c not in keys]
     packed = F.struct(*[F.col(c) for c in cols])
     return (df.groupBy(*keys)
-              .agg(F.max_by(packed, F.col(order) if isinstance(order, str) else order).alias("_dp_row"))
+              .agg(F.max_by(packed, _column(order)).alias("_dp_row"))
               .select(*keys, *[F.col("_dp_row")[c].alias(c) for c in cols]))
 
 
@@ -59,7 +71,7 @@ def current_availability(snap: DataFrame) -> DataFrame:
     return view_rows(snap, "availability").select("key", "availability_pct")
 
 
-def stations_by_name(snap: DataFrame, order: str | Column = "seq") -> DataFrame:
+def stations_by_name(snap: DataFrame, order: str | tuple[str, ...] = "seq") -> DataFrame:
     """Latest reading per exact name over the whole history, NULL keys included.
 
     Built from the readings, not from the per-key view, so a renamed station
@@ -85,7 +97,7 @@ def merge_view(old_view: DataFrame, batch: DataFrame, key: str = "key",
     return latest_by(without_replaced(rows, key), key, cols=cols).select(*cols)
 
 
-def merge_name_view(old_view: DataFrame, batch: DataFrame, order: str | Column = "seq") -> DataFrame:
+def merge_name_view(old_view: DataFrame, batch: DataFrame, order: str | tuple[str, ...] = "seq") -> DataFrame:
     """Upsert a batch into the by-name view (names are never retracted)."""
     cols = ["name", "key", "seq", "event_time"] + [c for c in STATION_COLUMNS if c != "name"]
     rows = old_view.select(*cols).unionByName(batch.select(*cols))
@@ -96,7 +108,7 @@ def merge_name_view(old_view: DataFrame, batch: DataFrame, order: str | Column =
 VIEW_KEYS = {"current": "key", "availability": "key", "by_name": "name"}
 
 
-def view_rows(batch: DataFrame, kind: str, name_order: str | Column = "seq") -> DataFrame:
+def view_rows(batch: DataFrame, kind: str, name_order: str | tuple[str, ...] = "seq") -> DataFrame:
     """The rows that a batch of readings gives a view of this kind, with their seq."""
     if kind == "current":
         return current_stations(batch)
@@ -106,10 +118,10 @@ def view_rows(batch: DataFrame, kind: str, name_order: str | Column = "seq") ->
     return latest_by(levels, "key")
 
 
-def changed_rows(old: DataFrame, new: DataFrame, key: str, order: str | Column = "seq") -> DataFrame:
+def changed_rows(old: DataFrame, new: DataFrame, key: str, order: str | tuple[str, ...] = "seq") -> DataFrame:
     """The new rows that replace a view's row or add one, with the row they replace as `old` (NULL: none).
     As everywhere in views, the greater order value wins; equal rows change nothing."""
-    order = F.col(order) if isinstance(order, str) else order
+    order = _column(order)
     side = lambda rows, name: rows.select(F.col(key).alias(f"_{name}_key"), order.alias(f"_{name}_order"), F.struct(*rows.columns).alias(name))
     both = side(new, "new").join(side(old, "old"), F.col("_new_key").eqNullSafe(F.col("_old_key")), "left")
     return both.where("old is null or _new_order > _old_order").select("new.*", "old")

@@ -216,7 +216,7 @@ def stream_fanout_app(spark: SparkSession, data_dir: str, out_dir: str | None =
         readings = log_readings(acc).persist()
         try:
             for kind, st in views.items():
-                upsert_view(readings, batch_id, st, kind, name_order=F.struct("event_time", "seq"))
+                upsert_view(readings, batch_id, st, kind, name_order=("event_time", "seq"))
             emit_alerts(readings, batch_id, base, alert_state, drop_seen=False)
             turnover_batch(readings, batch_id, base, turnover_state, drop_seen=False)
         finally:

@@ -261,6 +261,19 @@ def test_latest_readings_are_right_with_many_keys_in_a_group(spark, monkeypatch)
         k: 70 if k == 3 else max(i + 1 for i in range(50) if i % 7 == k) for k in range(7)}
 
 
+def test_stations_without_new_readings_keep_no_replaced_ones(spark, monkeypatch):
+    """Each station reports for a while and then no more; several share a group."""
+    monkeypatch.setattr(vw, "KEY_GROUPS", 2)
+    s = snapshots(spark, [dict(id=i // 50, key=i // 50, name=f"Station {i // 50}") for i in range(400)])
+    last = {50 * (k + 1) for k in range(8)}
+    assert {r["seq"] for r in vw.without_replaced(s, "key").collect()} == last
+    by_time = vw.without_replaced(s, "name", ("event_time", "seq"))
+    assert {r["seq"] for r in by_time.collect()} == last
+    monkeypatch.setattr(vw, "KEYS_PER_GROUP", 1)
+    assert {r["seq"] for r in vw.without_replaced(s, "key").collect()} > last
+    assert {r["seq"] for r in vw.current_stations(s).collect()} == last
+
+
 def test_station_lists_of_the_feed_are_not_broadcast(spark):
     """However small Spark takes the responses to be; made-up responses."""
     body = lambda *ids: json.dumps({"code": "00", "data": json.dumps({"stations": [dict(BASE, id=i) for i in ids]})})
