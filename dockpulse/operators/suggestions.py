@@ -49,7 +49,9 @@ def name_suggestions(lookups: DataFrame, name_view: DataFrame, max_distance: int
     missed = missed.withColumn("asked", plain_name("station_name"))
     known = latest_by(name_view.select(plain_name("name").alias("plain"), "name", "key", "seq"), "plain")
 
-    form = lambda names, c: names.select(c, F.explode(_shortened(F.col(c), max_distance)).alias("form"))
+    # A name has hundreds of forms, so even names that take few bytes are dealt out to many tasks.
+    tasks = int(name_view.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    form = lambda names, c: names.select(c).repartition(tasks).select(c, F.explode(_shortened(F.col(c), max_distance)).alias("form"))
     near = form(missed.select("asked").distinct(), "asked").join(form(known, "plain"), "form")
     near = near.select("asked", "plain").distinct().withColumn("distance", F.levenshtein("asked", "plain", max_distance)).where("distance >= 0")
     return missed.join(near, "asked").join(known, "plain").select(

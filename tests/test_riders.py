@@ -54,6 +54,13 @@ def test_suggestions_equal_a_search_over_all_names(spark, limit):
     assert found == expected_suggestions(lookups.collect(), view.collect(), limit)
 
 
+def test_forms_of_few_names_are_made_in_many_tasks(spark):
+    view = stations_by_name(snapshots(spark, [{"name": "Sol"}, {"name": "Luna"}]))
+    found = name_suggestions(spark.createDataFrame([(1, T0, None, "Sul")], schemas.LOOKUPS), view)
+    assert [r.suggestion for r in found.collect()] == ["Sol"]
+    assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") >= 2
+
+
 def test_suggestions_for_landed_lookups(spark, data_root):
     folder = f"{data_root}/sf0.001"
     found = sorted(tuple(r) for r in requests.name_suggestions(spark, folder).collect())
