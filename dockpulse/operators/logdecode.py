@@ -8,12 +8,16 @@ field order and \\u escapes don't matter. Rejected records keep their raw
 bytes and the first failing reason, in this order: bad_key, null_value,
 empty, malformed, unknown_field, missing_field, bad_type.
 
-Parsing uses Spark's VARIANT type: each value is parsed once, its fields' JSON
-types are taken in one go and checked as a map, all on the JVM.
+Values in the form that the log's producers write (see functions.codecs.station_json)
+are read straight into the record. All others are parsed as Spark's VARIANT type: their
+fields' JSON types are taken in one go and checked as a map. Both happen on the JVM.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
@@ -24,7 +28,7 @@ from dockpulse.operators.alerts import LOW_THRESHOLD
 from dockpulse.operators.rowwise import json_object, materialize, spread
 from dockpulse.operators.turnover import movement_so_far
 from dockpulse.operators.views import latest_by
-from dockpulse.schemas import INT_FIELDS, SNAPSHOTS, STATION_COLUMNS, TEXT_FIELDS
+from dockpulse.schemas import INT_FIELDS, SNAPSHOTS, STATION, STATION_COLUMNS, TEXT_FIELDS
 
 REASONS = ["bad_key", "null_value", "empty", "malformed", "unknown_field", "missing_field",
            "bad_type"]
@@ -47,21 +51,30 @@ def json_status(kinds: Column, station: Column) -> dict[str, Column]:
             "bad_type": wrong_type | (F.greatest(*ints) > _INT_MAX) | (F.least(*ints) < _INT_MIN)}
 
 
-def station_fields(station: Column) -> list[Column]:
-    """The 13 typed station fields of a validated value (absent ints read as 0)."""
-    return [(station[c] if c in TEXT_FIELDS else F.coalesce(station[c].try_cast("int"), F.lit(0))).alias(c)
-            for c in STATION_COLUMNS]
+def compact_station(text: Column, station: Column) -> Column:
+    """The station read from a text if writing it gives the same text again, else NULL.
+    Such a text is valid: no other field, no other type, nothing around the object."""
+    same = F.to_json(station, {"ignoreNullFields": "true"}) == text
+    return F.when(reduce(and_, [station[c].isNotNull() for c in TEXT_FIELDS], same), station)
+
+
+def station_fields(compact: Column, station: Column) -> list[Column]:
+    """The 13 typed station fields of a validated value, read either way (absent ints read as 0)."""
+    return [F.coalesce(compact[c], station[c]).alias(c) if c in TEXT_FIELDS
+            else F.coalesce(compact[c], station[c].try_cast("int"), F.lit(0)).alias(c) for c in STATION_COLUMNS]
 
 
 def decode_log(log: DataFrame) -> DataFrame:
     """Add key_int, status ('ok' or the first reason) and the typed fields.
 
     Every column is computed per record, so decoding is a narrow stage with
-    no shuffle; the raw columns are kept for quarantine. Each value is parsed
-    once, and the status is computed once, however it is used afterwards.
+    no shuffle; the raw columns are kept for quarantine. The status is computed
+    once, however it is used afterwards.
     """
     text = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
-    d = materialize(spread(log), {"_object": json_object(text)})
+    d = materialize(spread(log), {"_read": F.from_json(text, STATION)})
+    d = materialize(d, {"_compact": compact_station(F.col("value").cast("string"), F.col("_read"))})
+    d = materialize(d, {"_object": F.when(F.col("_compact").isNull(), json_object(text))})
     as_type = lambda kind: F.call_function("try_variant_get", F.col("_object"), F.lit("$"), F.lit(kind))
     d = materialize(d, {
         "_kinds": F.transform_values(as_type("map<string,variant>"), lambda _, v: F.call_function("schema_of_variant", v)),
@@ -71,14 +84,15 @@ def decode_log(log: DataFrame) -> DataFrame:
     status = (F.when(F.col("key").isNotNull() & (kl != 4), "bad_key")
               .when(F.col("value").isNull(), "null_value")
               .when(F.octet_length("value") == 0, "empty")
+              .when(F.col("_compact").isNotNull(), "ok")
               .when(checks["malformed"], "malformed")
               .when(checks["unknown_field"], "unknown_field")
               .when(checks["missing_field"], "missing_field")
               .when(checks["bad_type"], "bad_type")
               .otherwise("ok"))
     d = materialize(d, {"status": status, "key_int": be4_to_int("key")})
-    return d.select(*[c for c in d.columns if c not in ("_object", "_kinds", "_station")],
-                    *station_fields(F.col("_station")))
+    return d.select(*[c for c in d.columns if c not in ("_read", "_compact", "_object", "_kinds", "_station")],
+                    *station_fields(F.col("_compact"), F.col("_station")))
 
 
 def split_columns(decoded: DataFrame) -> DataFrame:
