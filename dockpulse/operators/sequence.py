stream_turnover: hold smaller parts of a batch in each task

Symptom: On large batches stream_turnover spilled to disk: few tasks sorted up to four million readings each, and every reading was sorted several times.
Evidence: Over 20 million readings with a 2 GB heap it spilled 2393 MB to disk (11083 MB in memory); over 5 million no task spilled, but one held 403 MB and 449 MB were shuffled.
Fix: The lateness check takes readings in parts of 100,000 and drops copies there instead of in a step before; a key's hour is only cut if it has over 500,000 readings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1473 -> 1137 s, shuffle 4.78 -> 2.23 GB, spill 0.41 -> 0.00 GB, read 29.03 -> 12.43 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 541 -> 117 MB; at 6 GB of input CPU 7234 -> 4127 s, shuffle 29.30 -> 14.90 GB, spill 16.23 -> 0.00 GB, read 150.20 -> 63.58 GB, longest task 51 -> 16 s, peak JVM execution memory of a task 872 -> 403 MB; with hot keys, at 1 GB of input CPU 1490 -> 950 s, shuffle 4.73 -> 2.23 GB, spill 0.37 -> 0.00 GB, read 29.70 -> 13.02 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 541 -> 134 MB.

@@ -179,8 +179,10 @@ def with_running(df: DataFrame, group: Sequence[str], order, aggs: dict,
     wf = w.rowsBetween(Window.unboundedPreceding, upper)
     d = d.select("*", *[_FNS[fn](e).over(wf).alias("_dp_in_" + n) for n, (fn, e) in aggs.items()])
     # Totals per (group, chunk) from the partitioned window input: no exchange,
-    # and the rows' shuffle is shared with the main branch.
-    summ = d.groupBy(*ckeys).agg(*[_FNS[fn](e).alias("_dp_tot_" + n) for n, (fn, e) in aggs.items()])
+    # and the rows' shuffle is shared with the main branch. Copies don't change
+    # a max or min, so those need no ordered rows.
+    counted = d if any(fn == "sum" for fn, _ in aggs.values()) else d1
+    summ = counted.groupBy(*ckeys).agg(*[_FNS[fn](e).alias("_dp_tot_" + n) for n, (fn, e) in aggs.items()])
     sw = Window.partitionBy(*group).orderBy(*list(chunks)).rowsBetween(Window.unboundedPreceding, -1)
     summ = summ.select(
         *ckeys, *[_FNS[fn]("_dp_tot_" + n).over(sw).alias("_dp_pre_" + n) for n, (fn, _) in aggs.items()])

@@ -52,6 +52,10 @@ from dockpulse.sources.storage import (
 
 KEEP_VERSIONS = 3
 LATENESS_HOURS = 24
+#: Readings that one window checks for lateness. All of a batch pass through, so they are cut small enough for every task to get an equal share.
+LATENESS_ROWS = 100_000
+#: Readings of one key and hour up to which one window follows them.
+HOUR_ROWS = 500_000
 
 NAME_COLUMNS = ["name", "key", "seq", "event_time"] + [c for c in STATION_COLUMNS if c != "name"]
 
@@ -276,48 +280,50 @@ def turnover_batch(batch: DataFrame, batch_id: int, out_dir: str, state: HourlyS
 
     stream = F.col("stream") if "stream" in batch.columns else F.lit(0)
     rows = batch.where(F.col("key").isNotNull()).select(
-        stream.cast("int").alias("stream"), "seq", "key", "event_time", "dock_bikes", "total_bases").distinct()
+        stream.cast("int").alias("stream"), "seq", "key", "event_time", "dock_bikes", "total_bases")
     # One row per log partition.
     seen = meta.select("stream", F.col("max_seq").alias("_seen_seq"), F.col("max_event_time").alias("_seen_time"))
     rows = rows.join(F.broadcast(seen), "stream", "left")
     if drop_seen:
         rows = rows.where(F.col("_seen_seq").isNull() | (F.col("seq") > F.col("_seen_seq")))
-    rows = rows.persist()
     r = d = None
     try:
-        width = chunk_width(rows)
-        r = with_running(rows, ["stream"], "seq", {"_mx": ("max", F.col("event_time"))},
-                         width=width, inclusive=False)
+        width = chunk_width(rows, rows_per_chunk=LATENESS_ROWS)
+        # Ordered by all their columns, copies of a reading follow each other and are dropped on the way.
+        r = with_running(rows.drop("_seen_seq"), ["stream"], ["seq", "key", "event_time", "dock_bikes", "total_bases"],
+                         {"_mx": ("max", F.col("event_time"))}, width=width, inclusive=False, dedup=True, chunk_col="seq")
         wm = F.greatest("_mx", "_seen_time") - F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
         r = r.withColumn("watermark", wm).withColumn(
-            "_late", F.coalesce(F.col("event_time") < F.col("watermark"), F.lit(False))).persist()
+            "_late", F.coalesce(F.col("event_time") < F.col("watermark"), F.lit(False))).drop("_mx", "_seen_time").persist()
         r.where("_late").select("key", "seq", "event_time", "watermark").write.mode(
             "overwrite").parquet(_partition(f"{out_dir}/late", batch_id))
         r.agg(F.count(F.lit(1)).alias("readings"), F.count_if("_late").alias("late")).write.mode(
             "overwrite").parquet(_partition(f"{out_dir}/lateness", batch_id))
 
         ok = r.where(~F.col("_late")).select(
-            "seq", "key", "event_time", "dock_bikes", "total_bases",
+            "seq", "key", "dock_bikes", "total_bases",
             window_start().alias("window_start"),
             F.lit(None).cast("bigint").alias("_carried"))
         touched = ok.select("key", "window_start").distinct()
         hour = (F.unix_micros("window_start") / HOUR_MICROS).cast("bigint")
-        again = [hours[h] for (h,) in ok.select(hour).distinct().collect() if h in hours]
+        largest = dict(ok.groupBy("key", "window_start").count().groupBy(hour).agg(F.max("count")).collect())
+        again = [hours[h] for h in largest if h in hours]
         windows = state.read(spark, again, _WINDOWS)
         carry = windows.join(touched, ["key", "window_start"], "left_semi").select(
             F.col("last_seq").alias("seq"), "key",
-            F.lit(None).cast("timestamp").alias("event_time"),
             F.col("last_bikes").alias("dock_bikes"),
             F.lit(None).cast("int").alias("total_bases"), "window_start",
             F.col("net_change").alias("_carried"))
         both = ok.unionByName(carry)
+        # Cutting the hours of a key takes more shuffles and sorts of all rows, so it is left to very busy keys.
+        width = chunk_width(ok) if max(largest.values(), default=0) > HOUR_ROWS else None
         d = with_previous(both, ["key", "window_start"], "seq", ["dock_bikes"], width=width,
                           dedup=False, keep_chunks=True)
         prev_b = F.col("prev_dock_bikes")
         delta = (F.when(F.col("_carried").isNotNull(), F.col("_carried"))
                  .when(prev_b.isNull() | (prev_b == -1), F.lit(0))
                  .otherwise(F.abs(F.col("dock_bikes").cast("bigint") - prev_b.cast("bigint"))))
-        d = d.withColumn("delta", delta.cast("bigint"))
+        d = d.withColumn("delta", delta.cast("bigint")).drop("prev_dock_bikes", "is_first")
         d = with_running(d, ["key", "window_start"], "seq",
                          {"net_change": ("sum", F.col("delta"))}, width=width).persist()
 
@@ -341,7 +347,7 @@ def turnover_batch(batch: DataFrame, batch_id: int, out_dir: str, state: HourlyS
         oldest = min(hours, default=0) if slowest is None else slowest // HOUR_MICROS - int(lateness_hours)
         state.commit_hours(spark, batch_id, kept.withColumn("hour", hour), hours, meta, oldest)
     finally:
-        for cached in (d, r, rows):
+        for cached in (d, r):
             if cached is not None:
                 cached.unpersist()
 

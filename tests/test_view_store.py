@@ -10,6 +10,7 @@ from dockpulse.plans import serving, snapshots as jobs
 from dockpulse.plans.requests import lookup_by_id
 from dockpulse.sources import buckets
 from dockpulse.sources.buckets import BucketedTable
+from dockpulse.streaming import batches
 from dockpulse.streaming.batches import HourlyState, ViewState, turnover_batch, upsert_view
 from snapshots_builder import BASE, T0, snapshots
 
@@ -119,3 +120,28 @@ def test_turnover_rewrites_only_the_hours_it_touches(spark, workdir):
     assert {h - h0 for h in state.hours(spark, 2)} == {3, 4, 26}
     step(3, [at(27, id=1, seq=8)])
     assert not any(first[h] in state.folders for h in (h0, h0 + 1))
+
+
+def test_turnover_is_the_same_however_a_batch_is_cut(spark, workdir, monkeypatch):
+    at = lambda hours, **r: {"event_time": T0 + dt.timedelta(hours=hours), **r}
+    rows = [at(i / 9, id=i % 3, seq=i, dock_bikes=i * 7 % 11) for i in range(40)]
+    rows += [at(30, id=1, seq=50), at(5, id=1, seq=51), at(6, id=2, seq=52), at(7, id=2, seq=53)]
+    rows += [at(31, id=1, seq=54, dock_bikes=None, total_bases=None)] * 2 + rows[5:9] + [at(31, id=None, key=None, seq=55)]
+    cuts = []
+    with_previous = batches.with_previous
+    monkeypatch.setattr(batches, "with_previous", lambda *a, width, **b: cuts.append(width) or with_previous(*a, width=width, **b))
+
+    def run(name):
+        out = f"{workdir}/{name}"
+        turnover_batch(snapshots(spark, rows), 0, out + "/out", HourlyState(out + "/state"))
+        turnover_batch(snapshots(spark, [at(31.5, id=1, seq=60, dock_bikes=3)]), 1, out + "/out", HourlyState(out + "/state"))
+        return [sorted(map(str, spark.read.parquet(f"{out}/out/{t}").collect())) for t in ("turnover", "late", "lateness")]
+
+    whole = run("whole")
+    assert [len(x) for x in whole] == [45, 1, 2]
+    monkeypatch.setattr(batches, "chunk_width", lambda *a, **b: 4)
+    assert run("cut") == whole
+    assert cuts == [None] * 4  # no station reports often enough for its hours to be cut, however large the batch
+    monkeypatch.setattr(batches, "HOUR_ROWS", 2)
+    assert run("busy") == whole
+    assert cuts[4:] == [4, None]
