arrival_delay_profile: join the arrivals once, deal the delays once

Symptom: arrival_delay_profile shuffled ten times what it read.
Evidence: Over 5 million readings (0.07 GB) it wrote 673 MB of shuffle data and read 795 MB. Readings and arrivals were joined three times, twice only to size the ranges of delays, and the delays were then shuffled three times: to count equal ones, to rank them, and to add each group's total.
Fix: The joined delays are kept on disk for the run. One shuffle serves the counts and the ranks, and the totals come from small sums per range. The result is written as a table under the checkpoint folder, so that the delays can be dropped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1334 -> 938 s, shuffle 7.96 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 2.12 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 906 -> 1212 MB; at 6 GB of input CPU 6692 -> 3771 s, shuffle 52.04 -> 21.08 GB, spill 0.00 -> 0.00 GB, read 9.24 -> 13.27 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 772 -> 950 MB; with hot keys, at 1 GB of input CPU 1254 -> 835 s, shuffle 7.68 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 2.10 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 906 -> 1112 MB.

@@ -70,6 +70,13 @@ def _chunk_exprs(order: list[str], width: int, chunk_col: str | None = None) ->
     return out
 
 
+def with_chunks(df: DataFrame, group: Sequence[str], order: str, width: int | None) -> tuple[DataFrame, list[str]]:
+    """Add the chunk columns of a scan; also returns the columns that the scan deals rows
+    to tasks by. Steps before it that group by these need no shuffle of their own."""
+    chunks = {} if width is None else _chunk_exprs([order], width)
+    return df.withColumns(chunks), [*group, *chunks]
+
+
 def _dedup(df: DataFrame, w, order: list[str]) -> DataFrame:
     """Drop copies: rows whose order value equals the previous row's in the group."""
     lag = F.lag(F.struct(*order)).over(w)
@@ -149,12 +156,16 @@ def _combine(fn: str, prefix: Column, within: Column) -> Column:
 
 def with_running(df: DataFrame, group: Sequence[str], order, aggs: dict,
                  width: int | None = None, inclusive: bool = True,
-                 dedup: bool = False, chunk_col: str | None = None) -> DataFrame:
+                 dedup: bool = False, chunk_col: str | None = None, totals: bool = False,
+                 uncounted: DataFrame | None = None) -> DataFrame:
     """Add running aggregates per group in order.
 
     aggs maps an output name to (fn, Column) with fn in sum, max, min. The
     frame is every earlier row of the group, plus the row itself when
-    inclusive. Sums of an empty frame are 0; max and min are NULL.
+    inclusive. Sums of an empty frame are 0; max and min are NULL. With
+    totals=True, total_<name> is the aggregate over the whole group. If df counts
+    or sums up rows that have the chunk columns, uncounted are these rows: chunk
+    totals come from them without shuffling them.
     """
     group, order = list(group), _as_list(order)
     upper = 0 if inclusive else -1
@@ -166,6 +177,8 @@ def with_running(df: DataFrame, group: Sequence[str], order, aggs: dict,
         for name, (fn, e) in aggs.items():
             x = _FNS[fn](e).over(wf)
             outs.append((F.coalesce(x, F.lit(0)) if fn == "sum" else x).alias(name))
+            if totals:
+                outs.append(_FNS[fn](e).over(Window.partitionBy(*group)).alias(f"total_{name}"))
         return d.select("*", *outs)
 
     chunks = _chunk_exprs(order, width, chunk_col)
@@ -182,13 +195,15 @@ def with_running(df: DataFrame, group: Sequence[str], order, aggs: dict,
     # and the rows' shuffle is shared with the main branch. Copies don't change
     # a max or min, so those need no ordered rows.
     counted = d if any(fn == "sum" for fn, _ in aggs.values()) else d1
-    summ = counted.groupBy(*ckeys).agg(*[_FNS[fn](e).alias("_dp_tot_" + n) for n, (fn, e) in aggs.items()])
+    summ = (counted if uncounted is None else uncounted).groupBy(*ckeys).agg(*[_FNS[fn](e).alias("_dp_tot_" + n) for n, (fn, e) in aggs.items()])
     sw = Window.partitionBy(*group).orderBy(*list(chunks)).rowsBetween(Window.unboundedPreceding, -1)
+    whole = [_FNS[fn]("_dp_tot_" + n).over(Window.partitionBy(*group)).alias(f"total_{n}") for n, (fn, _) in aggs.items() if totals]
     summ = summ.select(
-        *ckeys, *[_FNS[fn]("_dp_tot_" + n).over(sw).alias("_dp_pre_" + n) for n, (fn, _) in aggs.items()])
+        *ckeys, *[_FNS[fn]("_dp_tot_" + n).over(sw).alias("_dp_pre_" + n) for n, (fn, _) in aggs.items()], *whole)
     j = _join_summary(d, summ, ckeys)
     return j.select(
         *[c for c in df.columns if c not in chunks],
         *[_combine(fn, F.col("_dp_pre_" + n), F.col("_dp_in_" + n)).alias(n)
           for n, (fn, _) in aggs.items()],
+        *[f"total_{n}" for n in aggs if totals],
     )

@@ -19,7 +19,7 @@ from dockpulse.functions.metrics import (
     window_start,
 )
 from dockpulse.operators.readings import readings
-from dockpulse.operators.sequence import DEFAULT_ROWS_PER_CHUNK, chunk_width, with_running
+from dockpulse.operators.sequence import DEFAULT_ROWS_PER_CHUNK, chunk_width, with_chunks, with_running
 
 LOW_THRESHOLD = 10.0
 
@@ -175,11 +175,14 @@ def ranked_values(rows: DataFrame, group: list[str], value: str, percents: list[
     least half of the group's values don't exceed) of a whole-number column.
 
     Equal values are counted first; a running count over ranges of values then
-    tells each value's rank. So no task holds all values of a group.
+    tells each value's rank. So no task holds all values of a group. The rows are
+    shuffled once for both, but read several times: persist them if they are
+    costly to make.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("n"))
-    ranked = with_running(counts, group, value, {"upto": ("sum", F.col("n"))}, width=chunk_width(rows, value, rows_per_chunk))
-    totals = counts.groupBy(*group).agg(F.sum("n").alias("total"))
-    reached = lambda p: F.min(F.when(F.col("upto") * 100 >= F.col("total") * p, F.col(value))).alias(f"p{p}")
-    return ranked.join(totals, group).groupBy(*group).agg(
+    width = chunk_width(rows, value, rows_per_chunk)
+    known, by = with_chunks(rows.dropna(subset=[*group, value]).withColumn("n", F.lit(1)), group, value, width)
+    counts = known.repartition(*by).groupBy(*by, value).agg(F.sum("n").alias("n"))
+    ranked = with_running(counts, group, value, {"upto": ("sum", F.col("n"))}, width=width, totals=True, uncounted=known)
+    reached = lambda p: F.min(F.when(F.col("upto") * 100 >= F.col("total_upto") * p, F.col(value))).alias(f"p{p}")
+    return ranked.groupBy(*group).agg(
         F.sum("n").alias("n"), F.min(value).alias("min"), F.max(value).alias("max"), *[reached(p) for p in percents])

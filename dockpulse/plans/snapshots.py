@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -318,10 +319,14 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str, rows_per_chunk: in
     taken = readings(_snap(spark, data_dir), ["seq", "key", "event_time"], keyed=True)
     arrived = read_arrivals(spark, data_dir).groupBy("seq").agg(F.min("arrived_at").alias("arrived_at"))
     delay = F.unix_micros("arrived_at") - F.unix_micros("event_time")
-    rows = taken.join(arrived, "seq").select("key", utc_day().alias("day"), delay.alias("delay"))
-    return st.ranked_values(rows, ["key", "day"], "delay", [50, 99], rows_per_chunk).select(
-        "key", "day", F.col("n").alias("readings"),
-        *[(F.col(c) / 1e6).alias(f"{c}_delay") for c in ("min", "p50", "p99", "max")])
+    # Kept on disk, as the ranks take several looks at the rows and the join shuffles both tables.
+    rows = taken.join(arrived, "seq").select("key", utc_day().alias("day"), delay.alias("delay")).persist(StorageLevel.DISK_ONLY)
+    try:
+        return publish(spark, "arrival_delay_profile", st.ranked_values(rows, ["key", "day"], "delay", [50, 99], rows_per_chunk).select(
+            "key", "day", F.col("n").alias("readings"),
+            *[(F.col(c) / 1e6).alias(f"{c}_delay") for c in ("min", "p50", "p99", "max")]))
+    finally:
+        rows.unpersist()
 
 
 def areas_without_bikes(spark: SparkSession, data_dir: str, metres: float = 500.0,

@@ -6,6 +6,7 @@ import pytest
 
 from dockpulse.operators import turnover as tu
 from dockpulse.operators import views as vw
+from dockpulse.operators.stats import ranked_values
 from dockpulse.plans import snapshots as jobs
 from dockpulse.sources.tables import read_snapshots
 
@@ -51,3 +52,15 @@ def test_log_values_are_parsed_once_even_when_filtered(spark, data_root):
     rej = ld.rejects(ld.decode_log(read_log(spark, f"{data_root}/sf0.001")))
     p = rej._jdf.queryExecution().optimizedPlan().toString()
     assert p.count("VariantExpressionEvalUtils.parseJson") == 1
+
+
+def test_exact_ranks_shuffle_the_values_once(spark):
+    """Ties, values of both signs and NULLs; the ranks are the same however the values are cut."""
+    values = [5, 5, 5, -3, 9, 0, None, 5, 12, -3]
+    rows = spark.createDataFrame([("a", v) for v in values] + [("b", 7), ("c", None), (None, 1)], "k string, v long")
+    want = [("a", 9, -3, 12, 5, 12), ("b", 1, 7, 7, 7, 7)]
+    ranked = ranked_values(rows, ["k"], "v", [50, 99])
+    assert sorted(map(tuple, ranked.collect())) == want
+    assert ranked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1
+    for rows_per_chunk in (1, 3):
+        assert sorted(map(tuple, ranked_values(rows, ["k"], "v", [50, 99], rows_per_chunk).collect())) == want
