concurrent_intake: parse feed responses once to number their stations

Symptom: concurrent_intake shuffled about ten times what it read.
Evidence: Over 0.06 GB it wrote 584 MB of shuffle data and read 639 MB. Numbering the feed's stations parsed and shuffled all responses three times, rejected responses were found in a fourth pass, and reading the history back shuffled every row to add where its append starts.
Fix: The parsed stations are kept on disk while they are numbered, in parts of 100,000 instead of 500,000 rows. The starts, one short row per append and already known to the driver, are broadcast, so that rows are read where they lie.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1216 -> 756 s, shuffle 5.89 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.00 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 336 -> 185 MB; at 6 GB of input CPU 5235 -> 3192 s, shuffle 21.56 -> 10.71 GB, spill 15.18 -> 6.01 GB, read 3.46 -> 5.11 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 940 -> 885 MB; with hot keys, at 1 GB of input CPU 1133 -> 877 s, shuffle 5.89 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.00 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 336 -> 185 MB.

@@ -59,7 +59,8 @@ def read_history(spark: SparkSession, table_dir: str) -> DataFrame:
     """All appended rows: source, source_id, seq and the reading."""
     landed = blocks(spark, table_dir)
     starts = spark.createDataFrame([(b.folder, b.first) for b in landed], "batch string, first long")
-    return _read(spark, table_dir, landed, "rows", ROWS).join(starts, "batch").select(
+    # One short row per append, however many rows it has.
+    return _read(spark, table_dir, landed, "rows", ROWS).join(F.broadcast(starts), "batch").select(
         "source", "source_id", (F.col("first") + F.col("place")).alias("seq"), *[c for c in ROWS.names if c in VIEW_COLUMNS])
 
 

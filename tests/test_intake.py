@@ -113,3 +113,17 @@ def test_appended_rows_are_numbered_without_gaps_in_small_parts(spark, monkeypat
     monkeypatch.setattr(intake, "NUMBERED_ROWS", 10)
     rows = intake._numbered(snapshots(spark, [{}] * 95), ["seq"])
     assert [(r["seq"], r["place"]) for r in rows.orderBy("seq").collect()] == [(i + 1, i) for i in range(95)]
+
+
+def test_feed_responses_are_parsed_once_for_numbering_and_rows_are_read_where_they_lie(spark, workdir, monkeypatch):
+    snapshots(spark, [{"id": 1, "seq": 70}]).write.parquet(f"{workdir}/station_snapshots.parquet")
+    land(spark, workdir, [poll(n, {"id": 1}, {"id": 2, "name": ""}, {"id": 3}) for n in (1, 2, 2, 3)] + [(4, at(4), None)], [])
+    kept, numbered = [], intake._numbered
+    monkeypatch.setattr(intake, "NUMBERED_ROWS", 2)
+    monkeypatch.setattr(intake, "_numbered", lambda rows, order: kept.append((rows, rows.storageLevel.useDisk)) or numbered(rows, order))
+    intake.append_feed(spark, workdir, workdir + "/history", 70)
+    assert [on_disk for _, on_disk in kept] == [True]
+    assert not kept[0][0].storageLevel.useDisk
+    found = history.read_history(spark, workdir + "/history")
+    assert [r.seq for r in found.orderBy("source_id").collect()] == list(range(71, 80))
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
